@@ -7,8 +7,10 @@ component into a star around its smallest vertex in O(log^2 n) rounds, no
 matter how long the longest path is, which plain label propagation cannot
 promise (it needs as many rounds as the diameter).
 
-Every round's edge set is checkpointed to the shared checkpoint folder, which
-cuts the lineage, so a lost executor only repeats the current round. The edge
+Every round's edge set is written as a Parquet table under the shared
+checkpoint folder (``spark.checkpoint.dir``) and read back, which cuts the
+lineage in a single pass (``DataFrame.checkpoint`` would compute each round
+twice), so a lost executor only repeats the current round. The edge
 list never reaches the driver. If the round limit is hit the job raises
 rather than returning a partial answer.
 
@@ -23,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.session import checkpoint_root
+from linewise.session import fresh_work_dir
 
 MAX_ROUNDS = 100
 
@@ -40,27 +42,32 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
 
 
 def canonical_edges(edges: DataFrame) -> DataFrame:
-    """Undirected edges as ``(a, b)`` with ``a < b``: direction, repeats and self-loops removed."""
+    """Undirected edges oriented as ``(a, b)`` with ``a > b``; repeats and self-loops removed."""
     return (edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
             .where(F.col("a") != F.col("b"))
             .distinct())
 
 
+def _smallest_below(e: DataFrame) -> DataFrame:
+    # For each vertex with a smaller neighbour: the smallest such neighbour.
+    return e.groupBy("a").agg(F.min("b").alias("m"))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
-    # Every vertex u links each larger neighbour v to the smallest vertex of
-    # u's closed neighbourhood.
-    both = e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    linked = both.where(F.col("b") > F.col("a")).join(smallest, "a")
-    return linked.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    # Every vertex u links each larger neighbour x to the smallest vertex of
+    # u's closed neighbourhood. With edges oriented larger-to-smaller, u's
+    # larger neighbours are the edges (x, u) and its smaller ones the (u, b).
+    smallest = _smallest_below(e).withColumnRenamed("a", "u")
+    linked = e.join(smallest, e["b"] == smallest["u"], "left")
+    # Repeated links are left in place: the small-star step deduplicates.
+    return linked.select("a", F.coalesce("m", "b").alias("b"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Every vertex u links itself and each smaller neighbour to the smallest
-    # of them.
-    down = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    smallest = down.groupBy("a").agg(F.min("b").alias("m"))
-    neighbours = down.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    # of its smaller neighbours.
+    smallest = _smallest_below(e)
+    neighbours = e.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     itself = smallest.select("a", F.col("m").alias("b"))
     return neighbours.union(itself).where(F.col("a") != F.col("b")).distinct()
 
@@ -71,13 +78,20 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``edges`` has ``src`` and ``dst``; each row is an undirected edge.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = canonical_edges(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        unchanged = (nxt.count() == current.count()
-                     and nxt.join(current, ["a", "b"], "left_anti").isEmpty())
-        current = nxt
+    work = fresh_work_dir(spark, "connected-components")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        path = f"{work}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    current = saved(canonical_edges(edges), "round-0")
+    n_current = current.count()
+    for round_no in range(1, max_rounds + 1):
+        nxt = saved(_small_star(_large_star(current)), f"round-{round_no}")
+        n_next = nxt.count()
+        unchanged = n_next == n_current and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
+        current, n_current = nxt, n_next
         if unchanged:
             break
     else:

@@ -48,6 +48,9 @@ WEATHER_MIN_LENGTH = 53
 # A reading of 9999.0 or -9999.0 means "not measured".
 WEATHER_MISSING = 9999.0
 
+# Two space-separated tokens: a patent and its sub-patent.
+PATENT_PAIR_PATTERN = r"([^ ]+) +([^ ]+)"
+
 PATIENT_COLUMNS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
 PATIENT_HEADER = ",".join(PATIENT_COLUMNS)
 
@@ -273,30 +276,31 @@ def parse_patent_lines(lines: DataFrame) -> DataFrame:
 
     Tokens split on spaces only (tabs stay inside tokens). Tokens 1-2, 3-4, ...
     form pairs; a line with an odd token count is invalid and yields nothing.
-    ``pairs`` is an array of ``(pair_no, patent_id, sub_patent_id)`` structs.
+    ``patents`` and ``subs`` are the two halves of the pairs, in order: one
+    regular-expression pass per half, matching a token, spaces, a token.
     """
-    toks = space_tokens(_line(lines))
-    n_tokens = F.size(toks)
-    n_pairs = (n_tokens / 2).cast("int")
+    text = _line(lines)
+    n_tokens = F.size(space_tokens(text))
     even = n_tokens % 2 == 0
-    pairs = F.when(
-        even & (n_tokens > 0),
-        F.transform(
-            F.sequence(F.lit(1), n_pairs),
-            lambda k: F.struct(
-                k.alias("pair_no"),
-                F.element_at(toks, k * 2 - 1).alias("patent_id"),
-                F.element_at(toks, k * 2).alias("sub_patent_id"),
-            ),
-        ),
+    return lines.select(
+        *KEY_COLUMNS,
+        "line",
+        even.alias("is_valid"),
+        F.when(even, F.regexp_extract_all(text, F.lit(PATENT_PAIR_PATTERN), 1)).alias("patents"),
+        F.when(even, F.regexp_extract_all(text, F.lit(PATENT_PAIR_PATTERN), 2)).alias("subs"),
     )
-    return lines.select(*KEY_COLUMNS, "line", even.alias("is_valid"), pairs.alias("pairs"))
 
 
 def patent_pairs(lines: DataFrame) -> DataFrame:
     """One row per pair: ``source_file, line_no, pair_no, patent_id, sub_patent_id``."""
     parsed = parse_patent_lines(lines)
-    return parsed.select(*KEY_COLUMNS, F.inline("pairs"))
+    exploded = parsed.select(*KEY_COLUMNS, "subs", F.posexplode("patents").alias("pos", "patent_id"))
+    return exploded.select(
+        *KEY_COLUMNS,
+        (F.col("pos") + 1).cast("int").alias("pair_no"),
+        "patent_id",
+        F.get("subs", F.col("pos")).alias("sub_patent_id"),
+    )
 
 
 def patent_ids(lines: DataFrame) -> DataFrame:
