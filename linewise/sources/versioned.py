@@ -1,0 +1,88 @@
+"""A Parquet table that readers always see whole: one folder per version.
+
+Jobs that keep a result current (streaming aggregates, incremental merges)
+write each new state into ``data/version=N`` and only then append ``N`` to
+``_commits``. Readers take the highest committed version, so they never see a
+half-written state, and a writer that dies before committing simply writes
+the same version again on its next run. Without a table format such as Delta
+Lake this is the smallest layout that gives both properties with plain Spark
+writes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(table: str) -> str:
+    return f"{table}/_commits"
+
+
+def _data(table: str, version: int) -> str:
+    return f"{table}/data/version={version:012d}"
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The highest committed version, or ``None`` for a table never written."""
+    try:
+        commits = spark.read.parquet(_commits(table))
+    except AnalysisException:
+        return None
+    return commits.agg(F.max("version")).first()[0]
+
+
+def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame | None:
+    """One committed version (the latest by default), or ``None`` if there is none."""
+    if version is None:
+        version = latest_version(spark, table)
+    if version is None:
+        return None
+    return spark.read.parquet(_data(table, version))
+
+
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """The latest committed state; an empty frame of ``schema`` if nothing was committed."""
+    current = read_version(spark, table)
+    if current is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version in {table}")
+        return spark.createDataFrame([], schema)
+    return current
+
+
+def write_version(df: DataFrame, table: str, version: int) -> bool:
+    """Writes ``df`` as ``version`` and commits it; skips a version already committed.
+
+    Returns whether anything was written. Replaying the same version after a
+    failure rewrites its folder before the commit, so the result is the same.
+    """
+    spark = df.sparkSession
+    committed = latest_version(spark, table)
+    if committed is not None and version <= committed:
+        return False
+    df.write.mode("overwrite").parquet(_data(table, version))
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(_commits(table))
+    return True
+
+
+def upsert_version(updates: DataFrame, table: str, keys: Sequence[str], version: int) -> bool:
+    """Replaces the rows of ``updates``' keys (NULL-safe) and keeps all others, as ``version``."""
+    spark = updates.sparkSession
+    committed = latest_version(spark, table)
+    if committed is not None and version <= committed:
+        return False
+    current = read_version(spark, table, committed)
+    if current is None:
+        merged = updates
+    else:
+        condition = None
+        for key in keys:
+            term = current[key].eqNullSafe(updates[key])
+            condition = term if condition is None else condition & term
+        kept = current.join(updates.select(*keys), condition, "left_anti")
+        merged = kept.unionByName(updates)
+    return write_version(merged, table, version)
