@@ -188,7 +188,7 @@ def approx_call_duration_quantiles_from_tables(spark: SparkSession, tables_dir:
 
 _TS = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-_CALLS = rf"""WITH split AS (
+CALLS_CTE = rf"""WITH split AS (
   SELECT source_file, line_no, string_split(regexp_replace(coalesce(line, ''), '\|+$', ''), '|') AS f
   FROM call_lines),
 parsed AS (
@@ -201,11 +201,11 @@ calls AS (
          CAST(trunc(date_diff('second', start_ts, end_ts) / 60) AS BIGINT) AS minutes
   FROM parsed WHERE nf >= 5 AND start_ts IS NOT NULL AND end_ts IS NOT NULL)"""
 
-CALL_RECORDS_SQL = f"{_CALLS} SELECT source_file, line_no, caller, callee, start_ts, end_ts, std_flag FROM calls"
+CALL_RECORDS_SQL = f"{CALLS_CTE} SELECT source_file, line_no, caller, callee, start_ts, end_ts, std_flag FROM calls"
 
-CALL_DURATIONS_SQL = f"{_CALLS} SELECT source_file, line_no, caller, std_flag, seconds, minutes FROM calls"
+CALL_DURATIONS_SQL = f"{CALLS_CTE} SELECT source_file, line_no, caller, std_flag, seconds, minutes FROM calls"
 
-CALL_LINE_COUNTERS_SQL = f"""{_CALLS}
+CALL_LINE_COUNTERS_SQL = f"""{CALLS_CTE}
 SELECT count(*) AS n_total,
        count(*) FILTER (WHERE nf < 5) AS n_short,
        count(*) FILTER (WHERE nf >= 5 AND (start_ts IS NULL OR end_ts IS NULL)) AS n_bad_time,
@@ -213,32 +213,32 @@ SELECT count(*) AS n_total,
        count(*) FILTER (WHERE nf >= 5 AND std_flag = '1' AND (start_ts IS NULL OR end_ts IS NULL)) AS n_std_invalid
 FROM parsed"""
 
-LONG_DISTANCE_CALLERS_SQL = f"""{_CALLS}
+LONG_DISTANCE_CALLERS_SQL = f"""{CALLS_CTE}
 SELECT caller, CAST(sum(minutes) AS BIGINT) AS total_minutes FROM calls WHERE std_flag = '1'
 GROUP BY caller HAVING sum(minutes) >= {LONG_DISTANCE_MINUTES}"""
 
-CALLER_CALL_SUMMARY_SQL = f"""{_CALLS}
+CALLER_CALL_SUMMARY_SQL = f"""{CALLS_CTE}
 SELECT caller, count(*) AS n_calls, count(*) FILTER (WHERE std_flag = '1') AS n_std_calls,
        CAST(sum(minutes) AS BIGINT) AS total_minutes,
        CAST(coalesce(sum(minutes) FILTER (WHERE std_flag = '1'), 0) AS BIGINT) AS std_minutes,
        count(DISTINCT callee) AS n_callees
 FROM calls GROUP BY caller"""
 
-CALLER_CALLEE_MINUTES_SQL = f"""{_CALLS}
+CALLER_CALLEE_MINUTES_SQL = f"""{CALLS_CTE}
 SELECT caller, callee, count(*) AS n_calls, CAST(sum(minutes) AS BIGINT) AS total_minutes
 FROM calls GROUP BY caller, callee"""
 
-DAILY_STD_MINUTES_SQL = f"""{_CALLS}
+DAILY_STD_MINUTES_SQL = f"""{CALLS_CTE}
 SELECT CAST(start_ts AS DATE) AS call_date, count(*) AS n_std_calls, CAST(sum(minutes) AS BIGINT) AS std_minutes,
        count(DISTINCT caller) AS n_callers
 FROM calls WHERE std_flag = '1' GROUP BY 1"""
 
-TOP_CALLERS_BY_STD_MINUTES_SQL = f"""{_CALLS}
+TOP_CALLERS_BY_STD_MINUTES_SQL = f"""{CALLS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY total_minutes DESC, caller) AS INTEGER) AS rank, caller, total_minutes
 FROM (SELECT caller, CAST(sum(minutes) AS BIGINT) AS total_minutes FROM calls WHERE std_flag = '1' GROUP BY caller)
 ORDER BY rank LIMIT {TOP_CALLERS}"""
 
-LATE_ARRIVING_CALLS_SQL = f"""{_CALLS}
+LATE_ARRIVING_CALLS_SQL = f"""{CALLS_CTE}
 SELECT source_file, line_no, caller, start_ts, CAST(days_late AS INTEGER) AS days_late
 FROM (SELECT *, date_diff('day', CAST(start_ts AS DATE),
                           CAST(try_strptime(regexp_extract(source_file, '{ARRIVAL_DATE_PATTERN}', 2), '%Y%m%d') AS DATE)) AS days_late

@@ -198,11 +198,11 @@ FROM (SELECT *, regexp_replace(coalesce(line, ''), '\|+$', '') AS body FROM play
 WHERE regexp_full_match(body, '[+-]?[0-9]+(\|[+-]?[0-9]+){4}')
 """
 
-_PLAYS = f"WITH parsed AS ({VALID_PLAYS_SQL}), plays AS (SELECT * FROM parsed WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND shared IS NOT NULL AND radio IS NOT NULL AND skipped IS NOT NULL)"
+PLAYS_CTE = f"WITH parsed AS ({VALID_PLAYS_SQL}), plays AS (SELECT * FROM parsed WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND shared IS NOT NULL AND radio IS NOT NULL AND skipped IS NOT NULL)"
 
-PLAY_RECORDS_SQL = f"{_PLAYS} SELECT * FROM plays"
+PLAY_RECORDS_SQL = f"{PLAYS_CTE} SELECT * FROM plays"
 
-PLAY_LINE_COUNTERS_SQL = f"""{_PLAYS}
+PLAY_LINE_COUNTERS_SQL = f"""{PLAYS_CTE}
 SELECT (SELECT count(*) FROM play_lines) AS n_total,
        (SELECT count(*) FROM play_lines) - count(*) AS n_invalid,
        count(*) FILTER (WHERE shared = 1) AS n_shared,
@@ -211,38 +211,38 @@ SELECT (SELECT count(*) FROM play_lines) AS n_total,
        count(*) FILTER (WHERE radio = 1 AND skipped = 1) AS n_radio_skipped
 FROM plays"""
 
-UNIQUE_LISTENERS_SQL = f"{_PLAYS} SELECT track_id, count(DISTINCT user_id) AS n_listeners FROM plays GROUP BY track_id"
+UNIQUE_LISTENERS_SQL = f"{PLAYS_CTE} SELECT track_id, count(DISTINCT user_id) AS n_listeners FROM plays GROUP BY track_id"
 
-TRACK_SHARES_SQL = f"{_PLAYS} SELECT track_id, count(*) AS n_shares FROM plays WHERE shared = 1 GROUP BY track_id"
+TRACK_SHARES_SQL = f"{PLAYS_CTE} SELECT track_id, count(*) AS n_shares FROM plays WHERE shared = 1 GROUP BY track_id"
 
-RADIO_LISTENS_SQL = f"{_PLAYS} SELECT track_id, CAST(sum(radio) AS BIGINT) AS n_radio FROM plays GROUP BY track_id"
+RADIO_LISTENS_SQL = f"{PLAYS_CTE} SELECT track_id, CAST(sum(radio) AS BIGINT) AS n_radio FROM plays GROUP BY track_id"
 
-TOTAL_LISTENS_SQL = f"{_PLAYS} SELECT track_id, count(*) AS n_listens FROM plays GROUP BY track_id"
+TOTAL_LISTENS_SQL = f"{PLAYS_CTE} SELECT track_id, count(*) AS n_listens FROM plays GROUP BY track_id"
 
-TOTAL_LISTENS_RADIO_ONLY_SQL = f"{_PLAYS} SELECT track_id, count(*) AS n_listens FROM plays WHERE radio = 1 GROUP BY track_id"
+TOTAL_LISTENS_RADIO_ONLY_SQL = f"{PLAYS_CTE} SELECT track_id, count(*) AS n_listens FROM plays WHERE radio = 1 GROUP BY track_id"
 
-RADIO_SKIPS_SQL = f"{_PLAYS} SELECT track_id, count(*) AS n_skips FROM plays WHERE radio = 1 AND skipped = 1 GROUP BY track_id"
+RADIO_SKIPS_SQL = f"{PLAYS_CTE} SELECT track_id, count(*) AS n_skips FROM plays WHERE radio = 1 AND skipped = 1 GROUP BY track_id"
 
-TRACK_PLAY_SUMMARY_SQL = f"""{_PLAYS}
+TRACK_PLAY_SUMMARY_SQL = f"""{PLAYS_CTE}
 SELECT track_id, count(DISTINCT user_id) AS n_listeners, count(*) AS n_listens,
        count(*) FILTER (WHERE shared = 1) AS n_shares, CAST(sum(radio) AS BIGINT) AS n_radio,
        count(*) FILTER (WHERE radio = 1) AS n_radio_plays,
        count(*) FILTER (WHERE radio = 1 AND skipped = 1) AS n_skips
 FROM plays GROUP BY track_id"""
 
-USER_LISTENING_PROFILE_SQL = f"""{_PLAYS}
+USER_LISTENING_PROFILE_SQL = f"""{PLAYS_CTE}
 SELECT user_id, count(*) AS n_plays, count(DISTINCT track_id) AS n_tracks,
        count(*) FILTER (WHERE shared = 1) AS n_shares,
        count(*) FILTER (WHERE radio = 1) AS n_radio_plays,
        count(*) FILTER (WHERE skipped = 1) AS n_skips
 FROM plays GROUP BY user_id"""
 
-TRACK_SKIP_RATE_SQL = f"""{_PLAYS}
+TRACK_SKIP_RATE_SQL = f"""{PLAYS_CTE}
 SELECT track_id, count(*) AS n_radio_plays, count(*) FILTER (WHERE skipped = 1) AS n_skips,
        (count(*) FILTER (WHERE skipped = 1)) / count(*) AS skip_rate
 FROM plays WHERE radio = 1 GROUP BY track_id"""
 
-TOP_TRACKS_BY_LISTENERS_SQL = f"""{_PLAYS}
+TOP_TRACKS_BY_LISTENERS_SQL = f"""{PLAYS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY n_listeners DESC, track_id) AS INTEGER) AS rank, track_id, n_listeners
 FROM (SELECT track_id, count(DISTINCT user_id) AS n_listeners FROM plays GROUP BY track_id)
 ORDER BY rank LIMIT {TOP_TRACKS}"""

@@ -40,10 +40,11 @@ from linewise.operators.records import (
     valid_rows,
     weather_readings,
 )
-from linewise.plans.calls import LONG_DISTANCE_MINUTES
+from linewise.plans.calls import LONG_DISTANCE_CALLERS_SQL, LONG_DISTANCE_MINUTES
+from linewise.plans.music import PLAY_RECORDS_SQL, TOTAL_LISTENS_SQL, UNIQUE_LISTENERS_SQL
 from linewise.plans.patients import deidentify
-from linewise.plans.weather import COLD_BELOW, COLD_DAY, HOT_ABOVE, HOT_DAY
-from linewise.plans.words import word_occurrences
+from linewise.plans.weather import COLD_BELOW, COLD_DAY, HOT_ABOVE, HOT_COLD_DAYS_SQL, HOT_DAY
+from linewise.plans.words import WORD_COUNT_SQL, word_occurrences
 from linewise.session import fresh_work_dir
 from linewise.sources.tables import (
     CALL_LINES,
@@ -283,3 +284,13 @@ def streaming_deidentify_patients_from_tables(spark: SparkSession, tables_dir: s
     streaming_deidentify_patients(spark, stream_table_path(tables_dir, PATIENT_LINES), f"{work}/table",
                                   f"{work}/checkpoint", key)
     return read_appended(spark, f"{work}/table", PATIENT_SCHEMA)
+
+
+# --- reference SQL (DuckDB): once every row has arrived, each stream equals its batch job
+
+STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
+STREAMING_TOTAL_LISTENS_SQL = TOTAL_LISTENS_SQL
+STREAMING_UNIQUE_LISTENERS_SQL = UNIQUE_LISTENERS_SQL
+STREAMING_LONG_DISTANCE_CALLERS_SQL = LONG_DISTANCE_CALLERS_SQL
+STREAMING_HOT_COLD_DAYS_SQL = HOT_COLD_DAYS_SQL
+STREAMING_PLAY_RECORDS_SQL = PLAY_RECORDS_SQL
