@@ -60,6 +60,12 @@ def _line(lines: DataFrame) -> Column:
     return F.coalesce(lines["line"], F.lit(""))
 
 
+def _parsed_already(lines: DataFrame, columns: tuple[str, ...]) -> bool:
+    # A parse handed to its own parser again (e.g. after counters were
+    # attached to it) is returned as it is rather than parsed twice.
+    return {"is_valid", *columns} <= set(lines.columns)
+
+
 def valid_rows(parsed: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     """The typed rows of a parse: valid lines, keyed by file and line number."""
     return parsed.where("is_valid").select(*KEY_COLUMNS, *columns)
@@ -88,6 +94,8 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     and ASCII digits, make a valid line. Leading zeros vanish (``07`` is 7).
     Ids too large for a 64-bit integer make the line invalid.
     """
+    if _parsed_already(lines, PLAY_COLUMNS):
+        return lines
     body = drop_trailing(_line(lines), "|")
     parts = F.split(body, r"\|", -1)
     user_id = field(parts, 1).try_cast("bigint")
@@ -125,6 +133,8 @@ def parse_call_lines(lines: DataFrame) -> DataFrame:
     written. ``seconds`` is end minus start (negative kept) and ``minutes`` its
     truncation toward zero.
     """
+    if _parsed_already(lines, ("has_fields", "start_ts", "end_ts", "minutes")):
+        return lines
     parts = split_fields(_line(lines), "|")
     n_fields = F.size(parts)
     start_text = field(parts, 3)
@@ -175,6 +185,8 @@ def parse_weather_lines(lines: DataFrame) -> DataFrame:
     ``max_missing``/``min_missing`` (a missing marker), ``max_parsed``/
     ``min_parsed`` (the slice reads as a number, marker or NaN).
     """
+    if _parsed_already(lines, ("long_enough", "t_max", "t_min", "max_parsed")):
+        return lines
     text = _line(lines)
     long_enough = F.length(text) >= WEATHER_MIN_LENGTH
     max_value = parse_decimal(_slice(text, WEATHER_MAX))
@@ -213,6 +225,8 @@ def parse_temperature_lines(lines: DataFrame) -> DataFrame:
     tab is not a separator. Field 2 must be a strict integer; further fields
     are ignored.
     """
+    if _parsed_already(lines, ("year", "temperature")):
+        return lines
     parts = split_fields(_line(lines), " ")
     temperature = parse_integer(field(parts, 2), "int")
     return lines.select(
@@ -237,6 +251,8 @@ def parse_salary_lines(lines: DataFrame) -> DataFrame:
     Field 2 must be a double in decimal syntax or NaN (blanks around it are
     allowed, thousands separators are not); the id is kept as written.
     """
+    if _parsed_already(lines, ("id", "amount")):
+        return lines
     parts = split_fields(_line(lines), " ")
     amount = parse_decimal(field(parts, 2))
     return lines.select(
@@ -279,6 +295,8 @@ def parse_patent_lines(lines: DataFrame) -> DataFrame:
     ``patents`` and ``subs`` are the two halves of the pairs, in order: one
     regular-expression pass per half, matching a token, spaces, a token.
     """
+    if _parsed_already(lines, ("patents", "subs")):
+        return lines
     text = _line(lines)
     n_tokens = F.size(space_tokens(text))
     even = n_tokens % 2 == 0
