@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import approx_percentiles, record_counters, top_k
+from linewise.operators.relational import having_at_least
 from linewise.operators.records import (
     STD_FLAG,
     calls,
@@ -74,7 +75,7 @@ def std_minutes_by_caller(lines: DataFrame) -> DataFrame:
 def long_distance_callers(lines: DataFrame, min_minutes: int = LONG_DISTANCE_MINUTES) -> DataFrame:
     """Callers whose STD minutes, summed over all their calls, reach ``min_minutes``."""
     totals = long_distance_calls(lines).groupBy("caller").agg(F.sum("minutes").cast("bigint").alias("total_minutes"))
-    return totals.where(F.col("total_minutes") >= min_minutes)
+    return having_at_least(totals, "total_minutes", min_minutes)
 
 
 def caller_call_summary(lines: DataFrame) -> DataFrame:

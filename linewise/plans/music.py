@@ -23,6 +23,7 @@ from linewise.operators.aggregates import (
     top_k,
 )
 from linewise.operators.records import PLAY_COLUMNS, parse_play_lines, plays, quarantine
+from linewise.operators.relational import filter_flags
 from linewise.sources.tables import PLAY_LINES, read_line_table
 
 TOP_TRACKS = 100
@@ -64,7 +65,7 @@ def approx_unique_listeners(lines: DataFrame) -> DataFrame:
 
 def track_shares(lines: DataFrame) -> DataFrame:
     """Shared plays per track; tracks never shared are absent."""
-    return count_by(plays(lines).where(F.col("shared") == 1), "track_id", "n_shares")
+    return count_by(filter_flags(plays(lines), shared=1), "track_id", "n_shares")
 
 
 def radio_listens(lines: DataFrame) -> DataFrame:
@@ -79,13 +80,12 @@ def total_listens(lines: DataFrame) -> DataFrame:
 
 def total_listens_radio_only(lines: DataFrame) -> DataFrame:
     """Plays with radio exactly 1 per track; the count the original total job produced."""
-    return count_by(plays(lines).where(F.col("radio") == 1), "track_id", "n_listens")
+    return count_by(filter_flags(plays(lines), radio=1), "track_id", "n_listens")
 
 
 def radio_skips(lines: DataFrame) -> DataFrame:
     """Plays both on radio and skipped, per track; other tracks absent."""
-    matching = plays(lines).where((F.col("radio") == 1) & (F.col("skipped") == 1))
-    return count_by(matching, "track_id", "n_skips")
+    return count_by(filter_flags(plays(lines), radio=1, skipped=1), "track_id", "n_skips")
 
 
 def track_play_summary(lines: DataFrame) -> DataFrame:
