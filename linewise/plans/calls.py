@@ -185,6 +185,10 @@ def approx_call_duration_quantiles_from_tables(spark: SparkSession, tables_dir:
     return approx_call_duration_quantiles(_call_lines(spark, tables_dir))
 
 
+def call_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_quarantine(_call_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named call_lines ---------------------
 
 _TS = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -245,3 +249,6 @@ FROM (SELECT *, date_diff('day', CAST(start_ts AS DATE),
                           CAST(try_strptime(regexp_extract(source_file, '{ARRIVAL_DATE_PATTERN}', 2), '%Y%m%d') AS DATE)) AS days_late
       FROM calls)
 WHERE days_late >= 1"""
+
+CALL_QUARANTINE_SQL = f"""{CALLS_CTE}
+SELECT l.source_file, l.line_no, l.line AS text FROM call_lines l ANTI JOIN calls c USING (source_file, line_no)"""

@@ -185,6 +185,10 @@ def top_tracks_by_listeners_from_tables(spark: SparkSession, tables_dir: str) ->
     return top_tracks_by_listeners(_play_lines(spark, tables_dir))
 
 
+def play_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return play_quarantine(_play_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named play_lines ---------------------
 
 VALID_PLAYS_SQL = r"""
@@ -246,3 +250,6 @@ TOP_TRACKS_BY_LISTENERS_SQL = f"""{PLAYS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY n_listeners DESC, track_id) AS INTEGER) AS rank, track_id, n_listeners
 FROM (SELECT track_id, count(DISTINCT user_id) AS n_listeners FROM plays GROUP BY track_id)
 ORDER BY rank LIMIT {TOP_TRACKS}"""
+
+PLAY_QUARANTINE_SQL = f"""{PLAYS_CTE}
+SELECT l.source_file, l.line_no, l.line AS text FROM play_lines l ANTI JOIN plays p USING (source_file, line_no)"""

@@ -52,6 +52,10 @@ def distinct_sub_patent_count_from_tables(spark: SparkSession, tables_dir: str)
     return distinct_sub_patent_count(_patent_lines(spark, tables_dir))
 
 
+def odd_patent_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return odd_patent_lines(_patent_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named patent_lines --------------------
 
 _PAIRS = r"""WITH toks AS (
@@ -65,3 +69,7 @@ PATENT_PAIRS_SQL = f"{_PAIRS} SELECT * FROM pairs"
 SUB_PATENT_COUNT_SQL = f"{_PAIRS} SELECT patent_id, count(*) AS n_sub_patents FROM pairs GROUP BY patent_id"
 
 DISTINCT_SUB_PATENT_COUNT_SQL = f"{_PAIRS} SELECT patent_id, count(DISTINCT sub_patent_id) AS n_distinct FROM pairs GROUP BY patent_id"
+
+ODD_PATENT_LINES_SQL = r"""
+SELECT source_file, line_no, line AS text FROM patent_lines
+WHERE len(regexp_extract_all(coalesce(line, ''), '[^ ]+')) % 2 = 1"""

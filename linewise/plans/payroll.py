@@ -71,6 +71,10 @@ def approx_median_salary_by_id_from_tables(spark: SparkSession, tables_dir: str)
     return approx_median_salary_by_id(_salary_lines(spark, tables_dir))
 
 
+def salary_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return salary_quarantine(_salary_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named salary_lines -------------------
 
 _ENTRIES = r"""WITH split AS (
@@ -100,3 +104,7 @@ SELECT id, count(*) AS n_entries,
        CASE WHEN bool_or(isnan(amount)) THEN 'NaN'::DOUBLE ELSE max(amount) END AS max_amount,
        CASE WHEN bool_or(isnan(amount)) THEN 'NaN'::DOUBLE ELSE avg(amount) END AS avg_amount
 FROM entries WHERE amount IS NOT NULL GROUP BY id"""
+
+SALARY_QUARANTINE_SQL = f"""{_ENTRIES}
+SELECT l.source_file, l.line_no, l.line AS text FROM salary_lines l
+ANTI JOIN (SELECT * FROM entries WHERE amount IS NOT NULL) e USING (source_file, line_no)"""

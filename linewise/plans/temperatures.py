@@ -64,6 +64,10 @@ def yearly_temperature_stats_from_tables(spark: SparkSession, tables_dir: str) -
     return yearly_temperature_stats(_temperature_lines(spark, tables_dir))
 
 
+def temperature_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature_quarantine(_temperature_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named temperature_lines --------------
 
 _READINGS = r"""WITH split AS (
@@ -83,3 +87,6 @@ YEARLY_TEMPERATURE_STATS_SQL = f"""{_READINGS}
 SELECT year, count(*) AS n_readings, min(temperature) AS min_temp, max(temperature) AS max_temp,
        avg(temperature) AS avg_temp
 FROM readings GROUP BY year"""
+
+TEMPERATURE_QUARANTINE_SQL = f"""{_READINGS}
+SELECT l.source_file, l.line_no, l.line AS text FROM temperature_lines l ANTI JOIN readings r USING (source_file, line_no)"""

@@ -83,6 +83,7 @@ def test_duration_quantiles_within_rank_bounds(spark, sf_medium):
 
 
 @pytest.mark.parametrize("name", [
+    "call_quarantine",
     "call_records", "call_durations", "call_line_counters", "long_distance_callers",
     "caller_call_summary", "caller_callee_minutes", "daily_std_minutes",
     "top_callers_by_std_minutes", "late_arriving_calls",

@@ -87,6 +87,7 @@ def test_top_tracks_rank_order(spark, sf_small):
 
 
 @pytest.mark.parametrize("name", [
+    "play_quarantine",
     "play_records", "play_line_counters", "unique_listeners", "track_shares", "radio_listens",
     "total_listens", "total_listens_radio_only", "radio_skips", "track_play_summary",
     "user_listening_profile", "track_skip_rate", "top_tracks_by_listeners",

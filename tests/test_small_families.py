@@ -75,3 +75,12 @@ def test_matches_reference_sql(spark, sf_medium, module, name):
     df = getattr(module, f"{name}_from_tables")(spark, sf_medium)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same_rows(spark_rows(df), duck_rows(sf_medium, sql))
+
+
+@pytest.mark.parametrize("module,name", [
+    (temperatures, "temperature_quarantine"), (payroll, "salary_quarantine"), (patents, "odd_patent_lines"),
+])
+def test_invalid_line_reports_match_reference_sql(spark, sf_medium, module, name):
+    df = getattr(module, f"{name}_from_tables")(spark, sf_medium)
+    sql = getattr(module, f"{name.upper()}_SQL")
+    assert_same_rows(spark_rows(df), duck_rows(sf_medium, sql))
