@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Decimal syntax: optional sign, digits with an optional point (or a point and
-# digits), optional exponent.
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-
-# Not-a-number as Java writes it.
-NAN_TEXT = r"^[+-]?NaN\z"
+# digits), optional exponent; or NaN as Java writes it. Blanks (code points up
+# to U+0020) may surround the number.
+DECIMAL_TEXT = (r"^[\x00-\x20]*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)"
+                r"[\x00-\x20]*\z")
 
 # yyyy-MM-dd HH:mm:ss with two-digit fields; the calendar check follows.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -68,12 +67,12 @@ def parse_integer(text: Column, type_name: str = "int") -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Double in decimal syntax or NaN, after trimming blanks; NULL otherwise."""
-    trimmed = java_trim(text)
-    return (
-        F.when(trimmed.rlike(NAN_TEXT), F.lit(float("nan")))
-        .when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
-    )
+    """Double in decimal syntax or NaN, blanks around it allowed; NULL otherwise.
+
+    One pattern check and one cast: Spark's cast trims the same blanks and
+    reads a signed NaN.
+    """
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def parse_utc_timestamp(text: Column) -> Column:
