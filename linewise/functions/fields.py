@@ -38,7 +38,13 @@ def _quoted(separator: str) -> str:
 
 
 def drop_trailing(text: Column, separator: str) -> Column:
-    """Removes every trailing copy of ``separator`` (``a|b||`` becomes ``a|b``)."""
+    """Removes every trailing copy of ``separator`` (``a|b||`` becomes ``a|b``).
+
+    A one-character separator uses ``rtrim`` with that character, which
+    needs no regular expression.
+    """
+    if len(separator) == 1:
+        return F.rtrim(text, F.lit(separator))
     return F.regexp_replace(text, F.lit(f"(?:{_quoted(separator)})+\\z"), F.lit(""))
 
 

@@ -30,9 +30,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(lines: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session has cores.
+
+    Parquet splits only at row-group boundaries, so a file written as one big
+    row group is read by one task and its parsing would use one core. Such a
+    scan is dealt round-robin over all cores, which needs no column, so the
+    scan still reads only the columns a job uses. A large input already has
+    far more scan partitions than cores and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads a line table ``(source_file, line_no, line)`` from Parquet."""
-    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(tables_dir, name))
+    return spread_small_scan(spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(tables_dir, name)))
 
 
 def read_edges(spark: SparkSession, tables_dir: str, name: str = GRAPH_EDGES) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from linewise.plans import calls, music, patients, weather, words
+from linewise.sources.tables import LINE_TABLE_SCHEMA, spread_small_scan, table_path
 
 KEY = b"0123456789abcdef"
 
@@ -15,21 +16,37 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("module,name", [
-    (words, "word_count"), (words, "word_document_frequency"), (music, "track_play_summary"),
-    (calls, "caller_call_summary"), (weather, "station_missing_readings"), (weather, "hot_cold_days"),
+def scan(spark, tables_dir, name):
+    """The table as a plain scan, so a plan shows only what the job itself adds."""
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(tables_dir, name))
+
+
+def test_spreading_only_small_scans(spark, sf_small):
+    lines = scan(spark, sf_small, "play_lines")
+    cores = spark.sparkContext.defaultParallelism
+    spread = spread_small_scan(lines)
+    assert spread.rdd.getNumPartitions() == max(cores, lines.rdd.getNumPartitions())
+    wide = lines.repartition(cores + 3)
+    assert spread_small_scan(wide) is wide
+    assert "ReadSchema: struct<line:string>" in plan_of(words.word_count(spread))
+
+
+@pytest.mark.parametrize("module,name,table", [
+    (words, "word_count", "text_lines"), (words, "word_document_frequency", "text_lines"),
+    (music, "track_play_summary", "play_lines"), (calls, "caller_call_summary", "call_lines"),
+    (weather, "station_missing_readings", "weather_lines"), (weather, "hot_cold_days", "weather_lines"),
 ])
-def test_no_python_and_pruned_scan(spark, sf_small, module, name):
-    plan = plan_of(getattr(module, f"{name}_from_tables")(spark, sf_small))
+def test_no_python_and_pruned_scan(spark, sf_small, module, name, table):
+    plan = plan_of(getattr(module, name)(scan(spark, sf_small, table)))
     assert not re.search(r"Python|ArrowEval|BatchEval", plan)
     assert "ReadSchema: struct<" in plan
 
 
 def test_single_shuffle_jobs(spark, sf_small):
-    for df in [words.word_count_from_tables(spark, sf_small),
-               music.total_listens_from_tables(spark, sf_small),
-               calls.long_distance_callers_from_tables(spark, sf_small),
-               weather.hot_cold_days_from_tables(spark, sf_small)]:
+    for df in [words.word_count(scan(spark, sf_small, "text_lines")),
+               music.total_listens(scan(spark, sf_small, "play_lines")),
+               calls.long_distance_callers(scan(spark, sf_small, "call_lines")),
+               weather.hot_cold_days(scan(spark, sf_small, "weather_lines"))]:
         plan = plan_of(df)
         assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
         assert plan.count("Scan parquet") == 1
@@ -37,10 +54,10 @@ def test_single_shuffle_jobs(spark, sf_small):
 
 
 def test_deidentify_has_no_shuffle(spark, sf_small):
-    plan = plan_of(patients.deidentify_patients_from_tables(spark, sf_small, KEY))
+    plan = plan_of(patients.deidentify_patients(scan(spark, sf_small, "patient_lines"), KEY))
     assert "Exchange" not in plan
 
 
 def test_word_count_reads_only_the_text(spark, sf_small):
-    plan = plan_of(words.word_count_from_tables(spark, sf_small))
+    plan = plan_of(words.word_count(scan(spark, sf_small, "text_lines")))
     assert "ReadSchema: struct<line:string>" in plan
