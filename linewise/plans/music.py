@@ -22,7 +22,7 @@ from linewise.operators.aggregates import (
     sum_by,
     top_k,
 )
-from linewise.operators.records import PLAY_COLUMNS, parse_play_lines, plays, quarantine
+from linewise.operators.records import parse_play_lines, plays, quarantine
 from linewise.operators.relational import filter_flags
 from linewise.sources.tables import PLAY_LINES, read_line_table
 
