@@ -118,11 +118,12 @@ def heavy_hitter_words(lines: DataFrame, support: float = HEAVY_HITTER_SUPPORT)
     """Tokens making up at least ``support`` of all token occurrences.
 
     Counts are exact (``est_n`` equals the true count), taken from the
-    partially aggregated word count; the total is a scalar subquery over the
-    same counts, so no per-word data reaches the driver.
+    partially aggregated word count. The total is a scalar subquery that
+    counts token occurrences with a global partial count, so it needs no
+    second shuffle of words and no per-word data reaches the driver.
     """
     counts = word_count(lines)
-    total = counts.agg(F.sum("n")).scalar()
+    total = word_occurrences(lines).agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("n") >= F.lit(support) * total).select("word", F.col("n").alias("est_n"))
 
 
