@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--key-file", help="file holding the 16-byte key (deidentify_patients)")
     parser.add_argument("--quarantine", help="folder for invalid lines (parse:* jobs)")
     parser.add_argument("--floor", type=int, default=None, help="lowest reported maximum (max_temp_by_year)")
+    parser.add_argument("--on-invalid", default="drop", choices=("drop", "fail"),
+                        help="count and drop invalid lines (default) or fail at the first one")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -54,9 +56,12 @@ def main(argv: list[str] | None = None) -> int:
     fmt = args.format or ("parquet" if args.job == "connected_components" else "text")
     if args.job in SIMPLE_JOBS:
         extra = {"floor": args.floor} if args.job == "max_temp_by_year" else {}
+        if args.job not in ("word_count", "word_length_histogram"):
+            extra["on_invalid"] = args.on_invalid
         counters = SIMPLE_JOBS[args.job](spark, args.input, args.output, fmt=fmt, **extra)
     elif args.job in MUSIC_JOBS:
-        counters = jobs.run_music_job(spark, args.job, args.input, args.output, fmt=fmt)
+        counters = jobs.run_music_job(spark, args.job, args.input, args.output, fmt=fmt,
+                                      on_invalid=args.on_invalid)
     elif args.job == "deidentify_patients":
         if not args.key_file:
             parser.error("deidentify_patients needs --key-file")
@@ -69,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.quarantine:
             parser.error(f"{args.job} needs --quarantine")
         counters = jobs.run_parse(spark, args.job.split(":", 1)[1], args.input, args.output,
-                                  args.quarantine, fmt=fmt)
+                                  args.quarantine, fmt=fmt, on_invalid=args.on_invalid)
     print(json.dumps({"job": args.job, **{k: int(v) for k, v in counters.items()}}))
     return 0
 

@@ -3,7 +3,9 @@
 Each ``run_*`` function takes an input path (raw text files by default, or a
 Parquet line table with ``fmt="parquet"``) and output paths, writes its result
 in the text layout the original programs produced (``key<TAB>value``, keys
-ascending) and returns its job-wide counters. Counters are collected with
+ascending) and returns its job-wide counters. Jobs that parse records take
+``on_invalid``: ``"drop"`` (the default) counts invalid lines and leaves them
+out, ``"fail"`` stops the job at the first one. Counters are collected with
 ``DataFrame.observe`` in the same pass that computes the result, so no job
 reads its input twice to count it.
 """
@@ -25,6 +27,7 @@ from linewise.operators.records import (
     quarantine,
     valid_rows,
 )
+from linewise.operators.relational import DROP, enforce_valid
 from linewise.plans import calls, music, patents, patients, payroll, temperatures, weather, words
 from linewise.sources.sinks import OVERWRITE, REFUSE_EXISTING, write_key_value, write_lines, write_table
 from linewise.sources.text_files import read_lines
@@ -36,8 +39,17 @@ def _observe(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Ob
                       *[m.alias(k) for k, m in metrics.items()]), observation
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    return _observe(df, name, n_invalid=F.count_if(~F.col("is_valid")))
+def _counted(df: DataFrame, name: str, on_invalid: str = DROP) -> tuple[DataFrame, Observation]:
+    observed, observation = _observe(df, name, n_invalid=F.count_if(~F.col("is_valid")))
+    return _checked(observed, on_invalid), observation
+
+
+def _checked(parsed: DataFrame, on_invalid: str) -> DataFrame:
+    # ``drop``: the jobs skip invalid lines themselves. ``fail``: the first
+    # invalid line stops the job with its file and line number.
+    if on_invalid == DROP:
+        return parsed
+    return enforce_valid(parsed, on_invalid)
 
 
 # --- text -------------------------------------------------------------------
@@ -58,34 +70,41 @@ def run_word_length_histogram(spark: SparkSession, input_path: str, output_path:
 
 # --- weather, temperatures, payroll, patents ----------------------------------
 
-def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> dict:
+def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
+                      on_invalid: str = DROP) -> dict:
     """``label date<TAB>temperature`` lines; invalid lines are counted and dropped."""
-    parsed, observed = _counted(parse_weather_lines(read_lines(spark, input_path, fmt)), "hot_cold_days")
+    lines = read_lines(spark, input_path, fmt)
+    parsed, observed = _counted(parse_weather_lines(lines), "hot_cold_days", on_invalid)
     result = weather.hot_cold_days(parsed)
     write_key_value(result, output_path, ["label", "obs_date"], ["temperature"], mode=REFUSE_EXISTING)
     return observed.get
 
 
 def run_max_temp_by_year(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
-                         floor: int | None = None) -> dict:
+                         floor: int | None = None, on_invalid: str = DROP) -> dict:
     """``year<TAB>max`` lines, replacing earlier output; invalid lines counted and dropped."""
-    parsed, observed = _counted(parse_temperature_lines(read_lines(spark, input_path, fmt)), "max_temp_by_year")
+    lines = read_lines(spark, input_path, fmt)
+    parsed, observed = _counted(parse_temperature_lines(lines), "max_temp_by_year", on_invalid)
     result = temperatures.max_temp_by_year(parsed, floor=floor)
     write_key_value(result, output_path, ["year"], ["max_temp"], mode=OVERWRITE)
     return observed.get
 
 
-def run_average_salary(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> dict:
+def run_average_salary(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
+                       on_invalid: str = DROP) -> dict:
     """``id<TAB>average`` lines; invalid lines counted and dropped."""
-    parsed, observed = _counted(parse_salary_lines(read_lines(spark, input_path, fmt)), "average_salary")
+    lines = read_lines(spark, input_path, fmt)
+    parsed, observed = _counted(parse_salary_lines(lines), "average_salary", on_invalid)
     write_key_value(payroll.average_salary(parsed), output_path, ["id"], ["avg_salary"],
                     mode=REFUSE_EXISTING)
     return observed.get
 
 
-def run_sub_patent_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> dict:
+def run_sub_patent_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
+                         on_invalid: str = DROP) -> dict:
     """``patent<TAB>count`` sorted bytewise, replacing earlier output; odd lines counted as invalid."""
-    parsed, observed = _counted(parse_patent_lines(read_lines(spark, input_path, fmt)), "sub_patent_count")
+    lines = read_lines(spark, input_path, fmt)
+    parsed, observed = _counted(parse_patent_lines(lines), "sub_patent_count", on_invalid)
     write_key_value(patents.sub_patent_count(parsed), output_path, ["patent_id"], ["n_sub_patents"],
                     mode=OVERWRITE)
     return observed.get
@@ -103,7 +122,8 @@ _MUSIC_OUTPUTS = {
 }
 
 
-def run_music_job(spark: SparkSession, job: str, input_path: str, output_path: str, fmt: str = "text") -> dict:
+def run_music_job(spark: SparkSession, job: str, input_path: str, output_path: str, fmt: str = "text",
+                  on_invalid: str = DROP) -> dict:
     """One of the per-track music jobs as ``track<TAB>value`` in ascending track id.
 
     ``job`` is one of unique_listeners, track_shares, radio_listens,
@@ -111,7 +131,7 @@ def run_music_job(spark: SparkSession, job: str, input_path: str, output_path: s
     and invalid line counts.
     """
     compute, value = _MUSIC_OUTPUTS[job]
-    parsed, observed = _counted(parse_play_lines(read_lines(spark, input_path, fmt)), job)
+    parsed, observed = _counted(parse_play_lines(read_lines(spark, input_path, fmt)), job, on_invalid)
     write_key_value(compute(parsed), output_path, ["track_id"], [value], mode=REFUSE_EXISTING)
     return observed.get
 
@@ -119,7 +139,7 @@ def run_music_job(spark: SparkSession, job: str, input_path: str, output_path: s
 # --- calls ------------------------------------------------------------------
 
 def run_long_distance_callers(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
-                              min_minutes: int = calls.LONG_DISTANCE_MINUTES) -> dict:
+                              min_minutes: int = calls.LONG_DISTANCE_MINUTES, on_invalid: str = DROP) -> dict:
     """``caller<TAB>minutes`` for callers reaching ``min_minutes``; invalid lines counted and dropped."""
     parsed = parse_call_lines(read_lines(spark, input_path, fmt))
     parsed, observed = _observe(
@@ -127,7 +147,7 @@ def run_long_distance_callers(spark: SparkSession, input_path: str, output_path:
         n_invalid=F.count_if(~F.col("is_valid")),
         n_std_invalid=F.count_if(F.col("has_fields") & (F.col("std_flag") == "1") & ~F.col("is_valid")),
     )
-    result = calls.long_distance_callers(parsed, min_minutes)
+    result = calls.long_distance_callers(_checked(parsed, on_invalid), min_minutes)
     write_key_value(result, output_path, ["caller"], ["total_minutes"], mode=REFUSE_EXISTING)
     return observed.get
 
@@ -159,7 +179,7 @@ _PARSERS = {
 
 
 def run_parse(spark: SparkSession, kind: str, input_path: str, records_path: str, quarantine_path: str,
-              fmt: str = "text") -> dict:
+              fmt: str = "text", on_invalid: str = DROP) -> dict:
     """Parses raw lines into a typed Parquet table and a quarantine of invalid lines.
 
     ``kind`` is one of play_records, call_records, weather_readings,
@@ -167,7 +187,7 @@ def run_parse(spark: SparkSession, kind: str, input_path: str, records_path: str
     for its two outputs (memory and disk), then released.
     """
     parse, columns = _PARSERS[kind]
-    parsed, observed = _counted(parse(read_lines(spark, input_path, fmt)), kind)
+    parsed, observed = _counted(parse(read_lines(spark, input_path, fmt)), kind, on_invalid)
     parsed = parsed.persist()
     try:
         write_table(valid_rows(parsed, columns), records_path)

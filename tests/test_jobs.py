@@ -126,3 +126,13 @@ def test_components_job(spark, scratch):
     edges = write_files(f"{scratch}/e", {"e.txt": ["1 2", "2 3", "4 5", "6 6"]})
     counters = jobs.run_connected_components(spark, edges, f"{scratch}/labels", fmt="text")
     assert counters == {"n_vertices": 6, "n_components": 3}
+
+
+def test_fail_mode_stops_at_the_first_invalid_line(spark, scratch):
+    folder = write_files(f"{scratch}/in", {"log.txt": ["1|2|0|1|0", "x|2|0|1|0"]})
+    with pytest.raises(Exception, match="invalid line at .*log.txt:2"):
+        jobs.run_music_job(spark, "total_listens", folder, f"{scratch}/out", on_invalid="fail")
+    good = write_files(f"{scratch}/good", {"log.txt": ["1|2|0|1|0", "3|2|1|0|0"]})
+    counters = jobs.run_music_job(spark, "total_listens", good, f"{scratch}/out2", on_invalid="fail")
+    assert counters == {"n_lines": 2, "n_invalid": 0}
+    assert read_output(f"{scratch}/out2") == ["2\t2"]
