@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for date arithmetic, adaptive execution to
-# coalesce small shuffle partitions and split skewed join partitions.
+# coalesce small shuffle partitions and split skewed join partitions, and the
+# RocksDB state store, which keeps large streaming state (every distinct
+# listener of every track) on local disk and checkpoints it incrementally.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

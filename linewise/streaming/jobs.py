@@ -16,7 +16,8 @@ idempotently per micro-batch id:
 
 Runs use ``availableNow`` by default: process everything that has arrived,
 then stop, which suits scheduled runs; pass a processing-time trigger to keep
-a job running.
+a job running. ``max_files_per_trigger`` bounds each micro-batch, so a large
+backlog is worked off in several batches of known size rather than one.
 """
 
 from __future__ import annotations
@@ -117,17 +118,19 @@ def observed_counts(query: StreamingQuery, name: str) -> dict[str, int]:
 # --- aggregates published as versions -------------------------------------
 
 def streaming_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Token counts over every line that has arrived, published to ``table``."""
-    counts = word_occurrences(stream_line_table(spark, source)).groupBy("word").agg(
+    counts = word_occurrences(stream_line_table(spark, source, max_files_per_trigger)).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
     return _run(counts, _publish(table), checkpoint, "complete", trigger)
 
 
 def streaming_total_listens(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Valid plays per track; invalid lines are counted in the ``play_lines`` metrics."""
-    parsed = parse_play_lines(stream_line_table(spark, source)).observe(
+    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger)).observe(
         "play_lines",
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("is_valid")).alias("n_invalid"),
@@ -137,18 +140,21 @@ def streaming_total_listens(spark: SparkSession, source: str, table: str, checkp
 
 
 def streaming_unique_listeners(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Exact distinct users per track: each (track, user) pair is kept once in state, then counted."""
-    pairs = plays(stream_line_table(spark, source)).select("track_id", "user_id").dropDuplicates()
+    lines = stream_line_table(spark, source, max_files_per_trigger)
+    pairs = plays(lines).select("track_id", "user_id").dropDuplicates()
     counts = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("n_listeners"))
     return _run(counts, _publish(table), checkpoint, "complete", trigger)
 
 
 def streaming_long_distance_callers(spark: SparkSession, source: str, table: str, checkpoint: str,
                                     min_minutes: int = LONG_DISTANCE_MINUTES,
-                                    trigger: dict | None = None) -> StreamingQuery:
+                                    trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Callers whose STD minutes reach ``min_minutes``; late records always count (no watermark)."""
-    lines = stream_line_table(spark, source)
+    lines = stream_line_table(spark, source, max_files_per_trigger)
     totals = long_distance_calls(lines).groupBy("caller").agg(F.sum("minutes").cast("bigint").alias("total_minutes"))
     reached = _publish(table, lambda b: b.where(F.col("total_minutes") >= min_minutes))
     return _run(totals, reached, checkpoint, "complete", trigger)
@@ -156,9 +162,10 @@ def streaming_long_distance_callers(spark: SparkSession, source: str, table: str
 
 def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkpoint: str,
                             hot: float = HOT_ABOVE, cold: float = COLD_BELOW,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hot and cold days, updated when a more extreme or late reading arrives."""
-    readings = weather_readings(stream_line_table(spark, source))
+    readings = weather_readings(stream_line_table(spark, source, max_files_per_trigger))
     t_max = F.when(~F.isnan("t_max"), F.col("t_max"))
     t_min = F.when(~F.isnan("t_min"), F.col("t_min"))
     is_hot, is_cold = t_max > hot, t_min < cold
@@ -177,14 +184,16 @@ def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkp
 
 
 def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         lateness: str = HOURLY_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                         lateness: str = HOURLY_LATENESS, trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """STD minutes and calls per caller per hour of call start.
 
     Records later than ``lateness`` behind the newest call start seen are
     dropped by the watermark; windows that can no longer change leave the
     state store. Changed windows are upserted into ``table``.
     """
-    calls = long_distance_calls(stream_line_table(spark, source)).withWatermark("start_ts", lateness)
+    lines = stream_line_table(spark, source, max_files_per_trigger)
+    calls = long_distance_calls(lines).withWatermark("start_ts", lateness)
     hourly = calls.groupBy(F.window("start_ts", "1 hour").alias("hour"), "caller").agg(
         F.count(F.lit(1)).alias("n_std_calls"),
         F.sum("minutes").cast("bigint").alias("std_minutes"),
@@ -201,9 +210,10 @@ def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoin
 # --- row-by-row jobs appended per micro-batch -----------------------------
 
 def streaming_play_records(spark: SparkSession, source: str, records_table: str, quarantine_table: str,
-                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                           checkpoint: str, trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Typed plays to ``records_table`` and invalid lines to ``quarantine_table``, exactly once."""
-    parsed = parse_play_lines(stream_line_table(spark, source))
+    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -217,9 +227,10 @@ def streaming_play_records(spark: SparkSession, source: str, records_table: str,
 
 
 def streaming_deidentify_patients(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                  key: bytes | str, trigger: dict | None = None) -> StreamingQuery:
+                                  key: bytes | str, trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """De-identified patient records appended as their files arrive; headers skipped."""
-    records = deidentify(patient_records(stream_line_table(spark, source)), key)
+    records = deidentify(patient_records(stream_line_table(spark, source, max_files_per_trigger)), key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_to(table, batch.select(*PATIENT_COLUMNS), batch_id)

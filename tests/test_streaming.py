@@ -138,3 +138,13 @@ def test_windowed_minutes_sum_to_caller_totals(spark, sf_small, scratch):
     expected = {r.caller: r.std_minutes
                 for r in calls.std_minutes_by_caller(read_line_table(spark, sf_small, "call_lines")).collect()}
     assert per_caller == expected
+
+
+def test_backlog_in_bounded_micro_batches(spark, sf_small, scratch):
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    for i, part in enumerate(split_tables(spark, sf_small, "call_lines", 4)):
+        part.coalesce(1).write.parquet(f"{landing}/p={i}")
+    query = jobs.streaming_long_distance_callers(spark, f"{landing}/*", table, ck, max_files_per_trigger=1)
+    assert len([p for p in query.recentProgress if p.numInputRows > 0]) == 4
+    expected = calls.long_distance_callers(read_line_table(spark, sf_small, "call_lines"))
+    assert_same_rows(spark_rows(read_table(spark, table)), spark_rows(expected))
