@@ -72,10 +72,27 @@ def _small_star(e: DataFrame) -> DataFrame:
     return neighbours.union(itself).where(F.col("a") != F.col("b")).distinct()
 
 
+def is_star_forest(e: DataFrame) -> bool:
+    """Whether oriented edges ``(a, b)``, ``a > b``, form stars around their smallest vertex.
+
+    True when every vertex has at most one parent and no parent has a parent
+    of its own. Large-star and small-star steps never merge or split
+    components, so once this holds each star is exactly one component and its
+    root, the smallest vertex of the star, is the component's label. One
+    aggregation per check; nothing is collected but the empty-or-not answer.
+    """
+    roles = (e.select(F.col("a").alias("v"), F.lit(1).alias("as_child"), F.lit(0).alias("as_root"))
+             .union(e.select(F.col("b").alias("v"), F.lit(0).alias("as_child"), F.lit(1).alias("as_root"))))
+    per_vertex = roles.groupBy("v").agg(F.sum("as_child").alias("c"), F.sum("as_root").alias("r"))
+    broken = per_vertex.where((F.col("c") > 1) | ((F.col("c") > 0) & (F.col("r") > 0)))
+    return broken.isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(vertex, component)`` for every vertex; the component is its smallest vertex id.
 
-    ``edges`` has ``src`` and ``dst``; each row is an undirected edge.
+    ``edges`` has ``src`` and ``dst``; each row is an undirected edge. Rounds
+    stop as soon as the edges form a star forest (:func:`is_star_forest`).
     """
     spark = edges.sparkSession
     work = fresh_work_dir(spark, "connected-components")
@@ -86,18 +103,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         return spark.read.parquet(path)
 
     current = saved(canonical_edges(edges), "round-0")
-    n_current = current.count()
-    for round_no in range(1, max_rounds + 1):
-        nxt = saved(_small_star(_large_star(current)), f"round-{round_no}")
-        n_next = nxt.count()
-        unchanged = n_next == n_current and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
-        current, n_current = nxt, n_next
-        if unchanged:
-            break
-    else:
-        raise ConvergenceError(f"connected components did not converge in {max_rounds} rounds")
-    # In the settled star forest every edge joins a vertex to its component's
-    # root, the smallest vertex; vertices without edges are their own root.
+    rounds = 0
+    while not is_star_forest(current):
+        if rounds == max_rounds:
+            raise ConvergenceError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
+        current = saved(_small_star(_large_star(current)), f"round-{rounds}")
+    # In the star forest every edge joins a vertex to its component's root,
+    # the smallest vertex; vertices without edges are their own root.
     candidates = (graph_vertices(edges).select("vertex", F.col("vertex").alias("component"))
                   .union(current.select(F.col("a").alias("vertex"), F.col("b").alias("component"))))
     return candidates.groupBy("vertex").agg(F.min("component").alias("component"))

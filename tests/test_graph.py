@@ -93,3 +93,13 @@ def test_matches_reference_sql(spark, sf_small, name):
     df = getattr(graph, f"{name}_from_tables")(spark, sf_small)
     sql = getattr(graph, f"{name.upper()}_SQL")
     assert_same_rows(spark_rows(df), duck_rows(sf_small, sql))
+
+
+def test_star_forest_check(spark):
+    from linewise.operators.graph import is_star_forest
+    def e(pairs):
+        return spark.createDataFrame(pairs, "a bigint, b bigint")
+    assert is_star_forest(e([(2, 1), (3, 1), (5, 4)]))
+    assert is_star_forest(e([]))
+    assert not is_star_forest(e([(3, 2), (2, 1)]))      # a parent with a parent
+    assert not is_star_forest(e([(3, 1), (3, 2)]))      # two parents
