@@ -88,11 +88,14 @@ def is_star_forest(e: DataFrame) -> bool:
     return broken.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         vertices: DataFrame | None = None) -> DataFrame:
     """``(vertex, component)`` for every vertex; the component is its smallest vertex id.
 
-    ``edges`` has ``src`` and ``dst``; each row is an undirected edge. Rounds
-    stop as soon as the edges form a star forest (:func:`is_star_forest`).
+    ``edges`` has ``src`` and ``dst``; each row is an undirected edge.
+    ``vertices`` (a ``vertex`` column) may add vertices without edges, each
+    its own component. Rounds stop as soon as the edges form a star forest
+    (:func:`is_star_forest`).
     """
     spark = edges.sparkSession
     work = fresh_work_dir(spark, "connected-components")
@@ -111,6 +114,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         current = saved(_small_star(_large_star(current)), f"round-{rounds}")
     # In the star forest every edge joins a vertex to its component's root,
     # the smallest vertex; vertices without edges are their own root.
-    candidates = (graph_vertices(edges).select("vertex", F.col("vertex").alias("component"))
+    every_vertex = graph_vertices(edges)
+    if vertices is not None:
+        every_vertex = every_vertex.union(vertices.select(F.col("vertex").cast("bigint")))
+    candidates = (every_vertex.select("vertex", F.col("vertex").alias("component"))
                   .union(current.select(F.col("a").alias("vertex"), F.col("b").alias("component"))))
     return candidates.groupBy("vertex").agg(F.min("component").alias("component"))

@@ -12,14 +12,19 @@ from linewise.sources.tables import read_edges
 LARGEST_COMPONENTS = 10
 
 
-def connected_component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                               vertices: DataFrame | None = None) -> DataFrame:
     """``(vertex, component)``: each vertex with the smallest vertex id of its component."""
-    return connected_components(edges, max_rounds)
+    return connected_components(edges, max_rounds, vertices)
 
 
-def connected_component_count(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row: the number of components (each has exactly one vertex that is its own label)."""
-    labels = connected_components(edges, max_rounds)
+def connected_component_count(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                              vertices: DataFrame | None = None) -> DataFrame:
+    """One row: the number of components (each has exactly one vertex that is its own label).
+
+    Optional ``vertices`` adds vertices without edges, each its own component.
+    """
+    labels = connected_components(edges, max_rounds, vertices)
     return labels.agg(F.count_if(F.col("vertex") == F.col("component")).alias("n_components"))
 
 

@@ -48,6 +48,12 @@ def test_small_graph(spark):
     assert top == [(1, 1, 3, 3), (2, 4, 2, 1)]
 
 
+def test_isolated_vertices_count_when_supplied(spark):
+    e = edges_df(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (5, 4), (6, 6)])
+    vertices = spark.range(1, 8).withColumnRenamed("id", "vertex")
+    assert graph.connected_component_count(e, vertices=vertices).first().n_components == 4
+
+
 def test_empty_graph(spark):
     e = edges_df(spark, [])
     assert graph.connected_component_count(e).first().n_components == 0
