@@ -142,6 +142,6 @@ def test_carriage_return_lines_and_byte_order_mark(spark, scratch):
     folder = f"{scratch}/cr"
     os.makedirs(folder)
     with open(os.path.join(folder, "cr.txt"), "wb") as handle:
-        handle.write("﻿a b\rc\rd".encode("utf-8"))
+        handle.write("\ufeffa b\rc\rd".encode("utf-8"))
     rows = [(r.line_no, r.line) for r in read_text_lines(spark, folder).orderBy("line_no").collect()]
     assert rows == [(1, "a b"), (2, "c"), (3, "d")]
