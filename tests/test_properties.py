@@ -87,3 +87,58 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
         one = sorted(map(tuple, job(lines.repartition(1)).collect()))
         many = sorted(map(tuple, job(lines.repartition(7)).collect()))
         assert one == many, name
+
+
+SLICE_ALPHABET = st.sampled_from(list("0123456789.-+eE ") + ["NaN", "9999.0", "\t"])
+
+
+def python_weather(line):
+    if len(line) < 53:
+        return None
+    values = []
+    for start in (39, 47):
+        text = line[start:start + 6].strip("".join(chr(c) for c in range(33)))
+        if not re.fullmatch(r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)", text):
+            return None
+        value = float(text)
+        values.append(None if abs(value) == 9999.0 else value)
+    return tuple(values)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.lists(SLICE_ALPHABET, max_size=4), st.lists(SLICE_ALPHABET, max_size=4)),
+                min_size=1, max_size=20))
+def test_weather_slices_match_python(spark, slices):
+    from linewise.plans import weather
+    texts = []
+    for max_parts, min_parts in slices:
+        max_text = "".join(max_parts)[:6].rjust(6)
+        min_text = "".join(min_parts)[:6].rjust(6)
+        texts.append("10001 20200101  1.000  -10.00   50.00 " + max_text + "  " + min_text + " tail")
+    expected = {i + 1: python_weather(t) for i, t in enumerate(texts)}
+    got = {r.line_no: (r.t_max, r.t_min) for r in weather.weather_readings(lines_df(spark, texts)).collect()}
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and (a == b or a != a and b != b))
+    assert set(got) == {k for k, v in expected.items() if v is not None}
+    for k, (t_max, t_min) in got.items():
+        assert same(t_max, expected[k][0]) and same(t_min, expected[k][1])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32),
+                          st.integers(0, 25), st.integers(0, 61)), min_size=1, max_size=20))
+def test_call_times_match_python(spark, stamps):
+    import datetime
+    texts, expected = [], {}
+    for i, (y, mo, d, h, mi) in enumerate(stamps):
+        start = "%04d-%02d-%02d %02d:%02d:00" % (y, mo, d, h, mi)
+        texts.append(f"c|x|{start}|2015-06-01 00:00:00|1")
+        try:
+            parsed = datetime.datetime(y, mo, d, h, mi)
+        except ValueError:
+            parsed = None
+        if parsed is not None and mi < 60:
+            expected[i + 1] = parsed
+    got = {r.line_no: r.start_ts.replace(tzinfo=None) for r in calls.call_records(lines_df(spark, texts)).collect()}
+    assert got == expected
