@@ -98,3 +98,15 @@ def test_disease_counts(spark):
 def test_repeated_records_match_reference_sql(spark, sf_medium):
     df = patients.repeated_patient_records_from_tables(spark, sf_medium)
     assert_same_rows(spark_rows(df), duck_rows(sf_medium, patients.REPEATED_PATIENT_RECORDS_SQL))
+
+
+def test_disease_counts_decrypt_to_plaintext_counts(spark, sf_medium):
+    from collections import Counter
+    from linewise.operators.records import patient_records
+    from linewise.sources.tables import read_line_table
+    lines = read_line_table(spark, sf_medium, "patient_lines")
+    counts = patients.deidentified_disease_counts(lines, KEY)
+    decrypted = {r.d: r.n_records for r in counts.select(decrypt_field(F.col("disease_token"), KEY).alias("d"),
+                                                         "n_records").collect()}
+    plain = Counter(r.disease for r in patient_records(lines).select("disease").collect())
+    assert decrypted == dict(plain)

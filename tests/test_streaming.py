@@ -126,18 +126,18 @@ def test_deidentify_stream_matches_batch(spark, sf_small, scratch):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
-def test_windowed_minutes_sum_to_caller_totals(spark, sf_small, scratch):
+def test_windowed_minutes_match_hourly_batch_totals(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+    from linewise.operators.records import long_distance_calls
     landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
     for i, part in enumerate(split_tables(spark, sf_small, "call_lines", 2)):
         part.write.parquet(f"{landing}/p={i}")
         jobs.windowed_std_minutes(spark, f"{landing}/*", table, ck, lateness="3650 days")
-    hourly = read_table(spark, table)
-    per_caller = {}
-    for r in hourly.collect():
-        per_caller[r.caller] = per_caller.get(r.caller, 0) + r.std_minutes
-    expected = {r.caller: r.std_minutes
-                for r in calls.std_minutes_by_caller(read_line_table(spark, sf_small, "call_lines")).collect()}
-    assert per_caller == expected
+    got = read_table(spark, table).select("caller", "hour_start", "n_std_calls", "std_minutes")
+    std = long_distance_calls(read_line_table(spark, sf_small, "call_lines"))
+    expected = std.groupBy("caller", F.date_trunc("hour", "start_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)), F.sum("minutes").cast("bigint"))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
 def test_backlog_in_bounded_micro_batches(spark, sf_small, scratch):
