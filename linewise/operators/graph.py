@@ -106,12 +106,18 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
         return spark.read.parquet(path)
 
     current = saved(canonical_edges(edges), "round-0")
+    n_edges, shrinking = current.count(), False
     rounds = 0
-    while not is_star_forest(current):
+    # While rounds still remove edges the forest is still contracting, so the
+    # star check (a shuffle) waits until the count holds; the count of a
+    # written table comes from Parquet metadata.
+    while shrinking or not is_star_forest(current):
         if rounds == max_rounds:
             raise ConvergenceError(f"connected components did not converge in {max_rounds} rounds")
         rounds += 1
         current = saved(_small_star(_large_star(current)), f"round-{rounds}")
+        n_next = current.count()
+        shrinking, n_edges = n_next < n_edges, n_next
     # In the star forest every edge joins a vertex to its component's root,
     # the smallest vertex; vertices without edges are their own root.
     every_vertex = graph_vertices(edges)
