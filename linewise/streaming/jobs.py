@@ -119,7 +119,7 @@ def observed_counts(query: StreamingQuery, name: str) -> dict[str, int]:
 
 def streaming_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
                          trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Token counts over every line that has arrived, published to ``table``."""
     counts = word_occurrences(stream_line_table(spark, source, max_files_per_trigger)).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
@@ -128,7 +128,7 @@ def streaming_word_count(spark: SparkSession, source: str, table: str, checkpoin
 
 def streaming_total_listens(spark: SparkSession, source: str, table: str, checkpoint: str,
                             trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Valid plays per track; invalid lines are counted in the ``play_lines`` metrics."""
     parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger)).observe(
         "play_lines",
@@ -141,7 +141,7 @@ def streaming_total_listens(spark: SparkSession, source: str, table: str, checkp
 
 def streaming_unique_listeners(spark: SparkSession, source: str, table: str, checkpoint: str,
                                trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Exact distinct users per track: each (track, user) pair is kept once in state, then counted."""
     lines = stream_line_table(spark, source, max_files_per_trigger)
     pairs = plays(lines).select("track_id", "user_id").dropDuplicates()
@@ -152,7 +152,7 @@ def streaming_unique_listeners(spark: SparkSession, source: str, table: str, che
 def streaming_long_distance_callers(spark: SparkSession, source: str, table: str, checkpoint: str,
                                     min_minutes: int = LONG_DISTANCE_MINUTES,
                                     trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Callers whose STD minutes reach ``min_minutes``; late records always count (no watermark)."""
     lines = stream_line_table(spark, source, max_files_per_trigger)
     totals = long_distance_calls(lines).groupBy("caller").agg(F.sum("minutes").cast("bigint").alias("total_minutes"))
@@ -163,7 +163,7 @@ def streaming_long_distance_callers(spark: SparkSession, source: str, table: str
 def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkpoint: str,
                             hot: float = HOT_ABOVE, cold: float = COLD_BELOW,
                             trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hot and cold days, updated when a more extreme or late reading arrives."""
     readings = weather_readings(stream_line_table(spark, source, max_files_per_trigger))
     t_max = F.when(~F.isnan("t_max"), F.col("t_max"))
@@ -185,7 +185,7 @@ def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkp
 
 def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoint: str,
                          lateness: str = HOURLY_LATENESS, trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """STD minutes and calls per caller per hour of call start.
 
     Records later than ``lateness`` behind the newest call start seen are
@@ -211,7 +211,7 @@ def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoin
 
 def streaming_play_records(spark: SparkSession, source: str, records_table: str, quarantine_table: str,
                            checkpoint: str, trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Typed plays to ``records_table`` and invalid lines to ``quarantine_table``, exactly once."""
     parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger))
 
@@ -228,7 +228,7 @@ def streaming_play_records(spark: SparkSession, source: str, records_table: str,
 
 def streaming_deidentify_patients(spark: SparkSession, source: str, table: str, checkpoint: str,
                                   key: bytes | str, trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """De-identified patient records appended as their files arrive; headers skipped."""
     records = deidentify(patient_records(stream_line_table(spark, source, max_files_per_trigger)), key)
 
@@ -240,39 +240,41 @@ def streaming_deidentify_patients(spark: SparkSession, source: str, table: str,
 
 # --- runs over a folder of tables, to completion ---------------------------
 
-def _once(spark: SparkSession, tables_dir: str, name: str, purpose: str, start) -> tuple[str, str]:
+def _once(spark: SparkSession, tables_dir: str, name: str, purpose: str, start) -> str:
+    # Runs one streaming job over a table's file to completion in a fresh
+    # folder; returns the path of the table it publishes.
     work = fresh_work_dir(spark, purpose)
     start(spark, stream_table_path(tables_dir, name), f"{work}/table", f"{work}/checkpoint")
-    return work, f"{work}/table"
+    return f"{work}/table"
 
 
 def streaming_word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _once(spark, tables_dir, TEXT_LINES, "streaming-word-count", streaming_word_count)
+    table = _once(spark, tables_dir, TEXT_LINES, "streaming-word-count", streaming_word_count)
     return read_table(spark, table, "word string, n bigint")
 
 
 def streaming_total_listens_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _once(spark, tables_dir, PLAY_LINES, "streaming-total-listens", streaming_total_listens)
+    table = _once(spark, tables_dir, PLAY_LINES, "streaming-total-listens", streaming_total_listens)
     return read_table(spark, table, "track_id bigint, n_listens bigint")
 
 
 def streaming_unique_listeners_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _once(spark, tables_dir, PLAY_LINES, "streaming-unique-listeners", streaming_unique_listeners)
+    table = _once(spark, tables_dir, PLAY_LINES, "streaming-unique-listeners", streaming_unique_listeners)
     return read_table(spark, table, "track_id bigint, n_listeners bigint")
 
 
 def streaming_long_distance_callers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _once(spark, tables_dir, CALL_LINES, "streaming-long-distance", streaming_long_distance_callers)
+    table = _once(spark, tables_dir, CALL_LINES, "streaming-long-distance", streaming_long_distance_callers)
     return read_table(spark, table, "caller string, total_minutes bigint")
 
 
 def streaming_hot_cold_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _once(spark, tables_dir, WEATHER_LINES, "streaming-hot-cold", streaming_hot_cold_days)
+    table = _once(spark, tables_dir, WEATHER_LINES, "streaming-hot-cold", streaming_hot_cold_days)
     return read_table(spark, table, "label string, obs_date string, temperature double")
 
 
 def windowed_std_minutes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _once(spark, tables_dir, CALL_LINES, "windowed-std-minutes", windowed_std_minutes)
+    table = _once(spark, tables_dir, CALL_LINES, "windowed-std-minutes", windowed_std_minutes)
     return read_table(spark, table, "caller string, hour_start timestamp, hour_end timestamp, "
                                     "n_std_calls bigint, std_minutes bigint")
 
