@@ -97,10 +97,15 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     if _parsed_already(lines, PLAY_COLUMNS):
         return lines
     body = drop_trailing(_line(lines), "|")
-    parts = F.split(body, r"\|", -1)
-    user_id = field(parts, 1).try_cast("bigint")
-    track_id = field(parts, 2).try_cast("bigint")
-    flags = [field(parts, i).try_cast("int") for i in (3, 4, 5)]
+
+    def cut(i: int) -> Column:
+        # Field i without building an array: the part before the i-th pipe,
+        # after the one before it. The line pattern guarantees five fields.
+        return F.substring_index(F.substring_index(body, "|", i), "|", -1)
+
+    user_id = cut(1).try_cast("bigint")
+    track_id = cut(2).try_cast("bigint")
+    flags = [cut(i).try_cast("int") for i in (3, 4, 5)]
     typed_ok = user_id.isNotNull() & track_id.isNotNull()
     for flag in flags:
         typed_ok = typed_ok & flag.isNotNull()
