@@ -140,10 +140,15 @@ def parse_call_lines(lines: DataFrame) -> DataFrame:
     """
     if _parsed_already(lines, ("has_fields", "start_ts", "end_ts", "minutes")):
         return lines
-    parts = split_fields(_line(lines), "|")
-    n_fields = F.size(parts)
-    start_text = field(parts, 3)
-    end_text = field(parts, 4)
+    body = drop_trailing(_line(lines), "|")
+    n_fields = F.length(body) - F.length(F.replace(body, F.lit("|"), F.lit(""))) + 1
+
+    def cut(i: int) -> Column:
+        # Field i of a line with at least i fields, without building an array.
+        return F.substring_index(F.substring_index(body, "|", i), "|", -1)
+
+    start_text = cut(3)
+    end_text = cut(4)
     start_ts = parse_utc_timestamp(start_text)
     end_ts = parse_utc_timestamp(end_text)
     has_fields = n_fields >= 5
@@ -154,12 +159,12 @@ def parse_call_lines(lines: DataFrame) -> DataFrame:
         "line",
         (has_fields & times_ok).alias("is_valid"),
         has_fields.alias("has_fields"),
-        field(parts, 1).alias("caller"),
-        field(parts, 2).alias("callee"),
+        cut(1).alias("caller"),
+        cut(2).alias("callee"),
         start_text.alias("start_text"),
         start_ts.alias("start_ts"),
         end_ts.alias("end_ts"),
-        field(parts, 5).alias("std_flag"),
+        cut(5).alias("std_flag"),
         seconds.alias("seconds"),
         whole_minutes(seconds).alias("minutes"),
     )
