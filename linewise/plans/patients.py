@@ -32,19 +32,28 @@ def deidentify(records: DataFrame, key: bytes | str, columns=PERSONAL_COLUMNS) -
     return records.withColumns({c: encrypt_field(F.col(c), raw) for c in columns})
 
 
-def deidentify_patients(lines: DataFrame, key: bytes | str) -> DataFrame:
-    """One de-identified row per data line, header lines skipped, repeats kept."""
-    return deidentify(patient_records(lines), key).select(*PATIENT_COLUMNS)
+def personal_columns(columns=PERSONAL_COLUMNS) -> tuple[str, ...]:
+    """Column names from names or 1-based record positions (2 is ``name``)."""
+    return tuple(PATIENT_COLUMNS[c - 1] if isinstance(c, int) else c for c in columns)
 
 
-def deidentified_export_lines(lines: DataFrame, key: bytes | str) -> DataFrame:
+def deidentify_patients(lines: DataFrame, key: bytes | str, columns=PERSONAL_COLUMNS) -> DataFrame:
+    """One de-identified row per data line, header lines skipped, repeats kept.
+
+    ``columns`` lists the fields to encrypt, by name or 1-based position; the
+    default is positions 2-6 and 8.
+    """
+    return deidentify(patient_records(lines), key, personal_columns(columns)).select(*PATIENT_COLUMNS)
+
+
+def deidentified_export_lines(lines: DataFrame, key: bytes | str, columns=PERSONAL_COLUMNS) -> DataFrame:
     """The text export: ``Encrypt<TAB>record`` per record, then one ``Header<TAB>names`` line.
 
     NULL fields are written empty, so every record keeps nine fields. The
     header row is a union's last partition, so a text sink writes it in the
     last file without sorting the records.
     """
-    rows = deidentify_patients(lines, key)
+    rows = deidentify_patients(lines, key, columns)
     fields = [F.coalesce(F.col(c), F.lit("")) for c in PATIENT_COLUMNS]
     records = rows.select(F.concat(F.lit(ENCRYPT_TAG + "\t"), F.concat_ws(",", *fields)).alias("line"))
     header = lines.sparkSession.range(1).select(F.lit(f"{HEADER_TAG}\t{PATIENT_HEADER}").alias("line"))

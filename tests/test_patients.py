@@ -110,3 +110,12 @@ def test_disease_counts_decrypt_to_plaintext_counts(spark, sf_medium):
                                                          "n_records").collect()}
     plain = Counter(r.disease for r in patient_records(lines).select("disease").collect())
     assert decrypted == dict(plain)
+
+
+def test_columns_by_position(spark):
+    lines = lines_df(spark, {"a.csv": [HEADER] + RECORDS[:1]})
+    by_position = patients.deidentify_patients(lines, KEY, columns=(2, 3, 4, 5, 6, 8)).collect()
+    by_name = patients.deidentify_patients(lines, KEY).collect()
+    assert by_position == by_name
+    only_name = patients.deidentify_patients(lines, KEY, columns=(2,)).first()
+    assert only_name.name == KNOWN["Ann Lee"] and only_name.disease == "Flu"
