@@ -7,6 +7,11 @@ Examples::
     python -m linewise deidentify_patients /data/clinic /out/export --key-file /secure/key.bin
     python -m linewise parse:call_records /data/cdr /out/calls --quarantine /out/calls_bad
     python -m linewise connected_components /data/edges.parquet /out/labels
+    python -m linewise table music.track_play_summary /data/tables /out/summary
+
+``table FAMILY.JOB`` runs any job of ``linewise.plans`` over a folder of
+Parquet line tables (``play_lines.parquet``, ``call_lines.parquet``, ...) and
+writes its result as a Parquet table.
 
 The key for de-identification is read from a file, never from the command
 line, so it does not show in process listings or shell history.
@@ -15,11 +20,13 @@ line, so it does not show in process listings or shell history.
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 import sys
 
 from linewise import jobs
 from linewise.session import build_session
+from linewise.sources.sinks import write_table
 
 SIMPLE_JOBS = {
     "word_count": jobs.run_word_count,
@@ -35,7 +42,45 @@ MUSIC_JOBS = ("unique_listeners", "track_shares", "radio_listens", "total_listen
 PARSE_JOBS = ("play_records", "call_records", "weather_readings", "temperature_readings", "salary_entries")
 
 
+def run_table_job(spark, name: str, tables_dir: str, output: str, key_file: str | None) -> dict:
+    """Runs ``plans.<family>.<job>_from_tables`` and writes the result as Parquet."""
+    family, _, job = name.partition(".")
+    module = importlib.import_module(f"linewise.plans.{family}")
+    run = getattr(module, f"{job}_from_tables", None)
+    if run is None:
+        raise SystemExit(f"no job {job!r} in linewise.plans.{family}")
+    args = [spark, tables_dir]
+    if family == "patients" and job != "repeated_patient_records":
+        if not key_file:
+            raise SystemExit(f"{name} needs --key-file")
+        args.append(_read_key(key_file))
+    result = run(*args)
+    write_table(result, output)
+    return {"n_rows": spark.read.parquet(output).count()}
+
+
+def _read_key(path: str) -> bytes:
+    with open(path, "rb") as handle:
+        return handle.read().rstrip(b"\r\n")
+
+
 def main(argv: list[str] | None = None) -> int:
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["table"]:
+        table_parser = argparse.ArgumentParser(prog="linewise table",
+                                               description="Run a job over a folder of line tables.")
+        table_parser.add_argument("job", help="FAMILY.JOB, e.g. music.track_play_summary")
+        table_parser.add_argument("tables", help="folder holding the Parquet line tables")
+        table_parser.add_argument("output", help="output folder (Parquet, replaced if present)")
+        table_parser.add_argument("--key-file", help="file holding the 16-byte key (patients jobs)")
+        table_parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+        targs = table_parser.parse_args(argv[1:])
+        spark = build_session(f"linewise {targs.job}", master=targs.master)
+        counters = run_table_job(spark, targs.job, targs.tables, targs.output, targs.key_file)
+        print(json.dumps({"job": targs.job, **counters}))
+        return 0
+
     names = sorted([*SIMPLE_JOBS, *MUSIC_JOBS, "deidentify_patients", "connected_components",
                     *[f"parse:{p}" for p in PARSE_JOBS]])
     parser = argparse.ArgumentParser(prog="linewise", description="Run one job over delivered files.")
@@ -65,8 +110,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "deidentify_patients":
         if not args.key_file:
             parser.error("deidentify_patients needs --key-file")
-        with open(args.key_file, "rb") as handle:
-            key = handle.read().rstrip(b"\r\n")
+        key = _read_key(args.key_file)
         counters = jobs.run_deidentify_patients(spark, args.input, args.output, key, fmt=fmt)
     elif args.job == "connected_components":
         counters = jobs.run_connected_components(spark, args.input, args.output, fmt=fmt)

@@ -37,3 +37,12 @@ def test_parse_job_needs_a_quarantine_folder(spark, scratch, capsys):
     assert main(["parse:play_records", f"{scratch}/plays", f"{scratch}/rec", "--quarantine", f"{scratch}/bad"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out == {"job": "parse:play_records", "n_lines": 2, "n_invalid": 1, "n_valid": 1}
+
+
+def test_table_subcommand_runs_any_job(spark, sf_small, scratch, capsys):
+    assert main(["table", "music.total_listens", sf_small, f"{scratch}/totals"]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    from linewise.plans import music
+    expected = music.total_listens_from_tables(spark, sf_small).count()
+    assert out == {"job": "music.total_listens", "n_rows": expected}
+    assert spark.read.parquet(f"{scratch}/totals").columns == ["track_id", "n_listens"]
