@@ -28,20 +28,22 @@ def connected_component_count(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
     return labels.agg(F.count_if(F.col("vertex") == F.col("component")).alias("n_components"))
 
 
-def component_sizes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_sizes(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                    vertices: DataFrame | None = None) -> DataFrame:
     """How many components have each vertex count."""
-    per_component = connected_components(edges, max_rounds).groupBy("component").agg(
+    per_component = connected_components(edges, max_rounds, vertices).groupBy("component").agg(
         F.count(F.lit(1)).alias("size"))
     return per_component.groupBy("size").agg(F.count(F.lit(1)).alias("n_components"))
 
 
-def largest_components(edges: DataFrame, k: int = LARGEST_COMPONENTS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def largest_components(edges: DataFrame, k: int = LARGEST_COMPONENTS, max_rounds: int = MAX_ROUNDS,
+                       vertices: DataFrame | None = None) -> DataFrame:
     """The ``k`` components with most vertices, with their distinct undirected edge counts.
 
     Ties go to the smaller component id. Self-loops count once per vertex,
     repeated and reversed edges not again.
     """
-    labels = connected_components(edges, max_rounds)
+    labels = connected_components(edges, max_rounds, vertices)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
     pairs = edges.select(F.least("src", "dst").alias("vertex"), F.greatest("src", "dst").alias("other")).distinct()
     edge_counts = pairs.join(labels, "vertex").groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))

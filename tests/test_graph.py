@@ -52,6 +52,10 @@ def test_isolated_vertices_count_when_supplied(spark):
     e = edges_df(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (5, 4), (6, 6)])
     vertices = spark.range(1, 8).withColumnRenamed("id", "vertex")
     assert graph.connected_component_count(e, vertices=vertices).first().n_components == 4
+    sizes = {r.size: r.n_components for r in graph.component_sizes(e, vertices=vertices).collect()}
+    assert sizes == {3: 1, 2: 1, 1: 2}
+    top = [tuple(r) for r in graph.largest_components(e, k=4, vertices=vertices).collect()]
+    assert top == [(1, 1, 3, 3), (2, 4, 2, 1), (3, 6, 1, 1), (4, 7, 1, 0)]
 
 
 def test_empty_graph(spark):
