@@ -1,0 +1,2 @@
+"""DataFrame operators: record parsers, keyed aggregates, row generators, generic row filters and
+connected components."""
