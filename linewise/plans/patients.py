@@ -5,9 +5,10 @@ by deterministic AES ciphertext (:mod:`linewise.functions.crypto`); patient id,
 gender and weight pass through. The work is a projection: no shuffle, no
 plaintext in shuffle files, logs or Python.
 
-The key is always supplied by the caller; nothing here stores one. Note that
-Spark prints literal values, including the key, in ``explain()`` output; set
-``spark.sql.redaction.string.regex`` to mask it where plans are logged.
+The key is always supplied by the caller; nothing here stores one. Spark
+prints literal values, including the key, in ``explain()`` output; the
+session settings in :mod:`linewise.session` mask such literals through
+``spark.sql.redaction.string.regex``.
 """
 
 from __future__ import annotations

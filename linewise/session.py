@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Plans print binary literals in hex; this masks 16- to 32-byte ones, such
+    # as an AES key, in explain() output and logged plans.
+    "spark.sql.redaction.string.regex": "0x[0-9A-Fa-f]{32,64}",
 }
 
 

@@ -119,3 +119,10 @@ def test_columns_by_position(spark):
     assert by_position == by_name
     only_name = patients.deidentify_patients(lines, KEY, columns=(2,)).first()
     assert only_name.name == KNOWN["Ann Lee"] and only_name.disease == "Flu"
+
+
+def test_key_is_masked_in_explain_output(spark, capsys):
+    df = spark.createDataFrame([("Flu",)], "disease string")
+    patients.deidentify(df, KEY, ["disease"]).explain(True)
+    out = capsys.readouterr().out
+    assert "aes_encrypt" in out and KEY.hex() not in out.lower()
