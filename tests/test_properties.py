@@ -142,3 +142,44 @@ def test_call_times_match_python(spark, stamps):
             expected[i + 1] = parsed
     got = {r.line_no: r.start_ts.replace(tzinfo=None) for r in calls.call_records(lines_df(spark, texts)).collect()}
     assert got == expected
+
+
+LINE_ALPHABET = st.sampled_from(list("0123456789+-. e\tNa,"))
+
+
+def python_fields(line):
+    return line.rstrip(" ").split(" ")
+
+
+def python_temperature(line):
+    fields = python_fields(line)
+    if len(fields) < 2 or not re.fullmatch(r"[+-]?[0-9]+", fields[1]):
+        return None
+    value = int(fields[1])
+    return (fields[0], value) if -2 ** 31 <= value < 2 ** 31 else None
+
+
+def python_salary(line):
+    fields = python_fields(line)
+    if len(fields) < 2:
+        return None
+    text = fields[1].strip("".join(chr(c) for c in range(33)))
+    if not re.fullmatch(r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)", text):
+        return None
+    return (fields[0], float(text))
+
+
+@SETTINGS
+@given(st.lists(st.text(LINE_ALPHABET, max_size=14), min_size=1, max_size=25))
+def test_year_and_payroll_lines_match_python(spark, texts):
+    from linewise.plans import payroll, temperatures
+    lines = lines_df(spark, texts)
+    expected_t = {i + 1: v for i, t in enumerate(texts) if (v := python_temperature(t)) is not None}
+    got_t = {r.line_no: (r.year, r.temperature) for r in temperatures.temperature_readings(lines).collect()}
+    assert got_t == expected_t
+    expected_s = {i + 1: v for i, t in enumerate(texts) if (v := python_salary(t)) is not None}
+    got_s = {r.line_no: (r.id, r.amount) for r in payroll.salary_entries(lines).collect()}
+    assert set(got_s) == set(expected_s)
+    for k, (ident, amount) in got_s.items():
+        assert ident == expected_s[k][0]
+        assert amount == expected_s[k][1] or (amount != amount and expected_s[k][1] != expected_s[k][1])
