@@ -108,6 +108,23 @@ def daily_std_minutes(lines: DataFrame) -> DataFrame:
     )
 
 
+def call_hourly_load(lines: DataFrame) -> DataFrame:
+    """Calls, STD calls, whole minutes and distinct callers per UTC hour of day (0-23) of call start.
+
+    The hour comes from the start text, which is written in UTC, so the result
+    does not depend on the session time zone. At most 24 groups: the shuffle
+    carries 24 partial rows per task.
+    """
+    std = F.col("std_flag") == STD_FLAG
+    hour = F.substring("start_text", 12, 2).cast("int").alias("hour")
+    return calls(lines).groupBy(hour).agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(std).alias("n_std_calls"),
+        F.sum("minutes").cast("bigint").alias("total_minutes"),
+        F.count_distinct("caller").alias("n_callers"),
+    )
+
+
 def top_callers_by_std_minutes(lines: DataFrame, k: int = TOP_CALLERS) -> DataFrame:
     """The ``k`` callers with most STD minutes; ties go to the bytewise smaller caller."""
     totals = std_minutes_by_caller(lines).select("caller", F.col("std_minutes").alias("total_minutes"))
@@ -173,6 +190,10 @@ def daily_std_minutes_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return daily_std_minutes(_call_lines(spark, tables_dir))
 
 
+def call_hourly_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_hourly_load(_call_lines(spark, tables_dir))
+
+
 def top_callers_by_std_minutes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_callers_by_std_minutes(_call_lines(spark, tables_dir))
 
@@ -252,3 +273,9 @@ WHERE days_late >= 1"""
 
 CALL_QUARANTINE_SQL = f"""{CALLS_CTE}
 SELECT l.source_file, l.line_no, l.line AS text FROM call_lines l ANTI JOIN calls c USING (source_file, line_no)"""
+
+CALL_HOURLY_LOAD_SQL = f"""{CALLS_CTE}
+SELECT CAST(hour(start_ts) AS INTEGER) AS hour, count(*) AS n_calls,
+       count(*) FILTER (WHERE std_flag = '1') AS n_std_calls,
+       CAST(sum(minutes) AS BIGINT) AS total_minutes, count(DISTINCT caller) AS n_callers
+FROM calls GROUP BY 1"""

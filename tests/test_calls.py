@@ -83,7 +83,7 @@ def test_duration_quantiles_within_rank_bounds(spark, sf_medium):
 
 
 @pytest.mark.parametrize("name", [
-    "call_quarantine",
+    "call_quarantine", "call_hourly_load",
     "call_records", "call_durations", "call_line_counters", "long_distance_callers",
     "caller_call_summary", "caller_callee_minutes", "daily_std_minutes",
     "top_callers_by_std_minutes", "late_arriving_calls",
@@ -92,3 +92,10 @@ def test_matches_reference_sql(spark, sf_medium, name):
     df = getattr(calls, f"{name}_from_tables")(spark, sf_medium)
     sql = getattr(calls, f"{name.upper()}_SQL")
     assert_same_rows(spark_rows(df), duck_rows(sf_medium, sql))
+
+
+def test_hourly_load(spark):
+    lines = lines_df(spark, SAMPLE)
+    got = {r.hour: (r.n_calls, r.n_std_calls, r.total_minutes, r.n_callers)
+           for r in calls.call_hourly_load(lines).collect()}
+    assert got == {9: (5, 4, 64 + 4 + 64 + 64 + 64, 3), 7: (1, 0, 64, 1)}
