@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
                                                description="Run a job over a folder of line tables.")
         table_parser.add_argument("job", help="FAMILY.JOB, e.g. music.track_play_summary")
         table_parser.add_argument("tables", help="folder holding the Parquet line tables")
-        table_parser.add_argument("output", help="output folder (Parquet, replaced if present)")
+        table_parser.add_argument("output", help="output folder (Parquet); must not exist yet")
         table_parser.add_argument("--key-file", help="file holding the 16-byte key (patients jobs)")
         table_parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
         targs = table_parser.parse_args(argv[1:])

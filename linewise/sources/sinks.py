@@ -39,8 +39,8 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = REFU
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = OVERWRITE, partition_by: Sequence[str] = ()) -> None:
-    """Writes a Parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = REFUSE_EXISTING, partition_by: Sequence[str] = ()) -> None:
+    """Writes a Parquet table; by default refuses a path that already exists."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

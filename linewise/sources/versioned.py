@@ -1,47 +1,72 @@
-"""A Parquet table that readers always see whole: one folder per version.
+"""A Parquet table that readers always see whole, written without deleting anything.
 
 Jobs that keep a result current (streaming aggregates, incremental merges)
-write each new state into ``data/version=N`` and only then append ``N`` to
-``_commits``. Readers take the highest committed version, so they never see a
-half-written state, and a writer that dies before committing simply writes
-the same version again on its next run. Without a table format such as Delta
-Lake this is the smallest layout that gives both properties with plain Spark
-writes.
+write each new state into a fresh folder ``data/version=N/<attempt>`` and only
+then append a commit row ``(version, path, ledger)`` to ``_commits``. Readers
+follow the commit of the highest version, so they never see a half-written
+state. A writer that dies before committing leaves an unreferenced folder
+behind; its next run writes the same version into a new attempt folder.
+Nothing is overwritten or removed. Without a table format such as Delta Lake
+this is the smallest layout with both properties on plain Spark writes.
+
+Row-by-row streaming jobs use the same idea per micro-batch
+(:func:`append_batch`, :func:`read_batches`).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMIT_SCHEMA = "version bigint, path string, ledger string"
+BATCH_COMMIT_SCHEMA = "batch_id bigint, path string"
+
 
 def _commits(table: str) -> str:
     return f"{table}/_commits"
 
 
-def _data(table: str, version: int) -> str:
-    return f"{table}/data/version={version:012d}"
+def _attempt(table: str, part: str, version: int) -> str:
+    return f"{table}/{part}/version={version:012d}/{uuid.uuid4().hex}"
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """The highest committed version, or ``None`` for a table never written."""
+def _read_commits(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(_commits(table))
+        return spark.read.schema(schema).parquet(_commits(table))
     except AnalysisException:
         return None
-    return commits.agg(F.max("version")).first()[0]
 
 
-def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame | None:
-    """One committed version (the latest by default), or ``None`` if there is none."""
-    if version is None:
-        version = latest_version(spark, table)
-    if version is None:
+def latest_commit(spark: SparkSession, table: str):
+    """The commit row ``(version, path, ledger)`` of the highest version, or ``None``."""
+    commits = _read_commits(spark, table, COMMIT_SCHEMA)
+    if commits is None:
         return None
-    return spark.read.parquet(_data(table, version))
+    return commits.orderBy(F.col("version").desc(), F.col("path")).first()
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The highest committed version, or ``None`` for a table never written."""
+    commit = latest_commit(spark, table)
+    return None if commit is None else commit.version
+
+
+def committed_ledgers(spark: SparkSession, table: str) -> list[str]:
+    """Paths of the ledgers written with committed versions (one short path per version)."""
+    commits = _read_commits(spark, table, COMMIT_SCHEMA)
+    if commits is None:
+        return []
+    return [r.ledger for r in commits.where(F.col("ledger").isNotNull()).select("ledger").distinct().collect()]
+
+
+def read_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest committed state, or ``None`` if there is none."""
+    commit = latest_commit(spark, table)
+    return None if commit is None else spark.read.parquet(commit.path)
 
 
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -54,18 +79,25 @@ def read_table(spark: SparkSession, table: str, schema: str | None = None) -> Da
     return current
 
 
-def write_version(df: DataFrame, table: str, version: int) -> bool:
-    """Writes ``df`` as ``version`` and commits it; skips a version already committed.
+def write_version(df: DataFrame, table: str, version: int, ledger: DataFrame | None = None) -> bool:
+    """Writes ``df`` (and an optional ledger) as ``version`` and commits it.
 
-    Returns whether anything was written. Replaying the same version after a
-    failure rewrites its folder before the commit, so the result is the same.
+    Skips a version already committed and returns whether anything was
+    written. Each attempt writes into new folders, so a retry after a failure
+    never touches what an earlier attempt left.
     """
     spark = df.sparkSession
     committed = latest_version(spark, table)
     if committed is not None and version <= committed:
         return False
-    df.write.mode("overwrite").parquet(_data(table, version))
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(_commits(table))
+    path = _attempt(table, "data", version)
+    df.write.parquet(path)
+    ledger_path = None
+    if ledger is not None:
+        ledger_path = _attempt(table, "ledger", version)
+        ledger.write.parquet(ledger_path)
+    commit = spark.createDataFrame([(version, path, ledger_path)], COMMIT_SCHEMA)
+    commit.write.mode("append").parquet(_commits(table))
     return True
 
 
@@ -75,7 +107,7 @@ def upsert_version(updates: DataFrame, table: str, keys: Sequence[str], version:
     committed = latest_version(spark, table)
     if committed is not None and version <= committed:
         return False
-    current = read_version(spark, table, committed)
+    current = read_version(spark, table)
     if current is None:
         merged = updates
     else:
@@ -86,3 +118,38 @@ def upsert_version(updates: DataFrame, table: str, keys: Sequence[str], version:
         kept = current.join(updates.select(*keys), condition, "left_anti")
         merged = kept.unionByName(updates)
     return write_version(merged, table, version)
+
+
+# --- per-batch appends ------------------------------------------------------
+
+def committed_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """One commit row ``(batch_id, path)`` per appended batch, or ``None``."""
+    commits = _read_commits(spark, table, BATCH_COMMIT_SCHEMA)
+    if commits is None:
+        return None
+    return commits.groupBy("batch_id").agg(F.min("path").alias("path"))
+
+
+def append_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+    """Appends one micro-batch exactly once: a batch already committed is not written again."""
+    spark = df.sparkSession
+    done = committed_batches(spark, table)
+    if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+        return False
+    path = f"{table}/batch_id={batch_id}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.createDataFrame([(batch_id, path)], BATCH_COMMIT_SCHEMA).write.mode("append").parquet(_commits(table))
+    return True
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Every committed batch of an appended table (one attempt per batch)."""
+    empty = spark.createDataFrame([], schema)
+    done = committed_batches(spark, table)
+    if done is None:
+        return empty
+    # One path per micro-batch: metadata only, collected to list the files.
+    paths = [r.path for r in done.collect()]
+    if not paths:
+        return empty
+    return spark.read.schema(schema).parquet(*paths)

@@ -3,10 +3,11 @@
 Each run takes the lines of whatever files were delivered, drops the files
 already merged (a left-anti join against the ledger of merged files), sums
 the rest per key, and adds those sums to the current totals. Totals are a
-:mod:`linewise.sources.versioned` table; the ledger is partitioned by the same
-version and only ledger rows of committed versions count. A run that dies
-part-way therefore leaves the previous version in force, and the next run
-redoes the same version from scratch: no file is merged twice or lost.
+:mod:`linewise.sources.versioned` table, and each version's ledger of newly
+merged files is committed together with it: only ledgers of committed
+versions count. A run that dies part-way therefore leaves the previous
+version in force, and the next run redoes the same version from scratch in
+new folders: no file is merged twice or lost, and nothing is deleted.
 
 Sums are associative, so the final totals do not depend on how the files
 were batched or in which order the batches came.
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,13 @@ from linewise.plans.calls import CALLS_CTE
 from linewise.plans.music import PLAYS_CTE
 from linewise.session import fresh_work_dir
 from linewise.sources.tables import CALL_LINES, PLAY_LINES, read_line_table
-from linewise.sources.versioned import latest_version, read_table, read_version, write_version
+from linewise.sources.versioned import (
+    committed_ledgers,
+    latest_version,
+    read_table,
+    read_version,
+    write_version,
+)
 
 Summarize = Callable[[DataFrame], DataFrame]
 
@@ -37,21 +43,12 @@ def _totals(state_dir: str) -> str:
     return f"{state_dir}/totals"
 
 
-def _ledger(state_dir: str) -> str:
-    return f"{state_dir}/merged_files"
-
-
 def merged_files(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``source_file, version`` of every file merged by a committed run."""
-    committed = latest_version(spark, _totals(state_dir))
-    empty = spark.createDataFrame([], "source_file string, version bigint")
-    if committed is None:
-        return empty
-    try:
-        ledger = spark.read.parquet(_ledger(state_dir))
-    except AnalysisException:
-        return empty
-    return ledger.where(F.col("version") <= committed).select("source_file", F.col("version").cast("bigint"))
+    """``source_file`` of every file merged by a committed run."""
+    ledgers = committed_ledgers(spark, _totals(state_dir))
+    if not ledgers:
+        return spark.createDataFrame([], "source_file string")
+    return spark.read.schema("source_file string").parquet(*ledgers)
 
 
 def merge_new_files(lines: DataFrame, state_dir: str, summarize: Summarize, keys: Sequence[str]) -> int | None:
@@ -69,14 +66,12 @@ def merge_new_files(lines: DataFrame, state_dir: str, summarize: Summarize, keys
         return committed
     increments = summarize(fresh)
     measures = [c for c in increments.columns if c not in keys]
-    current = read_version(spark, _totals(state_dir), committed)
+    current = read_version(spark, _totals(state_dir))
     combined = increments if current is None else current.unionByName(increments)
     totals = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     version = (committed or 0) + 1
-    # The ledger rows of this version are written before the version commits,
-    # and ignored until it does.
-    files.write.mode("overwrite").parquet(f"{_ledger(state_dir)}/version={version}")
-    write_version(totals, _totals(state_dir), version)
+    # The ledger of this version commits together with its totals.
+    write_version(totals, _totals(state_dir), version, ledger=files)
     return version
 
 

@@ -9,8 +9,9 @@ idempotently per micro-batch id:
 
 * aggregates run in ``complete`` mode and publish each new state as a new
   version of a :mod:`linewise.sources.versioned` table;
-* row-by-row jobs append each micro-batch into its own ``batch_id=N`` folder,
-  overwritten if that batch is replayed, so every line lands exactly once;
+* row-by-row jobs append each micro-batch into its own folder and commit it;
+  a replayed batch that was already committed is not written again, so every
+  line lands exactly once;
 * the windowed job runs in ``update`` mode with a watermark, so finished
   windows leave the state store, and upserts changed windows.
 
@@ -24,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +56,13 @@ from linewise.sources.tables import (
     stream_line_table,
     stream_table_path,
 )
-from linewise.sources.versioned import read_table, upsert_version, write_version
+from linewise.sources.versioned import (
+    append_batch,
+    read_batches,
+    read_table,
+    upsert_version,
+    write_version,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 HOURLY_LATENESS = "30 days"
@@ -90,17 +96,12 @@ def _publish(table: str, shape: Callable[[DataFrame], DataFrame] | None = None):
 
 
 def _append_to(table: str, batch: DataFrame, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    append_batch(batch, table, batch_id)
 
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows appended by a row-by-row streaming job so far (empty before the first batch)."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        appended = spark.read.parquet(table)
-    except AnalysisException:
-        return empty
-    return appended.select(*empty.columns)
+    return read_batches(spark, table, schema)
 
 
 def observed_counts(query: StreamingQuery, name: str) -> dict[str, int]:

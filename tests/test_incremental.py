@@ -56,7 +56,7 @@ def test_uncommitted_ledger_rows_are_ignored(spark, sf_small, scratch):
     first, second = batches_of_files(lines, 2, 4)
     incremental.merge_caller_minutes(first, state)
     # A run that recorded its files but died before committing its totals.
-    second.select("source_file").distinct().write.parquet(f"{state}/merged_files/version=2")
+    second.select("source_file").distinct().write.parquet(f"{state}/totals/ledger/version=000000000002/died")
     incremental.merge_caller_minutes(second, state)
     got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
     assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))

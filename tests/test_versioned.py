@@ -1,0 +1,39 @@
+"""Versioned tables: readers see only committed attempts, and nothing is ever deleted."""
+
+from __future__ import annotations
+
+import os
+
+from linewise.sources import versioned
+
+
+def test_crashed_attempt_is_kept_but_never_read(spark, scratch):
+    table = f"{scratch}/t"
+    v1 = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert versioned.write_version(v1, table, 1)
+    # An attempt at version 2 that died before committing.
+    crashed = f"{table}/data/version={2:012d}/died"
+    spark.createDataFrame([(9, "junk")], "k int, v string").write.parquet(crashed)
+    assert [tuple(r) for r in versioned.read_table(spark, table).collect()] == [(1, "a")]
+    v2 = spark.createDataFrame([(2, "b")], "k int, v string")
+    assert versioned.write_version(v2, table, 2)
+    assert not versioned.write_version(v1, table, 2)  # a version is committed once
+    assert [tuple(r) for r in versioned.read_table(spark, table).collect()] == [(2, "b")]
+    assert os.path.isdir(crashed)
+
+
+def test_upsert_replaces_only_the_given_keys(spark, scratch):
+    table = f"{scratch}/t"
+    versioned.write_version(spark.createDataFrame([(1, 10), (2, 20)], "k int, n int"), table, 1)
+    versioned.upsert_version(spark.createDataFrame([(2, 25), (3, 30)], "k int, n int"), table, ["k"], 2)
+    assert sorted(tuple(r) for r in versioned.read_table(spark, table).collect()) == [(1, 10), (2, 25), (3, 30)]
+
+
+def test_batches_are_appended_once(spark, scratch):
+    table = f"{scratch}/b"
+    rows = spark.createDataFrame([(1,)], "x int")
+    assert versioned.append_batch(rows, table, 0)
+    assert not versioned.append_batch(rows, table, 0)
+    assert versioned.append_batch(spark.createDataFrame([(2,)], "x int"), table, 1)
+    assert sorted(r.x for r in versioned.read_batches(spark, table, "x int").collect()) == [1, 2]
+    assert versioned.read_batches(spark, f"{scratch}/none", "x int").count() == 0
