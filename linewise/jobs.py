@@ -6,8 +6,11 @@ in the text layout the original programs produced (``key<TAB>value``, keys
 ascending) and returns its job-wide counters. Jobs that parse records take
 ``on_invalid``: ``"drop"`` (the default) counts invalid lines and leaves them
 out, ``"fail"`` stops the job at the first one. Counters are collected with
-``DataFrame.observe`` in the same pass that computes the result, so no job
-reads its input twice to count it.
+``DataFrame.observe`` in the pass that computes the result, never by a
+separate count. Jobs that need line numbers (de-identification skips line 1
+of each file; typed tables and quarantines are keyed by line) read raw text
+twice to number lines, as do runs with ``on_invalid="fail"`` so the error
+can name the line; the others read it once.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from linewise.operators.records import (
     quarantine,
     valid_rows,
 )
-from linewise.operators.relational import DROP, enforce_valid
+from linewise.operators.relational import DROP, FAIL, enforce_valid
 from linewise.plans import calls, music, patents, patients, payroll, temperatures, weather, words
 from linewise.sources.sinks import OVERWRITE, REFUSE_EXISTING, write_key_value, write_lines, write_table
 from linewise.sources.text_files import read_lines
@@ -56,14 +59,15 @@ def _checked(parsed: DataFrame, on_invalid: str) -> DataFrame:
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> dict:
     """``word<TAB>n`` for every token, sorted bytewise; refuses an existing output path."""
-    lines, observed = _observe(read_lines(spark, input_path, fmt), "word_count")
+    lines, observed = _observe(read_lines(spark, input_path, fmt, line_numbers=False), "word_count")
     write_key_value(words.word_count(lines), output_path, ["word"], ["n"], mode=REFUSE_EXISTING)
     return observed.get
 
 
 def run_word_length_histogram(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> dict:
     """``length<TAB>n`` in ascending length."""
-    lines, observed = _observe(read_lines(spark, input_path, fmt), "word_length_histogram")
+    lines = read_lines(spark, input_path, fmt, line_numbers=False)
+    lines, observed = _observe(lines, "word_length_histogram")
     write_key_value(words.word_length_histogram(lines), output_path, ["word_length"], ["n"], mode=REFUSE_EXISTING)
     return observed.get
 
@@ -73,7 +77,7 @@ def run_word_length_histogram(spark: SparkSession, input_path: str, output_path:
 def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
                       on_invalid: str = DROP) -> dict:
     """``label date<TAB>temperature`` lines; invalid lines are counted and dropped."""
-    lines = read_lines(spark, input_path, fmt)
+    lines = read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL)
     parsed, observed = _counted(parse_weather_lines(lines), "hot_cold_days", on_invalid)
     result = weather.hot_cold_days(parsed)
     write_key_value(result, output_path, ["label", "obs_date"], ["temperature"], mode=REFUSE_EXISTING)
@@ -83,7 +87,7 @@ def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str, fm
 def run_max_temp_by_year(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
                          floor: int | None = None, on_invalid: str = DROP) -> dict:
     """``year<TAB>max`` lines, replacing earlier output; invalid lines counted and dropped."""
-    lines = read_lines(spark, input_path, fmt)
+    lines = read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL)
     parsed, observed = _counted(parse_temperature_lines(lines), "max_temp_by_year", on_invalid)
     result = temperatures.max_temp_by_year(parsed, floor=floor)
     write_key_value(result, output_path, ["year"], ["max_temp"], mode=OVERWRITE)
@@ -93,7 +97,7 @@ def run_max_temp_by_year(spark: SparkSession, input_path: str, output_path: str,
 def run_average_salary(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
                        on_invalid: str = DROP) -> dict:
     """``id<TAB>average`` lines; invalid lines counted and dropped."""
-    lines = read_lines(spark, input_path, fmt)
+    lines = read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL)
     parsed, observed = _counted(parse_salary_lines(lines), "average_salary", on_invalid)
     write_key_value(payroll.average_salary(parsed), output_path, ["id"], ["avg_salary"],
                     mode=REFUSE_EXISTING)
@@ -103,7 +107,7 @@ def run_average_salary(spark: SparkSession, input_path: str, output_path: str, f
 def run_sub_patent_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
                          on_invalid: str = DROP) -> dict:
     """``patent<TAB>count`` sorted bytewise, replacing earlier output; odd lines counted as invalid."""
-    lines = read_lines(spark, input_path, fmt)
+    lines = read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL)
     parsed, observed = _counted(parse_patent_lines(lines), "sub_patent_count", on_invalid)
     write_key_value(patents.sub_patent_count(parsed), output_path, ["patent_id"], ["n_sub_patents"],
                     mode=OVERWRITE)
@@ -131,7 +135,7 @@ def run_music_job(spark: SparkSession, job: str, input_path: str, output_path: s
     and invalid line counts.
     """
     compute, value = _MUSIC_OUTPUTS[job]
-    parsed, observed = _counted(parse_play_lines(read_lines(spark, input_path, fmt)), job, on_invalid)
+    parsed, observed = _counted(parse_play_lines(read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL)), job, on_invalid)
     write_key_value(compute(parsed), output_path, ["track_id"], [value], mode=REFUSE_EXISTING)
     return observed.get
 
@@ -141,7 +145,7 @@ def run_music_job(spark: SparkSession, job: str, input_path: str, output_path: s
 def run_long_distance_callers(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
                               min_minutes: int = calls.LONG_DISTANCE_MINUTES, on_invalid: str = DROP) -> dict:
     """``caller<TAB>minutes`` for callers reaching ``min_minutes``; invalid lines counted and dropped."""
-    parsed = parse_call_lines(read_lines(spark, input_path, fmt))
+    parsed = parse_call_lines(read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL))
     parsed, observed = _observe(
         parsed, "long_distance_callers",
         n_invalid=F.count_if(~F.col("is_valid")),

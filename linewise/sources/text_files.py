@@ -9,6 +9,10 @@ number of lines before it in its file; joining that table back (broadcast:
 it has one row per scan task, a size the driver already holds for
 scheduling) turns ids into line numbers.
 
+Numbering needs one pass over the input to count each split's lines before
+the pass that reads them, so jobs that do not use line numbers ask for none
+(``line_numbers=False``) and read the input once.
+
 Line breaks may be LF, CRLF or CR.
 """
 
@@ -18,9 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every line of every file under ``path`` (file, folder or glob) with its file and line number."""
+def read_text_lines(spark: SparkSession, path: str | list[str], line_numbers: bool = True) -> DataFrame:
+    """Every line of every file under ``path`` (file, folder or glob) with its file and line number.
+
+    With ``line_numbers=False`` the ``line_no`` column is NULL and the input
+    is read in a single pass.
+    """
     raw = spark.read.text(path)
+    if not line_numbers:
+        return raw.select(F.col("_metadata.file_path").alias("source_file"),
+                          F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     tagged = raw.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -41,10 +52,15 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str | list[str], fmt: str = "text") -> DataFrame:
-    """Lines from raw text files (``fmt='text'``) or from a Parquet line table (``fmt='parquet'``)."""
+def read_lines(spark: SparkSession, path: str | list[str], fmt: str = "text",
+               line_numbers: bool = True) -> DataFrame:
+    """Lines from raw text files (``fmt='text'``) or from a Parquet line table (``fmt='parquet'``).
+
+    ``line_numbers=False`` lets raw text be read in one pass when a job does
+    not use line numbers; a Parquet line table always has them.
+    """
     if fmt == "text":
-        return read_text_lines(spark, path)
+        return read_text_lines(spark, path, line_numbers)
     if fmt == "parquet":
         from linewise.sources.tables import LINE_TABLE_SCHEMA
         return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path)

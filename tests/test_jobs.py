@@ -145,3 +145,14 @@ def test_carriage_return_lines_and_byte_order_mark(spark, scratch):
         handle.write("\ufeffa b\rc\rd".encode("utf-8"))
     rows = [(r.line_no, r.line) for r in read_text_lines(spark, folder).orderBy("line_no").collect()]
     assert rows == [(1, "a b"), (2, "c"), (3, "d")]
+
+
+def test_unnumbered_lines_are_read_in_one_pass(spark, scratch):
+    folder = write_files(f"{scratch}/in", {"a.txt": ["x y", "z"]})
+    numbered = read_text_lines(spark, folder)
+    plain = read_text_lines(spark, folder, line_numbers=False)
+    def scans(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("FileScan text")
+    assert scans(plain) == 1 and scans(numbered) == 2
+    assert sorted(r.line for r in plain.collect()) == ["x y", "z"]
+    assert all(r.line_no is None for r in plain.collect())
