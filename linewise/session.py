@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC for date arithmetic, adaptive execution to
 # coalesce small shuffle partitions and split skewed join partitions, and the
 # RocksDB state store, which keeps large streaming state (every distinct
-# listener of every track) on local disk and checkpoints it incrementally.
+# listener of every track) on local disk and checkpoints it incrementally. A
+# streaming checkpoint must keep the provider it was created with.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
