@@ -29,11 +29,13 @@ STEP_WORDS = 4
 DIMENSIONS, OVERSAMPLING = 40, 8
 # The decomposition is fitted to at most this many documents, those whose ids
 # hash lowest. All documents are counted and searched.
-FIT_DOCUMENTS = 10_000
+FIT_DOCUMENTS = 5_000
 # Items compared in one pass over the documents.
 PASS_ITEMS = 5_000
 LEAST_COSINE = 0.75
 LEAST_IN_ORDER = 0.7
+# A passage that is part of an item has at least so many of its words.
+LEAST_SHARED = 8
 LEAST_ANSWER = 0.5
 _COUNTERS = 1 << 16
 
@@ -84,9 +86,8 @@ class Items:
     def term_weights(self) -> np.ndarray:
         return np.append(self.weights[_counter(self.vocabulary)], 0).astype(np.float32)
 
-    def project(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Latent unit vectors of the passages that start at ``starts``."""
-        terms = self.terms(codes)
+    def project(self, terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Latent unit vectors of the passages of ``terms`` that start at ``starts``."""
         latent = np.zeros((len(starts), self.projection.shape[1]), np.float32)
         for j in range(PASSAGE_WORDS):
             at = starts + j
@@ -114,7 +115,7 @@ def fit(items: Items, documents: DataFrame) -> None:
                 product = np.zeros((len(terms) // PASSAGE_WORDS + 1, rank), np.float32)
                 weighted = term_weights[terms][:, None]
                 for j in range(PASSAGE_WORDS):
-                    product[passage[j::PASSAGE_WORDS]] += (weighted * block[terms])[j::PASSAGE_WORDS]
+                    product[passage[j::PASSAGE_WORDS]] += weighted[j::PASSAGE_WORDS] * block[terms[j::PASSAGE_WORDS]]
                 order = np.argsort(terms, kind="stable")
                 starts = np.flatnonzero(np.append(True, np.diff(terms[order]) != 0))[:len(terms)]
                 if len(starts):
@@ -133,19 +134,19 @@ def fit(items: Items, documents: DataFrame) -> None:
         basis = np.linalg.qr(gram_times(basis))[0].astype(np.float32)
     items.projection = (term_weights[:, None] * basis[:, :DIMENSIONS]).astype(np.float32)
     starts = [np.arange(0, max(len(c) - PASSAGE_WORDS, 0) + 4, 4) for c in items.codes]
-    items.passages = np.concatenate([items.project(c, s) if len(c) else np.zeros((len(s), DIMENSIONS), np.float32)
+    items.passages = np.concatenate([items.project(items.terms(c), s) if len(c) else np.zeros((len(s), DIMENSIONS), np.float32)
                                     for c, s in zip(items.codes, starts)])
     items.item_of = np.repeat(np.arange(len(items.codes)), [len(s) for s in starts])
 
 
-def in_common_order(item: np.ndarray, passage: np.ndarray) -> int:
+def in_common_order(item: list[int], passage: list[int]) -> int:
     """Length of the longest common subsequence, with one bit per word of the item."""
     places: dict[int, int] = {}
-    for i, code in enumerate(item.tolist()):
+    for i, code in enumerate(item):
         places[code] = places.get(code, 0) | 1 << i
     every = (1 << len(item)) - 1
     row = every
-    for code in passage.tolist():
+    for code in passage:
         match = row & places.get(code, 0)
         row = ((row + match) | (row - match)) & every
     return len(item) - row.bit_count()
@@ -180,36 +181,48 @@ def _search(documents: DataFrame, rows: list, weights: np.ndarray) -> DataFrame:
         return documents.sparkSession.createDataFrame([], schema)
     fit(items, documents)
     item_weights = items.term_weights()
+    width = len(items.vocabulary) + 1
+    item_lengths = np.array([len(c) for c in items.codes])
+    item_words = np.unique(np.concatenate([i * width + items.terms(c) for i, c in enumerate(items.codes)]))
     answers = []
     for codes in items.codes:
         own = np.unique(codes)
-        answers.append(own[np.argsort(-weights[_counter(own)], kind="stable")[:max(1, len(own) // 4)]])
+        rarest = np.argsort(-weights[_counter(own)], kind="stable")[:max(1, len(own) // 4)]
+        answers.append(set(own[rarest].tolist()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             texts = words(part.column("text"), lower=True)
+            terms = items.terms(texts.code)
             known, total = (np.append(0, np.cumsum(w ** 2, dtype=np.float64))
-                            for w in (item_weights[items.terms(texts.code)], weights[_counter(texts.code)]))
+                            for w in (item_weights[terms], weights[_counter(texts.code)]))
             starts = np.arange(0, len(texts.code), STEP_WORDS)
             ends = np.minimum(starts + PASSAGE_WORDS, len(texts.code))
             shared = (known[ends] - known[starts]) / np.maximum(total[ends] - total[starts], 1e-9)
             starts = starts[shared >= LEAST_COSINE ** 2]
-            latent = items.project(texts.code, starts)
+            latent = items.project(terms, starts)
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for a in range(0, len(starts), 2048):
                 at, passage = np.nonzero(latent[a:a + 2048] @ items.passages.T >= LEAST_COSINE)
-                for start, item in np.unique(np.stack([starts[a + at], items.item_of[passage]], 1), axis=0).tolist():
+                pair = np.unique(starts[a + at] * len(items.ids) + items.item_of[passage])
+                near, item_at = pair // len(items.ids), pair % len(items.ids)
+                shared = np.zeros(len(pair), np.int64)
+                for j in range(PASSAGE_WORDS):
+                    word = item_at * width + terms[np.minimum(near + j, len(terms) - 1)]
+                    shared += item_words[np.minimum(np.searchsorted(item_words, word), len(item_words) - 1)] == word
+                likely = shared >= np.minimum(LEAST_SHARED, item_lengths[item_at] // 2)
+                for start, item in zip(near[likely].tolist(), item_at[likely].tolist()):
                     codes = items.codes[item]
                     # The passage may lie anywhere in the item, but in one text.
                     for text in range(np.searchsorted(texts.first, start, "right") - 1,
                                       np.searchsorted(texts.first, min(start + PASSAGE_WORDS, len(texts.code)), "left")):
                         low = max(start - len(codes), texts.first[text])
-                        region = texts.code[low:min(start + PASSAGE_WORDS + len(codes), texts.first[text + 1])]
+                        region = texts.code[low:min(start + PASSAGE_WORDS + len(codes), texts.first[text + 1])].tolist()
                         if len(codes) < 4 or best.get((text, item), (0,))[0] == 1:
                             continue
-                        if np.isin(answers[item], region).mean() < LEAST_ANSWER:
+                        if len(answers[item].intersection(region)) < LEAST_ANSWER * len(answers[item]):
                             continue
-                        share = in_common_order(codes, region) / len(codes)
+                        share = in_common_order(codes.tolist(), region) / len(codes)
                         if share >= LEAST_IN_ORDER and share > best.get((text, item), (0,))[0]:
                             best[text, item] = share, int(start - texts.first[text])
             ids = part.column("doc_id").to_pylist()

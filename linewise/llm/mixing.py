@@ -24,7 +24,7 @@ from linewise.llm.tokens import WORD
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
-RANGES = 1 << 16
+RANGES = 1 << 12
 _MARKS = "!\"#$%&*+/<=>@\\^_`{|}~"
 
 
