@@ -112,7 +112,7 @@ def fit(items: Items, documents: DataFrame) -> None:
             for part in slices(batches, "text"):
                 terms = terms_of(words(part.column("text"), lower=True).code)
                 passage = np.arange(len(terms)) // PASSAGE_WORDS
-                product = np.zeros((len(terms) // PASSAGE_WORDS + 1, rank), np.float32)
+                product = np.zeros((len(terms) // PASSAGE_WORDS + 1, block.shape[1]), np.float32)
                 weighted = term_weights[terms][:, None]
                 for j in range(PASSAGE_WORDS):
                     product[passage[j::PASSAGE_WORDS]] += weighted[j::PASSAGE_WORDS] * block[terms[j::PASSAGE_WORDS]]
@@ -134,7 +134,7 @@ def fit(items: Items, documents: DataFrame) -> None:
         basis = np.linalg.qr(gram_times(basis))[0].astype(np.float32)
     items.projection = (term_weights[:, None] * basis[:, :DIMENSIONS]).astype(np.float32)
     starts = [np.arange(0, max(len(c) - PASSAGE_WORDS, 0) + 4, 4) for c in items.codes]
-    items.passages = np.concatenate([items.project(items.terms(c), s) if len(c) else np.zeros((len(s), DIMENSIONS), np.float32)
+    items.passages = np.concatenate([items.project(items.terms(c), s) if len(c) else np.zeros((len(s), items.projection.shape[1]), np.float32)
                                     for c, s in zip(items.codes, starts)])
     items.item_of = np.repeat(np.arange(len(items.codes)), [len(s) for s in starts])
 

@@ -35,7 +35,7 @@ def word_count(text: Column) -> Column:
 
 def text_quality(text: Column) -> Column:
     """A weight from 0.05 to 1 that falls with the share of symbol characters; 0.05 for null or empty text."""
-    clean = F.length(F.translate(text, _MARKS, "")) / F.length(text)
+    clean = F.try_divide(F.length(F.translate(text, _MARKS, "")), F.length(text))
     return F.greatest(F.lit(0.05), F.coalesce(F.pow(clean, 4), F.lit(0.0)))
 
 
