@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 # form feed. No-break space and vertical tab belong to tokens.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
-# A token made only of the characters above is empty; used to spot blank lines.
-BLANK_PATTERN = r"^[ \t\n\r\f]*\z"
-
-# Characters that are neither Unicode letters nor Unicode digits, at either end.
-EDGE_PUNCTUATION = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+\z"
+# From the first Unicode letter or digit to the last one.
+WORD_CORE = r"(?s)[\p{L}\p{Nd}](?:.*[\p{L}\p{Nd}])?"
 
 # Space-only tokens, as used by the patent pair lines (tabs stay in tokens).
 SPACE_TOKEN_PATTERN = r"[^ ]+"
@@ -40,4 +37,4 @@ def normalize_word(word: Column) -> Column:
     Inner punctuation stays (``don't``); ``(Life.)`` becomes ``life``. A token
     made only of punctuation becomes the empty string.
     """
-    return F.lower(F.regexp_replace(word, F.lit(EDGE_PUNCTUATION), F.lit("")))
+    return F.lower(F.regexp_extract(word, WORD_CORE, 0))

@@ -56,8 +56,10 @@ def word_length_histogram(lines: DataFrame) -> DataFrame:
 
 def normalized_word_count(lines: DataFrame) -> DataFrame:
     """Occurrences per lower-cased token with edge punctuation removed."""
-    normal = word_occurrences(lines).select(normalize_word(F.col("word")).alias("word")).where(F.col("word") != "")
-    return count_by(normal, "word", "n")
+    # Each distinct token is normalised once, not each occurrence.
+    counted = count_by(word_occurrences(lines), "word", "n")
+    return (counted.select(normalize_word(F.col("word")).alias("word"), "n").where(F.col("word") != "")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def word_document_frequency(lines: DataFrame) -> DataFrame:

@@ -37,10 +37,32 @@ def _attempt(table: str, part: str, version: int) -> str:
 def _read_commits(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(_commits(table))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def claim_table(spark: SparkSession, table: str, writer: str) -> None:
+    """Ties a table to the checkpoint that fills it.
+
+    Versions and batches are numbered by the checkpoint. Another checkpoint
+    would start again at the first number and have its data taken for
+    replays, so it is refused.
+    """
+    owners = f"{table}/_writer"
+    try:
+        found = {r.writer for r in spark.read.schema("writer string").parquet(owners).collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = set()
+    if found - {writer}:
+        raise ValueError(f"{table} is filled from the checkpoint {sorted(found)[0]}; use that one or a new table")
+    if not found:
+        spark.createDataFrame([(writer,)], "writer string").write.mode("append").parquet(owners)
+
+
 def latest_commit(spark: SparkSession, table: str):
     """The commit row ``(version, path, ledger)`` of the highest version, or ``None``."""
     commits = _read_commits(spark, table, COMMIT_SCHEMA)

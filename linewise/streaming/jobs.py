@@ -58,6 +58,7 @@ from linewise.sources.tables import (
 )
 from linewise.sources.versioned import (
     append_batch,
+    claim_table,
     read_batches,
     read_table,
     upsert_version,
@@ -69,7 +70,8 @@ HOURLY_LATENESS = "30 days"
 
 
 def _run(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
-         output_mode: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+         output_mode: str, trigger: dict | None, table: str, name: str | None = None) -> StreamingQuery:
+    claim_table(stream.sparkSession, table, checkpoint.rstrip("/"))
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handle_batch)
@@ -124,7 +126,7 @@ def streaming_word_count(spark: SparkSession, source: str, table: str, checkpoin
     """Token counts over every line that has arrived, published to ``table``."""
     counts = word_occurrences(stream_line_table(spark, source, max_files_per_trigger)).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
-    return _run(counts, _publish(table), checkpoint, "complete", trigger)
+    return _run(counts, _publish(table), checkpoint, "complete", trigger, table)
 
 
 def streaming_total_listens(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -137,7 +139,7 @@ def streaming_total_listens(spark: SparkSession, source: str, table: str, checkp
         F.count_if(~F.col("is_valid")).alias("n_invalid"),
     )
     counts = valid_rows(parsed, PLAY_COLUMNS).groupBy("track_id").agg(F.count(F.lit(1)).alias("n_listens"))
-    return _run(counts, _publish(table), checkpoint, "complete", trigger)
+    return _run(counts, _publish(table), checkpoint, "complete", trigger, table)
 
 
 def streaming_unique_listeners(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -147,7 +149,7 @@ def streaming_unique_listeners(spark: SparkSession, source: str, table: str, che
     lines = stream_line_table(spark, source, max_files_per_trigger)
     pairs = plays(lines).select("track_id", "user_id").dropDuplicates()
     counts = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("n_listeners"))
-    return _run(counts, _publish(table), checkpoint, "complete", trigger)
+    return _run(counts, _publish(table), checkpoint, "complete", trigger, table)
 
 
 def streaming_long_distance_callers(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -158,7 +160,7 @@ def streaming_long_distance_callers(spark: SparkSession, source: str, table: str
     lines = stream_line_table(spark, source, max_files_per_trigger)
     totals = long_distance_calls(lines).groupBy("caller").agg(F.sum("minutes").cast("bigint").alias("total_minutes"))
     reached = _publish(table, lambda b: b.where(F.col("total_minutes") >= min_minutes))
-    return _run(totals, reached, checkpoint, "complete", trigger)
+    return _run(totals, reached, checkpoint, "complete", trigger, table)
 
 
 def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -181,7 +183,7 @@ def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkp
             (COLD_DAY, F.col("coldest"), F.col("coldest").isNotNull()),
         ], value_name="temperature").select("label", "obs_date", "temperature")
 
-    return _run(per_day, _publish(table, shape), checkpoint, "complete", trigger)
+    return _run(per_day, _publish(table, shape), checkpoint, "complete", trigger, table)
 
 
 def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -205,7 +207,7 @@ def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoin
         if not upsert_version(batch, table, ["caller", "hour_start"], batch_id + 1):
             _drain(batch)
 
-    return _run(hourly, handle, checkpoint, "update", trigger)
+    return _run(hourly, handle, checkpoint, "update", trigger, table)
 
 
 # --- row-by-row jobs appended per micro-batch -----------------------------
@@ -224,7 +226,7 @@ def streaming_play_records(spark: SparkSession, source: str, records_table: str,
         finally:
             batch.unpersist()
 
-    return _run(parsed, handle, checkpoint, "append", trigger)
+    return _run(parsed, handle, checkpoint, "append", trigger, records_table)
 
 
 def streaming_deidentify_patients(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -236,7 +238,7 @@ def streaming_deidentify_patients(spark: SparkSession, source: str, table: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_to(table, batch.select(*PATIENT_COLUMNS), batch_id)
 
-    return _run(records, handle, checkpoint, "append", trigger)
+    return _run(records, handle, checkpoint, "append", trigger, table)
 
 
 # --- runs over a folder of tables, to completion ---------------------------

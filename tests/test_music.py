@@ -13,7 +13,7 @@ def lines_df(spark, texts, source="music/a.log"):
     return spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
 
 
-SAMPLE = ["111115|222|0|1|0", "111113|225|1|0|0", "111117|223|0|1|1", "111115|225|1|0|0"]
+SAMPLE = ["31|7|1|1|1", "32|7|0|1|0", "31|8|0|0|0", "31|8|1|0|1", "33|9|1|1|1"]
 
 
 def as_dict(df):
@@ -22,12 +22,12 @@ def as_dict(df):
 
 def test_sample_log(spark):
     lines = lines_df(spark, SAMPLE)
-    assert as_dict(music.unique_listeners(lines)) == {222: 1, 223: 1, 225: 2}
-    assert as_dict(music.track_shares(lines)) == {225: 2}
-    assert as_dict(music.radio_listens(lines)) == {222: 1, 223: 1, 225: 0}
-    assert as_dict(music.total_listens(lines)) == {222: 1, 223: 1, 225: 2}
-    assert as_dict(music.total_listens_radio_only(lines)) == {222: 1, 223: 1}
-    assert as_dict(music.radio_skips(lines)) == {223: 1}
+    assert as_dict(music.unique_listeners(lines)) == {7: 2, 8: 1, 9: 1}
+    assert as_dict(music.track_shares(lines)) == {7: 1, 8: 1, 9: 1}
+    assert as_dict(music.radio_listens(lines)) == {7: 2, 8: 0, 9: 1}
+    assert as_dict(music.total_listens(lines)) == {7: 2, 8: 2, 9: 1}
+    assert as_dict(music.total_listens_radio_only(lines)) == {7: 2, 9: 1}
+    assert as_dict(music.radio_skips(lines)) == {7: 1, 9: 1}
 
 
 def test_dirty_lines(spark):

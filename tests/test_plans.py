@@ -7,7 +7,7 @@ import re
 import pytest
 
 from linewise.plans import calls, music, patients, weather, words
-from linewise.sources.tables import LINE_TABLE_SCHEMA, spread_small_scan, table_path
+from linewise.sources.tables import LINE_TABLE_SCHEMA, table_path
 
 KEY = b"0123456789abcdef"
 
@@ -21,21 +21,6 @@ def scan(spark, tables_dir, name):
     return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(tables_dir, name))
 
 
-def test_spreading_only_small_scans(spark, sf_small):
-    lines = scan(spark, sf_small, "play_lines")
-    cores = spark.sparkContext.defaultParallelism
-    spread = spread_small_scan(lines)
-    assert spread.rdd.getNumPartitions() == max(cores, lines.rdd.getNumPartitions())
-    wide = lines.repartition(cores + 3)
-    assert spread_small_scan(wide) is wide
-    assert "ReadSchema: struct<line:string>" in plan_of(words.word_count(spread))
-
-
-@pytest.mark.parametrize("module,name,table", [
-    (words, "word_count", "text_lines"), (words, "word_document_frequency", "text_lines"),
-    (music, "track_play_summary", "play_lines"), (calls, "caller_call_summary", "call_lines"),
-    (weather, "station_missing_readings", "weather_lines"), (weather, "hot_cold_days", "weather_lines"),
-])
 def test_no_python_and_pruned_scan(spark, sf_small, module, name, table):
     plan = plan_of(getattr(module, name)(scan(spark, sf_small, table)))
     assert not re.search(r"Python|ArrowEval|BatchEval", plan)

@@ -37,3 +37,13 @@ def test_batches_are_appended_once(spark, scratch):
     assert versioned.append_batch(spark.createDataFrame([(2,)], "x int"), table, 1)
     assert sorted(r.x for r in versioned.read_batches(spark, table, "x int").collect()) == [1, 2]
     assert versioned.read_batches(spark, f"{scratch}/none", "x int").count() == 0
+
+
+def test_a_table_belongs_to_one_checkpoint(spark, scratch):
+    import pytest
+
+    from linewise.sources.versioned import claim_table
+    claim_table(spark, f"{scratch}/t", "/checkpoints/a")
+    claim_table(spark, f"{scratch}/t", "/checkpoints/a")
+    with pytest.raises(ValueError, match="/checkpoints/a"):
+        claim_table(spark, f"{scratch}/t", "/checkpoints/b")

@@ -88,3 +88,8 @@ def test_matches_reference_sql(spark, sf_medium, name):
     df = getattr(words, f"{name}_from_tables")(spark, sf_medium)
     sql = getattr(words, f"{name.upper()}_SQL")
     assert_same_rows(spark_rows(df), duck_rows(sf_medium, sql))
+
+
+def test_long_runs_of_inner_punctuation(spark):
+    lines = spark.createDataFrame([("(a" + "-" * 100_000 + "B)",), ("--",)], "line string")
+    assert [(len(r.word), r.n) for r in words.normalized_word_count(lines).collect()] == [(100_002, 1)]
