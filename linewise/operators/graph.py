@@ -14,10 +14,9 @@ twice), so a lost executor only repeats the current round. The edge
 list never reaches the driver. If the round limit is hit the job raises
 rather than returning a partial answer.
 
-Skew: hub vertices (and, after a few rounds, each component's root) carry
-many edges. Minimums are partial aggregates, and the joins are equi-joins
-whose oversized partitions adaptive execution splits (skew join); no group is
-ever collected into one row.
+Skew: hub vertices (and, after a few rounds, each component's root) carry many
+edges. Minimums are partial aggregates and no group is collected into one row,
+but all edges of one vertex meet in one task of the joins.
 """
 
 from __future__ import annotations
