@@ -29,7 +29,7 @@ MODEL_WORDS = 1022
 OTHER, END = MODEL_WORDS, MODEL_WORDS + 1
 CLASSES = MODEL_WORDS + 2
 # So many words, the most frequent ones, are looked up in every task.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 HELD_OUT_FOLDS = 5
 
 
