@@ -7,16 +7,18 @@ component into a star around its smallest vertex in O(log^2 n) rounds, no
 matter how long the longest path is, which plain label propagation cannot
 promise (it needs as many rounds as the diameter).
 
-Every round's edge set is written as a Parquet table under the shared
-checkpoint folder (``spark.checkpoint.dir``) and read back, which cuts the
+Every step's edges and minimums are written as Parquet tables under the shared
+checkpoint folder (``spark.checkpoint.dir``) and read back. This cuts the
 lineage in a single pass (``DataFrame.checkpoint`` would compute each round
-twice), so a lost executor only repeats the current round. The edge
-list never reaches the driver. If the round limit is hit the job raises
-rather than returning a partial answer.
+twice), so a lost executor only repeats the current step. A round replaces the
+tables of the round before last, which keeps disk use level. The edge list
+never reaches the driver. If the round limit is hit the job raises rather than
+returning a partial answer.
 
 Skew: hub vertices (and, after a few rounds, each component's root) carry many
-edges. Minimums are partial aggregates and no group is collected into one row,
-but all edges of one vertex meet in one task of the joins.
+edges. Minimums are partial aggregates. As both sides of the joins are stored
+tables, they come straight from a shuffle, and adaptive execution can split
+the edges of one vertex over several tasks.
 """
 
 from __future__ import annotations
@@ -47,25 +49,25 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _smallest_below(e: DataFrame) -> DataFrame:
+def smallest_below(e: DataFrame) -> DataFrame:
     # For each vertex with a smaller neighbour: the smallest such neighbour.
     return e.groupBy("a").agg(F.min("b").alias("m"))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    # Every vertex u links each larger neighbour x to the smallest vertex of
-    # u's closed neighbourhood. With edges oriented larger-to-smaller, u's
-    # larger neighbours are the edges (x, u) and its smaller ones the (u, b).
-    smallest = _smallest_below(e).withColumnRenamed("a", "u")
-    linked = e.join(smallest, e["b"] == smallest["u"], "left")
-    # Repeated links are left in place: the small-star step deduplicates.
-    return linked.select("a", F.coalesce("m", "b").alias("b"))
+def large_star(e: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Links every vertex's larger neighbours to the smallest vertex around it.
+
+    ``smallest`` is :func:`smallest_below` of the edges ``e``. With edges
+    oriented larger-to-smaller, the larger neighbours of u are the edges
+    (x, u) and its smaller ones the (u, b). Repeated links are left in place:
+    the small-star step removes them.
+    """
+    around = smallest.withColumnRenamed("a", "u")
+    return e.join(around, e["b"] == around["u"], "left").select("a", F.coalesce("m", "b").alias("b"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    # Every vertex u links itself and each smaller neighbour to the smallest
-    # of its smaller neighbours.
-    smallest = _smallest_below(e)
+def small_star(e: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Links every vertex and its smaller neighbours to the smallest of these."""
     neighbours = e.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     itself = smallest.select("a", F.col("m").alias("b"))
     return neighbours.union(itself).where(F.col("a") != F.col("b")).distinct()
@@ -101,10 +103,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         path = f"{work}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
-    current = saved(canonical_edges(edges), "round-0")
+    current = saved(canonical_edges(edges), "edges-0")
     n_edges, shrinking = current.count(), False
     rounds = 0
     # While rounds still remove edges the forest is still contracting, so the
@@ -114,7 +116,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
         if rounds == max_rounds:
             raise ConvergenceError(f"connected components did not converge in {max_rounds} rounds")
         rounds += 1
-        current = saved(_small_star(_large_star(current)), f"round-{rounds}")
+        linked = saved(large_star(current, saved(smallest_below(current), "smallest")), "linked")
+        current = saved(small_star(linked, saved(smallest_below(linked), "smallest-linked")), f"edges-{rounds % 2}")
         n_next = current.count()
         shrinking, n_edges = n_next < n_edges, n_next
     # In the star forest every edge joins a vertex to its component's root,
@@ -124,4 +127,4 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
         every_vertex = every_vertex.union(vertices.select(F.col("vertex").cast("bigint")))
     candidates = (every_vertex.select("vertex", F.col("vertex").alias("component"))
                   .union(current.select(F.col("a").alias("vertex"), F.col("b").alias("component"))))
-    return candidates.groupBy("vertex").agg(F.min("component").alias("component"))
+    return saved(candidates.groupBy("vertex").agg(F.min("component").alias("component")), "labels")

@@ -45,13 +45,15 @@ def largest_components(edges: DataFrame, k: int = LARGEST_COMPONENTS, max_rounds
     """
     labels = connected_components(edges, max_rounds, vertices)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
-    pairs = edges.select(F.least("src", "dst").alias("vertex"), F.greatest("src", "dst").alias("other")).distinct()
-    edge_counts = pairs.join(labels, "vertex").groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))
-    top = top_k(sizes, k, [F.col("n_vertices").desc(), F.col("component").asc()])
     # ``top`` has at most k rows, so broadcasting it is bounded by k.
-    return (F.broadcast(top).join(edge_counts, "component", "left")
-            .select("rank", "component", "n_vertices", F.coalesce("n_edges", F.lit(0)).alias("n_edges"))
-            .orderBy("rank"))
+    top = F.broadcast(top_k(sizes, k, [F.col("n_vertices").desc(), F.col("component").asc()]))
+    members = labels.join(top.select("component"), "component")
+    pairs = edges.select(F.least("src", "dst").alias("vertex"), F.greatest("src", "dst").alias("other")).distinct()
+    # The union gives components without edges a row too.
+    n_edges = (pairs.join(members, "vertex").select("component", F.lit(1).alias("edge"))
+               .union(top.select("component", F.lit(0)))
+               .groupBy("component").agg(F.sum("edge").alias("n_edges")))
+    return n_edges.join(top, "component").select("rank", "component", "n_vertices", "n_edges").orderBy("rank")
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:

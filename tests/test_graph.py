@@ -7,7 +7,7 @@ import random
 import pytest
 from conftest import assert_same_rows, duck_rows, spark_rows
 
-from linewise.operators.graph import ConvergenceError, connected_components
+from linewise.operators.graph import ConvergenceError, connected_components, large_star, small_star, smallest_below
 from linewise.plans import graph
 from linewise.sources.tables import read_edges
 
@@ -113,3 +113,34 @@ def test_star_forest_check(spark):
     assert is_star_forest(e([]))
     assert not is_star_forest(e([(3, 2), (2, 1)]))      # a parent with a parent
     assert not is_star_forest(e([(3, 1), (3, 2)]))      # two parents
+
+
+@pytest.mark.parametrize("step, hub_edges", [
+    # A low-numbered hub gathers its larger neighbours, a high-numbered one its smaller ones.
+    (large_star, [(i, 1) for i in range(2, 60_000)] + [(1, 0)]),
+    (small_star, [(60_000, i) for i in range(60_000)]),
+])
+def test_edges_of_a_hub_are_split_over_tasks(spark, scratch, step, hub_edges):
+    import pandas as pd
+
+    def stored(df, name):
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    others = [(v + 1, v) for v in range(100_000, 104_000, 2)]
+    edges = stored(spark.createDataFrame(pd.DataFrame(hub_edges + others, columns=["a", "b"])).repartition(8), "edges")
+    smallest = stored(smallest_below(edges), "smallest")
+    lowered = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {key: spark.conf.get(key, None) for key in lowered}
+    for key, value in lowered.items():
+        spark.conf.set(key, value)
+    try:
+        result = step(edges, smallest)
+        result.collect()
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
