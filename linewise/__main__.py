@@ -35,6 +35,7 @@ SIMPLE_JOBS = {
     "max_temp_by_year": jobs.run_max_temp_by_year,
     "average_salary": jobs.run_average_salary,
     "sub_patent_count": jobs.run_sub_patent_count,
+    "patent_pairs": jobs.run_patent_pairs,
     "long_distance_callers": jobs.run_long_distance_callers,
 }
 MUSIC_JOBS = ("unique_listeners", "track_shares", "radio_listens", "total_listens",
@@ -90,6 +91,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default=None, choices=("text", "parquet"),
                         help="input format: raw text files (default) or a Parquet line table")
     parser.add_argument("--key-file", help="file holding the 16-byte key (deidentify_patients)")
+    parser.add_argument("--columns", help="comma-separated names or positions of the fields to encrypt "
+                                          "(deidentify_patients); default: all personal ones")
+    parser.add_argument("--vertices", help="list of vertices, so that those without edges count too "
+                                           "(connected_components)")
     parser.add_argument("--quarantine", help="folder for invalid lines (parse:* jobs)")
     parser.add_argument("--floor", type=int, default=None, help="lowest reported maximum (max_temp_by_year)")
     parser.add_argument("--on-invalid", default="drop", choices=("drop", "fail"),
@@ -111,9 +116,13 @@ def main(argv: list[str] | None = None) -> int:
         if not args.key_file:
             parser.error("deidentify_patients needs --key-file")
         key = _read_key(args.key_file)
-        counters = jobs.run_deidentify_patients(spark, args.input, args.output, key, fmt=fmt)
+        extra = {}
+        if args.columns:
+            extra["columns"] = [int(c) if c.isdigit() else c for c in args.columns.split(",")]
+        counters = jobs.run_deidentify_patients(spark, args.input, args.output, key, fmt=fmt, **extra)
     elif args.job == "connected_components":
-        counters = jobs.run_connected_components(spark, args.input, args.output, fmt=fmt)
+        counters = jobs.run_connected_components(spark, args.input, args.output, fmt=fmt,
+                                                 vertices_path=args.vertices)
     else:
         if not args.quarantine:
             parser.error(f"{args.job} needs --quarantine")

@@ -15,6 +15,8 @@ can name the line; the others read it once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,16 @@ def run_sub_patent_count(spark: SparkSession, input_path: str, output_path: str,
     return observed.get
 
 
+def run_patent_pairs(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
+                     on_invalid: str = DROP) -> dict:
+    """``patent<TAB>sub_patent`` per pair, unsorted; lines with an odd token count are counted as invalid."""
+    lines = read_lines(spark, input_path, fmt, line_numbers=on_invalid == FAIL)
+    parsed, observed = _counted(parse_patent_lines(lines), "patent_pairs", on_invalid)
+    write_key_value(patents.patent_pairs(parsed), output_path, ["patent_id"], ["sub_patent_id"],
+                    mode=REFUSE_EXISTING, sort=False)
+    return observed.get
+
+
 # --- music ------------------------------------------------------------------
 
 _MUSIC_OUTPUTS = {
@@ -159,15 +171,15 @@ def run_long_distance_callers(spark: SparkSession, input_path: str, output_path:
 # --- patients ---------------------------------------------------------------
 
 def run_deidentify_patients(spark: SparkSession, input_path: str, output_path: str, key: bytes | str,
-                            fmt: str = "text") -> dict:
+                            fmt: str = "text", columns: Sequence[str | int] = patients.PERSONAL_COLUMNS) -> dict:
     """Writes ``Encrypt<TAB>record`` lines, then the ``Header<TAB>names`` line last.
 
-    Raises ``ValueError`` for a key that is not 16 bytes, before reading anything.
+    ``columns`` lists the fields to encrypt, by name or 1-based position. Raises ``ValueError`` for a key that is not 16 bytes, before reading anything.
     """
     key = check_key(key)
     lines, observed = _observe(read_lines(spark, input_path, fmt), "deidentify_patients",
                                n_headers=F.count_if(F.col("line_no") == 1))
-    write_lines(patients.deidentified_export_lines(lines, key), output_path, mode=REFUSE_EXISTING)
+    write_lines(patients.deidentified_export_lines(lines, key, columns), output_path, mode=REFUSE_EXISTING)
     return observed.get
 
 
@@ -205,20 +217,27 @@ def run_parse(spark: SparkSession, kind: str, input_path: str, records_path: str
 
 # --- graph ------------------------------------------------------------------
 
-def run_connected_components(spark: SparkSession, edges_path: str, labels_path: str, fmt: str = "parquet") -> dict:
+def _read_integers(spark: SparkSession, path: str, fmt: str, columns: Sequence[str]) -> DataFrame:
+    # A Parquet table with these columns, or lines of as many integers separated by blanks.
+    if fmt == "parquet":
+        return spark.read.parquet(path).select(*[F.col(c).cast("bigint") for c in columns])
+    fields = F.split(F.trim(F.col("line")), r"\s+")
+    return read_lines(spark, path, "text", line_numbers=False).select(
+        *[F.get(fields, i).try_cast("bigint").alias(c) for i, c in enumerate(columns)]).dropna()
+
+
+def run_connected_components(spark: SparkSession, edges_path: str, labels_path: str, fmt: str = "parquet",
+                             vertices_path: str | None = None) -> dict:
     """Writes ``(vertex, component)`` labels as a Parquet table and returns the component count.
 
     Edges are a Parquet table ``(src, dst)`` or, with ``fmt="text"``, lines of
-    two integers separated by blanks.
+    two integers separated by blanks. ``vertices_path`` names a list of
+    vertices in the same format (column ``vertex``, or one integer a line);
+    those without edges are components of their own.
     """
-    if fmt == "parquet":
-        edges = spark.read.parquet(edges_path).select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
-    else:
-        fields = F.split(F.trim(F.col("line")), r"\s+")
-        edges = read_lines(spark, edges_path, "text").select(
-            F.get(fields, 0).try_cast("bigint").alias("src"), F.get(fields, 1).try_cast("bigint").alias("dst"),
-        ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    write_table(connected_components(edges), labels_path)
+    edges = _read_integers(spark, edges_path, fmt, ["src", "dst"])
+    vertices = _read_integers(spark, vertices_path, fmt, ["vertex"]) if vertices_path else None
+    write_table(connected_components(edges, vertices=vertices), labels_path)
     labels = spark.read.parquet(labels_path)
     return {"n_vertices": labels.count(),
             "n_components": labels.where(F.col("vertex") == F.col("component")).count()}

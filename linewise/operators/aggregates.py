@@ -20,9 +20,15 @@ from pyspark.sql import functions as F
 # list mode.
 HLL_LG_K = 14
 
-# Rank accuracy for approximate percentiles: rank error at most n / 10000.
+# Rank accuracy for approximate percentiles per key: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
 
+# Items a quantile sketch keeps per level: a rank error near 0.02% of all rows.
+QUANTILE_K = 32768
+
+# Sketches of all rows are first merged in so many tasks, then in one.
+SKETCH_GROUPS = 1024
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -66,10 +72,14 @@ def approx_distinct(value: str | Column, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
 
 
-def approx_percentiles(value: str | Column, percentages: Sequence[float],
-                       accuracy: int = PERCENTILE_ACCURACY) -> Column:
-    """Array of values at the given ranks from a bounded quantile sketch."""
-    return F.percentile_approx(value, [float(p) for p in percentages], accuracy)
+def sketch_all(df: DataFrame, sketches: Sequence[Column], merged: Sequence[Column]) -> DataFrame:
+    """Aggregates all rows to one in two steps, so that no task gets a sketch from every scan task.
+
+    ``sketches`` are named aggregates of groups of scan tasks; ``merged``
+    combines them.
+    """
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("sketch_group")
+    return df.select("*", group).groupBy("sketch_group").agg(*sketches).agg(*merged)
 
 
 def record_counters(df: DataFrame, **predicates: Column) -> DataFrame:
@@ -92,8 +102,3 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank
         F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_name),
         *df.columns,
     )
-
-
-def sort_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Ascending key order (bytewise for text), used only right before a sink."""
-    return df.orderBy(*_keys(keys))

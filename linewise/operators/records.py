@@ -5,8 +5,7 @@ adds an ``is_valid`` flag plus typed columns. They are narrow projections (no
 shuffle), so Catalyst fuses them with the scan and with whatever filter or
 aggregate follows, and column pruning drops every typed column a job does not
 use. :func:`valid_rows` and :func:`quarantine` split one parse into the typed
-table and the rejected lines, and :func:`line_counts` reports both counts in
-one pass.
+table and the rejected lines.
 """
 
 from __future__ import annotations
@@ -76,15 +75,6 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select(*KEY_COLUMNS, F.col("line").alias("text"))
 
 
-def line_counts(parsed: DataFrame) -> DataFrame:
-    """One row: ``n_total``, ``n_valid`` and ``n_invalid`` lines of a parse."""
-    return parsed.agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count_if(F.col("is_valid")).alias("n_valid"),
-        F.count_if(~F.col("is_valid")).alias("n_invalid"),
-    )
-
-
 # --- plays -----------------------------------------------------------------
 
 def parse_play_lines(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.operators.aggregates import approx_percentiles, record_counters, top_k
+from linewise.operators.aggregates import QUANTILE_K, record_counters, sketch_all, top_k
 from linewise.operators.relational import having_at_least
 from linewise.operators.records import (
     STD_FLAG,
@@ -146,13 +146,14 @@ def approx_call_duration_quantiles(lines: DataFrame,
                                    percentages: tuple[float, ...] = DURATION_PERCENTAGES) -> DataFrame:
     """Approximate percentiles of call duration in seconds, one row per percentage.
 
-    One bounded quantile sketch per task is merged into a single result; the
-    durations themselves are never shuffled or collected.
+    Bounded quantile sketches are merged in two steps; the durations
+    themselves are never shuffled or collected. Without calls every value is
+    null.
     """
-    sketch = calls(lines).agg(approx_percentiles("seconds", percentages).alias("q"))
-    ps = F.array(*[F.lit(float(p)) for p in percentages])
-    rows = F.transform(F.col("q"), lambda x, i: F.struct(F.element_at(ps, i + 1).alias("p"),
-                                                         x.cast("bigint").alias("seconds")))
+    sketch = sketch_all(calls(lines), [F.kll_sketch_agg_bigint("seconds", QUANTILE_K).alias("durations")],
+                        [F.kll_merge_agg_bigint("durations", QUANTILE_K).alias("durations"), F.count("*").alias("n")])
+    rows = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint(
+        "durations", F.lit(float(p)))).alias("seconds")) for p in percentages])
     return sketch.select(F.inline(rows))
 
 

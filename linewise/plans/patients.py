@@ -34,8 +34,13 @@ def deidentify(records: DataFrame, key: bytes | str, columns=PERSONAL_COLUMNS) -
 
 
 def personal_columns(columns=PERSONAL_COLUMNS) -> tuple[str, ...]:
-    """Column names from names or 1-based record positions (2 is ``name``)."""
-    return tuple(PATIENT_COLUMNS[c - 1] if isinstance(c, int) else c for c in columns)
+    """Column names from names or 1-based record positions (2 is ``name``); others raise ``ValueError``."""
+    positions = dict(enumerate(PATIENT_COLUMNS, 1))
+    names = tuple(positions.get(c, c) for c in columns)
+    unknown = [c for c in names if c not in PATIENT_COLUMNS]
+    if unknown:
+        raise ValueError(f"no such patient fields: {unknown}")
+    return names
 
 
 def deidentify_patients(lines: DataFrame, key: bytes | str, columns=PERSONAL_COLUMNS) -> DataFrame:

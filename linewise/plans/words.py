@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import normalize_word, tokens, utf16_length
-from linewise.operators.aggregates import approx_distinct, count_by, top_k
+from linewise.operators.aggregates import HLL_LG_K, count_by, sketch_all, top_k
 from linewise.sources.tables import TEXT_LINES, read_line_table
 
 TOP_WORDS = 100
@@ -110,9 +110,11 @@ def top_words(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 def approx_distinct_words(lines: DataFrame) -> DataFrame:
     """Estimated distinct tokens (sketch, no shuffle of words) and exact token occurrences."""
-    return word_occurrences(lines).agg(
-        approx_distinct("word").cast("bigint").alias("est_distinct"),
-        F.count(F.lit(1)).alias("n_tokens"),
+    return sketch_all(
+        word_occurrences(lines),
+        [F.hll_sketch_agg("word", HLL_LG_K).alias("words"), F.count(F.lit(1)).alias("n")],
+        [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("words")), F.lit(0)).cast("bigint").alias("est_distinct"),
+         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_tokens")],
     )
 
 

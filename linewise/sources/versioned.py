@@ -4,7 +4,9 @@ Jobs that keep a result current (streaming aggregates, incremental merges)
 write each new state into a fresh folder ``data/version=N/<attempt>`` and only
 then append a commit row ``(version, path, ledger)`` to ``_commits``. Readers
 follow the commit of the highest version, so they never see a half-written
-state. A writer that dies before committing leaves an unreferenced folder
+state. A ledger lists all that went into the state of its own commit. Should two
+writers commit one version at the same time, readers follow one of them for
+both, and the other's input counts as not merged yet. A writer that dies before committing leaves an unreferenced folder
 behind; its next run writes the same version into a new attempt folder.
 Nothing is overwritten or removed. Without a table format such as Delta Lake
 this is the smallest layout with both properties on plain Spark writes.
@@ -77,14 +79,6 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return None if commit is None else commit.version
 
 
-def committed_ledgers(spark: SparkSession, table: str) -> list[str]:
-    """Paths of the ledgers written with committed versions (one short path per version)."""
-    commits = _read_commits(spark, table, COMMIT_SCHEMA)
-    if commits is None:
-        return []
-    return [r.ledger for r in commits.where(F.col("ledger").isNotNull()).select("ledger").distinct().collect()]
-
-
 def read_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest committed state, or ``None`` if there is none."""
     commit = latest_commit(spark, table)

@@ -1,13 +1,13 @@
 """Incremental merges of newly delivered log files into keyed totals.
 
-Each run takes the lines of whatever files were delivered, drops the files
-already merged (a left-anti join against the ledger of merged files), sums
-the rest per key, and adds those sums to the current totals. Totals are a
-:mod:`linewise.sources.versioned` table, and each version's ledger of newly
-merged files is committed together with it: only ledgers of committed
-versions count. A run that dies part-way therefore leaves the previous
-version in force, and the next run redoes the same version from scratch in
-new folders: no file is merged twice or lost, and nothing is deleted.
+Each run finds the delivered files that were not merged before, reads only
+their lines, sums them per key, and adds those sums to the current totals.
+Totals are a :mod:`linewise.sources.versioned` table, and the list of all files
+in them is committed together with them. A run that dies part-way leaves the
+previous version in force, and the next run redoes the same version from
+scratch in new folders. When two runs overlap, the totals hold the files of one
+of them, and the next run given the other's files merges those: no file is
+merged twice or lost, and nothing is deleted.
 
 Sums are associative, so the final totals do not depend on how the files
 were batched or in which order the batches came.
@@ -15,9 +15,10 @@ were batched or in which order the batches came.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.records import long_distance_calls, plays
@@ -26,13 +27,13 @@ from linewise.plans.music import PLAYS_CTE
 from linewise.session import fresh_work_dir
 from linewise.sources.tables import CALL_LINES, PLAY_LINES, read_line_table
 from linewise.sources.versioned import (
-    committed_ledgers,
-    latest_version,
+    latest_commit,
     read_table,
-    read_version,
     write_version,
 )
 
+FILES_SCHEMA = "source_file string"
+
 Summarize = Callable[[DataFrame], DataFrame]
 
 TRACK_TOTALS_SCHEMA = "track_id bigint, n_listens bigint, n_shares bigint, n_radio bigint, n_skips bigint"
@@ -44,11 +45,14 @@ def _totals(state_dir: str) -> str:
 
 
 def merged_files(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``source_file`` of every file merged by a committed run."""
-    ledgers = committed_ledgers(spark, _totals(state_dir))
-    if not ledgers:
-        return spark.createDataFrame([], "source_file string")
-    return spark.read.schema("source_file string").parquet(*ledgers)
+    """``source_file`` of every file in the current totals."""
+    return _files_of(spark, latest_commit(spark, _totals(state_dir)))
+
+
+def _files_of(spark: SparkSession, commit: Row | None) -> DataFrame:
+    if commit is None:
+        return spark.createDataFrame([], FILES_SCHEMA)
+    return spark.read.schema(FILES_SCHEMA).parquet(commit.ledger)
 
 
 def merge_new_files(lines: DataFrame, state_dir: str, summarize: Summarize, keys: Sequence[str]) -> int | None:
@@ -56,23 +60,26 @@ def merge_new_files(lines: DataFrame, state_dir: str, summarize: Summarize, keys
 
     ``summarize`` turns line rows into one row per key with additive measures.
     Returns the new version, or the current one when every file was merged
-    before (``None`` if nothing was ever merged).
+    before (``None`` if nothing was ever merged). If another run commits first,
+    the merge starts again from that run's totals.
     """
     spark = lines.sparkSession
-    committed = latest_version(spark, _totals(state_dir))
-    fresh = lines.join(merged_files(spark, state_dir).select("source_file"), "source_file", "left_anti")
-    files = fresh.select("source_file").distinct()
-    if files.isEmpty():
-        return committed
-    increments = summarize(fresh)
-    measures = [c for c in increments.columns if c not in keys]
-    current = read_version(spark, _totals(state_dir))
-    combined = increments if current is None else current.unionByName(increments)
-    totals = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    version = (committed or 0) + 1
-    # The ledger of this version commits together with its totals.
-    write_version(totals, _totals(state_dir), version, ledger=files)
-    return version
+    while True:
+        # Totals and merged files must come from one and the same commit.
+        commit = latest_commit(spark, _totals(state_dir))
+        merged = _files_of(spark, commit)
+        new_files = f"{state_dir}/new-files/{uuid.uuid4().hex}"
+        lines.select("source_file").distinct().join(merged, "source_file", "left_anti").write.parquet(new_files)
+        files = spark.read.schema(FILES_SCHEMA).parquet(new_files)
+        if files.isEmpty():
+            return None if commit is None else commit.version
+        increments = summarize(lines.join(files, "source_file", "left_semi"))
+        measures = [c for c in increments.columns if c not in keys]
+        combined = increments if commit is None else spark.read.parquet(commit.path).unionByName(increments)
+        totals = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+        version = 1 if commit is None else commit.version + 1
+        if write_version(totals, _totals(state_dir), version, ledger=merged.union(files)):
+            return version
 
 
 def read_totals(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:

@@ -33,7 +33,9 @@ from linewise.operators.generators import label_rows
 from linewise.operators.records import (
     PATIENT_COLUMNS,
     PLAY_COLUMNS,
+    STD_FLAG,
     long_distance_calls,
+    parse_call_lines,
     parse_play_lines,
     patient_records,
     plays,
@@ -106,16 +108,27 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return read_batches(spark, table, schema)
 
 
-def observed_counts(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Sums the named ``observe`` metrics over the query's recent micro-batches."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(name)
-        if metrics is None:
-            continue
-        for key, value in metrics.asDict().items():
-            totals[key] = totals.get(key, 0) + int(value)
-    return totals
+def _publish_with_line_counts(table: str, columns: list[str],
+                              shape: Callable[[DataFrame], DataFrame] | None = None):
+    # Aggregates keyed by ``is_valid`` count the invalid lines in their state,
+    # so that count is exact over all batches and restarts.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            result = batch.where("is_valid").select(*columns)
+            counts = batch.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
+                               F.coalesce(F.sum(F.when(~F.col("is_valid"), F.col("n_lines"))), F.lit(0)).alias("n_invalid"))
+            published = write_version(counts, f"{table}/line_counts", batch_id + 1)
+            if not write_version(shape(result) if shape else result, table, batch_id + 1) and not published:
+                _drain(batch)
+        finally:
+            batch.unpersist()
+    return handle
+
+
+def read_line_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One row: all lines and the invalid ones that a job publishing to ``table`` has read since its first run."""
+    return read_table(spark, f"{table}/line_counts", "n_lines bigint, n_invalid bigint")
 
 
 # --- aggregates published as versions -------------------------------------
@@ -132,14 +145,12 @@ def streaming_word_count(spark: SparkSession, source: str, table: str, checkpoin
 def streaming_total_listens(spark: SparkSession, source: str, table: str, checkpoint: str,
                             trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Valid plays per track; invalid lines are counted in the ``play_lines`` metrics."""
-    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger)).observe(
-        "play_lines",
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~F.col("is_valid")).alias("n_invalid"),
-    )
-    counts = valid_rows(parsed, PLAY_COLUMNS).groupBy("track_id").agg(F.count(F.lit(1)).alias("n_listens"))
-    return _run(counts, _publish(table), checkpoint, "complete", trigger, table)
+    """Valid plays per track; :func:`read_line_counts` tells how many lines were invalid."""
+    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger))
+    track = F.when(F.col("is_valid"), F.col("track_id")).alias("track_id")
+    counts = parsed.groupBy("is_valid", track).agg(F.count(F.lit(1)).alias("n_lines"))
+    handle = _publish_with_line_counts(table, ["track_id", F.col("n_lines").alias("n_listens")])
+    return _run(counts, handle, checkpoint, "complete", trigger, table)
 
 
 def streaming_unique_listeners(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -156,11 +167,20 @@ def streaming_long_distance_callers(spark: SparkSession, source: str, table: str
                                     min_minutes: int = LONG_DISTANCE_MINUTES,
                                     trigger: dict | None = None,
                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Callers whose STD minutes reach ``min_minutes``; late records always count (no watermark)."""
-    lines = stream_line_table(spark, source, max_files_per_trigger)
-    totals = long_distance_calls(lines).groupBy("caller").agg(F.sum("minutes").cast("bigint").alias("total_minutes"))
-    reached = _publish(table, lambda b: b.where(F.col("total_minutes") >= min_minutes))
-    return _run(totals, reached, checkpoint, "complete", trigger, table)
+    """Callers whose STD minutes reach ``min_minutes``; late records always count (no watermark).
+
+    :func:`read_line_counts` tells how many lines were invalid.
+    """
+    parsed = parse_call_lines(stream_line_table(spark, source, max_files_per_trigger))
+    is_std = F.col("is_valid") & (F.col("std_flag") == STD_FLAG)
+    # All other lines share two keys, so the state holds callers with STD calls only.
+    caller = F.when(is_std, F.col("caller")).alias("caller")
+    totals = parsed.groupBy("is_valid", caller).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.when(is_std, F.col("minutes"))).cast("bigint").alias("total_minutes"))
+    handle = _publish_with_line_counts(table, ["caller", "total_minutes"],
+                                       lambda b: b.where(F.col("total_minutes") >= min_minutes))
+    return _run(totals, handle, checkpoint, "complete", trigger, table)
 
 
 def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
@@ -62,6 +63,30 @@ def test_uncommitted_ledger_rows_are_ignored(spark, sf_small, scratch):
     assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
 
 
+def test_overlapping_merges_lose_no_file(spark, sf_small, scratch):
+    lines = read_line_table(spark, sf_small, "call_lines")
+    state = f"{scratch}/state"
+    parts = batches_of_files(lines, 2, 5)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda part: incremental.merge_caller_minutes(part, state), parts))
+    incremental.merge_caller_minutes(lines, state)
+    got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
+    assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
+
+
+def test_a_commit_of_the_same_version_hides_neither_totals_nor_files(spark, sf_small, scratch):
+    lines = read_line_table(spark, sf_small, "call_lines")
+    state, other = f"{scratch}/state", f"{scratch}/other"
+    first, second = batches_of_files(lines, 2, 6)
+    # Two runs that both saw no earlier version: their commits end up in one table.
+    incremental.merge_caller_minutes(first, state)
+    incremental.merge_caller_minutes(second, other)
+    spark.read.parquet(f"{other}/totals/_commits").write.mode("append").parquet(f"{state}/totals/_commits")
+    incremental.merge_caller_minutes(lines, state)
+    got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
+    assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
+
+
 def test_track_totals_by_file(spark, sf_medium, scratch):
     lines = read_line_table(spark, sf_medium, "play_lines")
     state = f"{scratch}/state"

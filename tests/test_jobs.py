@@ -156,3 +156,27 @@ def test_unnumbered_lines_are_read_in_one_pass(spark, scratch):
     assert scans(plain) == 1 and scans(numbered) == 1
     assert sorted(r.line for r in plain.collect()) == ["x y", "z"]
     assert all(r.line_no is None for r in plain.collect())
+
+
+def test_patent_pairs_job_counts_odd_lines(spark, scratch):
+    folder = write_files(f"{scratch}/in", {"p.txt": ["1 1.1 2 2.1", "3 3.1 4", "1 1.1"]})
+    assert jobs.run_patent_pairs(spark, folder, f"{scratch}/out") == {"n_lines": 3, "n_invalid": 1}
+    assert sorted(read_output(f"{scratch}/out")) == ["1\t1.1", "1\t1.1", "2\t2.1"]
+
+
+def test_components_job_counts_vertices_without_edges(spark, scratch):
+    edges = write_files(f"{scratch}/edges", {"e.txt": ["1 2", "2 3"]})
+    vertices = write_files(f"{scratch}/vertices", {"v.txt": ["1", "7", "8"]})
+    counters = jobs.run_connected_components(spark, edges, f"{scratch}/labels", fmt="text", vertices_path=vertices)
+    assert counters == {"n_vertices": 5, "n_components": 3}
+
+
+def test_deidentify_job_encrypts_the_chosen_columns(spark, scratch):
+    # A made-up patient and key.
+    record = "11,Ann Example,1/2/1990,5550100,ann@example.org,000000000,F,Cold,60"
+    folder = write_files(f"{scratch}/in", {"c.csv": ["header", record]})
+    jobs.run_deidentify_patients(spark, folder, f"{scratch}/out", b"0123456789abcdef", columns=[2, "ssn"])
+    fields = read_output(f"{scratch}/out")[0].removeprefix("Encrypt\t").split(",")
+    assert [i for i, (a, b) in enumerate(zip(fields, record.split(",")), 1) if a != b] == [2, 6]
+    with pytest.raises(ValueError, match="shoe"):
+        jobs.run_deidentify_patients(spark, folder, f"{scratch}/bad", b"0123456789abcdef", columns=["shoe"])

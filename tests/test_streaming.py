@@ -52,16 +52,34 @@ def test_music_streams_match_batch(spark, sf_small, scratch):
     read_line_table(spark, sf_small, "play_lines").repartition(3).write.parquet(landing)
     lines = read_line_table(spark, sf_small, "play_lines")
 
-    q = jobs.streaming_total_listens(spark, landing, f"{scratch}/total", f"{scratch}/ck1")
+    jobs.streaming_total_listens(spark, landing, f"{scratch}/total", f"{scratch}/ck1")
     assert_same_rows(spark_rows(read_table(spark, f"{scratch}/total")), spark_rows(music.total_listens(lines)))
-    counts = jobs.observed_counts(q, "play_lines")
     expected_counts = music.play_line_counters(lines).first()
-    assert counts == {"n_lines": expected_counts.n_total, "n_invalid": expected_counts.n_invalid}
+    counts = jobs.read_line_counts(spark, f"{scratch}/total").first()
+    assert tuple(counts) == (expected_counts.n_total, expected_counts.n_invalid)
 
     jobs.streaming_unique_listeners(spark, landing, f"{scratch}/unique", f"{scratch}/ck2")
     assert_same_rows(spark_rows(read_table(spark, f"{scratch}/unique")), spark_rows(music.unique_listeners(lines)))
 
 
+def test_invalid_lines_are_counted_over_all_batches_and_runs(spark, scratch):
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    # Fewer progress reports are kept than there are batches.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        for run in range(2):
+            for part in range(3):
+                # Made-up lines: one valid play and two broken ones.
+                rows = [(f"{run}-{part}", i, line) for i, line in enumerate(["5|7|0|1|0", "5|7", "broken"], 1)]
+                spark.createDataFrame(rows, LINE_TABLE_SCHEMA).coalesce(1).write.parquet(f"{landing}/p={run}{part}")
+            jobs.streaming_total_listens(spark, f"{landing}/*", table, ck, max_files_per_trigger=1)
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert [tuple(r) for r in read_table(spark, table).collect()] == [(7, 6)]
+    assert tuple(jobs.read_line_counts(spark, table).first()) == (18, 12)
+
+
 def test_unique_listeners_not_counted_twice_across_runs(spark, scratch):
     landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
     batch1 = [("a", 1, "1|7|0|0|0"), ("a", 2, "2|7|0|0|0")]
