@@ -112,8 +112,8 @@ def call_hourly_load(lines: DataFrame) -> DataFrame:
     """Calls, STD calls, whole minutes and distinct callers per UTC hour of day (0-23) of call start.
 
     The hour comes from the start text, which is written in UTC, so the result
-    does not depend on the session time zone. At most 24 groups: the shuffle
-    carries 24 partial rows per task.
+    does not depend on the session time zone. The distinct count makes the
+    shuffle carry one row per task, hour and caller.
     """
     std = F.col("std_flag") == STD_FLAG
     hour = F.substring("start_text", 12, 2).cast("int").alias("hour")
