@@ -2,14 +2,16 @@
 
 The model (Mnih and Hinton, 2007; Mnih and Teh, 2012) predicts each token from
 the one before it: both have vectors, and their product plus a bias scores the
-pair. It knows the :data:`MODEL_WORDS` most frequent words, the end of a text,
-and one class for all other words; within that class a word counts by its
-smoothed frequency. One matrix product gives all scores, and a softmax over
-them the normalised log-probability of every pair.
+pair. A word's probability is that of its class times that of the word within
+the class, each a softmax. The :data:`MODEL_WORDS` most frequent words and the
+end of a text are classes of their own; all other words share classes with
+words about as frequent. Every word of the training texts has a vector, however
+many there are.
 
 Frequencies and the pairs to learn from are counted over every training
-document. The counts of frequent words go to all tasks; rarer words, of which
-there is no bound, meet their counts in a join.
+document. Classes are learned at once, the words within them in parallel from
+counts that stay distributed. The vectors of frequent words go to all tasks;
+rarer words, of which there is no bound, meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -26,8 +28,16 @@ from linewise.llm.tables import read_table, remainder, stored
 from linewise.llm.tokens import Words, slices, words
 
 MODEL_WORDS = 1022
-OTHER, END = MODEL_WORDS, MODEL_WORDS + 1
-CLASSES = MODEL_WORDS + 2
+END = MODEL_WORDS
+# Further classes, which share out the other words by frequency. The last one
+# also holds the words that no training text has.
+SHARED_CLASSES = 256
+CLASSES = MODEL_WORDS + 1 + SHARED_CLASSES
+RAREST = CLASSES - 1
+# Within a class, words are predicted from groups of classes that are followed by much the same.
+CONTEXTS, CONTEXT_DIMENSIONS = 128, 24
+# A word is taken to have been seen so many more times, in the contexts usual for its class.
+USUAL_CONTEXTS = 5
 # So many words, the most frequent ones, are looked up in every task.
 FREQUENT_WORDS = 1 << 18
 HELD_OUT_FOLDS = 5
@@ -47,10 +57,10 @@ class Vocabulary:
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count (0 if not in this table) and model class of each word."""
         if not len(self.code):
-            return np.zeros(len(codes), np.int64), np.full(len(codes), OTHER)
+            return np.zeros(len(codes), np.int64), np.full(len(codes), RAREST)
         at = np.minimum(np.searchsorted(self.code, codes), len(self.code) - 1)
         found = self.code[at] == codes
-        return np.where(found, self.count[at], 0), np.where(found, self.model_class[at], OTHER)
+        return np.where(found, self.count[at], 0), np.where(found, self.model_class[at], RAREST)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -79,10 +89,15 @@ def frequent_vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toPandas()
     codes = top["code"].to_numpy(np.int64).view(np.uint64)
+    n = top["n"].to_numpy(np.int64)
     order = np.argsort(codes)
+    # Shared classes hold equally many tokens each.
+    before = np.cumsum(n) - n - n[:MODEL_WORDS].sum()
+    shared = END + 1 + before * SHARED_CLASSES // max(1, totals[0] - int(n[:MODEL_WORDS].sum()))
+    rank = np.arange(len(n))
     # The end of a text is a token too.
-    return Vocabulary(codes[order], top["n"].to_numpy(np.int64)[order],
-                      np.where(order < MODEL_WORDS, order, OTHER), totals[0] + n_texts, totals[1] + (n_texts > 0), n_texts)
+    return Vocabulary(codes[order], n[order], np.where(rank < MODEL_WORDS, rank, shared)[order],
+                      totals[0] + n_texts, totals[1] + (n_texts > 0), n_texts)
 
 
 def token_classes(found: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +156,195 @@ def train_model(pairs: np.ndarray, dimensions: int = 24, noise_ratio: int = 20,
     return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
 
 
+@dataclass
+class Contexts:
+    """Groups of classes as contexts: the group of each class, how often each precedes a class, and their vectors."""
+
+    group: np.ndarray
+    share: np.ndarray
+    vectors: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, table: np.ndarray, pairs: np.ndarray) -> Contexts:
+        """Groups classes around the most frequent ones by what ``table`` expects after them."""
+        follows = 10 ** (table / 2)
+        centres = np.argsort(-pairs.sum(1), kind="stable")[:CONTEXTS]
+        group = np.argmax(follows @ follows[centres].T, axis=1)
+        before = np.zeros((CONTEXTS, CLASSES))
+        np.add.at(before, group, pairs)
+        before += 1e-3 / CONTEXTS
+        return cls(group, (before / before.sum(0)).T.astype(np.float32))
+
+    def scores(self, words_: np.ndarray) -> np.ndarray:
+        """For rows of word vectors: how much likelier each context makes the word, as a natural logarithm."""
+        words_ = words_.astype(np.float32)
+        return words_[:, :-1] @ self.vectors.T + words_[:, -1:]
+
+
+def previous_classes(found: Words, tokens: np.ndarray) -> np.ndarray:
+    """The class of the token before each word."""
+    return np.append(END, tokens[:-1])[np.arange(len(found.code)) + found.text_of]
+
+
+def count_contexts(texts: DataFrame, vocabulary: Vocabulary, contexts: Contexts) -> DataFrame:
+    """``(code, context, n)``: how often words of shared classes follow each context, in parts to be added up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_waiting = [], 0
+
+        def merged() -> pa.RecordBatch:
+            code, context = (np.concatenate(c) for c in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *waiting))
+            # Equal pairs come to stand together.
+            order = np.lexsort((context, code))
+            code, context = code[order], context[order]
+            new = np.flatnonzero(np.append(True, (np.diff(code) != 0) | (np.diff(context) != 0))[:len(code)])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(code[new].view(np.int64)), pa.array(context[new].astype(np.int16)),
+                 pa.array(np.diff(np.append(new, len(code))))], ["code", "context", "n"])
+
+        for part in slices(batches, "text"):
+            found = words(part.column("text"), lower=True)
+            classes = vocabulary.look_up(found.code)[1]
+            shared = classes > END
+            before = previous_classes(found, token_classes(found, classes)[0])
+            waiting.append((found.code[shared], contexts.group[before[shared]]))
+            n_waiting += int(shared.sum())
+            if n_waiting > 4_000_000:
+                yield merged()
+                waiting, n_waiting = [], 0
+        yield merged()
+
+    return texts.select("text").mapInArrow(count, "code long, context short, n long")
+
+
+def with_usual(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The share of each context before each word, drawn towards what is usual for its class where it is rarely seen."""
+    return (counts + USUAL_CONTEXTS * usual) / (counts.sum(1, keepdims=True) + USUAL_CONTEXTS)
+
+
+def train_words(counts: np.ndarray, usual: np.ndarray, vectors: np.ndarray, noise_ratio: int = 20, steps: int = 40,
+                rate: float = 0.2) -> np.ndarray:
+    """Vectors, the bias last, that tell each word's contexts from those ``usual`` for its class.
+
+    Noise-contrastive like :func:`train_model`, with the contexts' vectors given, so each word is learned by itself.
+    """
+    real_share = with_usual(counts, usual).astype(np.float32)
+    both = real_share + noise_ratio * usual
+    inputs = np.hstack([vectors, np.ones((len(vectors), 1), np.float32)])
+    learned = np.zeros((len(counts), inputs.shape[1]), np.float32)
+    slow, square = np.zeros_like(learned), np.zeros_like(learned)
+    for step in range(1, steps + 1):
+        real = 1 / (1 + noise_ratio * np.exp(-np.clip(learned @ inputs.T, -30, 30)))
+        g = (real_share - both * real) @ inputs
+        slow += 0.1 * (g - slow)
+        square += 0.01 * (g * g - square)
+        learned += rate * (1 - step / steps) * (slow / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    return learned.astype(np.float16)
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), CONTEXT_DIMENSIONS + 1)
+
+
+def words_with_contexts(counts: DataFrame) -> DataFrame:
+    """``(code, contexts, times)``: one row for each word of :func:`count_contexts`."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, context, n = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def gathered(end: int) -> pa.RecordBatch:
+            known, at = np.unique(code[:end], return_inverse=True)
+            cells, of = np.unique(at * CONTEXTS + context[:end], return_inverse=True)
+            first = pa.array(np.searchsorted(cells, np.arange(len(known) + 1) * CONTEXTS).astype(np.int32))
+            times = np.bincount(of, n[:end], len(cells)).astype(np.int64)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(known), pa.ListArray.from_arrays(first, pa.array((cells % CONTEXTS).astype(np.int16))),
+                 pa.ListArray.from_arrays(first, pa.array(times))], ["code", "contexts", "times"])
+
+        for batch in batches:
+            code, context, n = (np.append(old, np.asarray(new)) for old, new in zip((code, context, n), batch.columns))
+            if len(code) > 1 << 17:
+                # The last word may go on in the next batch.
+                end = int(np.searchsorted(code, code[-1]))
+                yield gathered(end)
+                code, context, n = code[end:], context[end:], n[end:]
+        yield gathered(len(code))
+
+    return counts.repartition("code").sortWithinPartitions("code").mapInArrow(
+        gather, "code long, contexts array<short>, times array<long>")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and how often each follows each context, some at a time."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, 1024):
+            part = batch.slice(a, 1024)
+            contexts, times = part.column("contexts"), part.column("times")
+            row = np.repeat(np.arange(part.num_rows), np.diff(np.asarray(contexts.offsets)))
+            seen = np.bincount(row * CONTEXTS + np.asarray(contexts.flatten()), np.asarray(times.flatten()), part.num_rows * CONTEXTS)
+            yield np.asarray(part.column("code")), seen.reshape(-1, CONTEXTS)
+
+
+def context_vectors(known: DataFrame, vocabulary: Vocabulary, contexts: Contexts) -> np.ndarray:
+    """The directions in which contexts differ most in the words of a class that follow them."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CONTEXTS, CONTEXTS))
+        for code, seen in _blocks(batches):
+            usual = contexts.share[vocabulary.look_up(code.view(np.uint64))[1]]
+            unusual = np.log(with_usual(seen, usual) / usual)
+            unusual -= unusual.mean(1, keepdims=True)
+            total += (unusual * seen.sum(1, keepdims=True)).T @ unusual
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
+
+    found = known.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(CONTEXTS * CONTEXTS)
+    total[found["cell"].to_numpy(np.int64)] = found["value"]
+    leading = np.linalg.eigh(total.reshape(CONTEXTS, CONTEXTS))[1][:, -CONTEXT_DIMENSIONS:]
+    return (leading * np.sqrt(CONTEXTS)).astype(np.float32)
+
+
+def learn_words(known: DataFrame, vocabulary: Vocabulary, contexts: Contexts) -> DataFrame:
+    """``(code, n, frequent, vector)`` of every word that shares its class."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, seen in _blocks(batches):
+            count, classes = vocabulary.look_up(code.view(np.uint64))
+            vectors = train_words(seen, contexts.share[classes], contexts.vectors)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(code), pa.array(seen.sum(1).astype(np.int64)), pa.array(count > 0),
+                 pa.array([v.tobytes() for v in vectors], pa.binary())], ["code", "n", "frequent", "vector"])
+
+    return known.mapInArrow(learn, "code long, n long, frequent boolean, vector binary")
+
+
+def class_totals(learned: DataFrame, vocabulary: Vocabulary, contexts: Contexts) -> np.ndarray:
+    """log10 of what the words of each class add up to after each context, by which their scores are normalised."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES, CONTEXTS))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            classes = vocabulary.look_up(np.asarray(batch.column("code")).view(np.uint64))[1]
+            order = np.argsort(classes, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(classes[order]) != 0))
+            weighted = np.exp(contexts.scores(_vectors(batch.column("vector")))) * (np.asarray(batch.column("n"))[:, None] + 0.5)
+            total[classes[order][first]] += np.add.reduceat(weighted[order], first)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "value"])
+
+    found = (learned.select("code", "n", "vector").mapInArrow(add, "cell long, value double")
+             .groupBy("cell").agg(F.sum("value").alias("value")).toPandas())
+    total = np.zeros(CLASSES * CONTEXTS)
+    total[found["cell"].to_numpy(np.int64)] = found["value"]
+    total = total.reshape(CLASSES, CONTEXTS)
+    # Words outside the training texts share the mass of one more distinct word.
+    total[RAREST] += 0.5
+    # A class of one word, or of none, needs no choice.
+    return np.log10(np.where(total > 0, total, 1))
+
+
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Adds to each ``doc_id`` the log-probability of its whole text.
 
@@ -152,14 +356,21 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(count_words(training), "language-model")
     vocabulary = frequent_vocabulary(counts, training.count())
-    table = train_model(count_pairs(training, vocabulary))
+    pairs = count_pairs(training, vocabulary)
+    table = train_model(pairs)
+    contexts = Contexts.of(table, pairs)
+    known = stored(words_with_contexts(count_contexts(training, vocabulary, contexts)), "language-model")
+    contexts.vectors = context_vectors(known, vocabulary, contexts)
+    learned = stored(learn_words(known, vocabulary, contexts), "language-model")
+    totals = class_totals(learned, vocabulary, contexts)
     v = vocabulary
-    in_model = v.model_class != OTHER
-    n_other = v.n_tokens - v.n_texts - int(v.count[in_model].sum())
-    v_other = v.n_distinct - (v.n_texts > 0) - int(in_model.sum())
+    frequent = learned.where("frequent").select("code", "vector").toArrow().combine_chunks()
+    vectors = np.zeros((len(v.code), CONTEXT_DIMENSIONS + 1), np.float16)
+    if frequent.num_rows:
+        vectors[np.searchsorted(v.code, frequent["code"].to_numpy().view(np.uint64))] = _vectors(frequent["vector"])
+    del frequent
     # Words outside the training texts share the mass of one more distinct word.
     base_floor = np.log10(v.n_tokens + 0.5 * (v.n_distinct + 1))
-    other_floor = np.log10(n_other + 0.5 * (v_other + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -170,8 +381,13 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             model = np.bincount(text_of, table[np.append(END, tokens[:-1]), tokens], n)
             rare = count == 0
             logs = np.where(rare, 0, np.log10(count + 0.5))
-            other = classes == OTHER
-            model += np.bincount(found.text_of[other], logs[other] - other_floor, n)
+            context = contexts.group[previous_classes(found, tokens)]
+            shared = classes > END
+            model += np.bincount(found.text_of[shared], (logs - totals[classes, context])[shared], n)
+            shared &= ~rare
+            of_word = vectors[np.searchsorted(v.code, found.code[shared])].astype(np.float32)
+            fit = np.einsum("ij,ij->i", of_word[:, :-1], contexts.vectors[context[shared]]) + of_word[:, -1]
+            model += np.bincount(found.text_of[shared], fit / np.log(10), n)
             base = np.bincount(found.text_of, logs, n) + np.log10(v.n_texts + 0.5) - (found.count + 1) * base_floor
             known = np.bincount(found.text_of[~rare], minlength=n) + (v.n_texts > 0)
             # Rows that share an id are told apart by their words, equal rows are divided again at the end.
@@ -184,21 +400,32 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([ids, ids.take(pa.array(at))]), pa.array(np.append(marks, marks[at])),
                  pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found.code[rare].view(np.int64))]),
+                 pa.concat_arrays([pa.nulls(n, pa.int16()), pa.array(context[rare].astype(np.int16))]),
                  pa.concat_arrays([pa.array(found.count + 1), pa.nulls(len(at), pa.int64())]),
                  pa.concat_arrays([pa.array(known), pa.nulls(len(at), pa.int64())]),
                  pa.concat_arrays([pa.array(base), none]), pa.concat_arrays([pa.array(model), none])],
-                ["doc_id", "mark", "code", "n_tokens", "n_known", "base_score", "score"])
+                ["doc_id", "mark", "code", "context", "n_tokens", "n_known", "base_score", "score"])
 
     scored = stored(documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, mark long, code long, n_tokens long, n_known long, base_score double, score double"),
+        score, "doc_id long, mark long, code long, context short, n_tokens long, n_known long, base_score double, score double"),
         "language-model")
-    rare = (scored.where("code is not null").select("doc_id", "mark", "code").join(counts, "code", "left")
+
+    @F.arrow_udf("double")
+    def fit_of(vector: pa.Array, context: pa.Array) -> pa.Array:
+        of_word = _vectors(vector).astype(np.float32)
+        fit = np.einsum("ij,ij->i", of_word[:, :-1], contexts.vectors[np.asarray(context)]) + of_word[:, -1]
+        return pa.array((fit / np.log(10)).astype(np.float64))
+
+    unseen = F.lit(bytes(2 * (CONTEXT_DIMENSIONS + 1)))
+    rare = (scored.where("code is not null").select("doc_id", "mark", "code", "context")
+            .join(learned.where("not frequent").select("code", "n", "vector"), "code", "left")
             .select("doc_id", "mark", F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("part"),
+                    fit_of(F.coalesce("vector", unseen), "context").alias("fit"),
                     F.col("n").isNotNull().cast("long").alias("n_known")))
-    whole = scored.where("code is null").drop("code")
+    whole = scored.where("code is null").drop("code", "context")
     together = (whole.withColumn("copies", F.lit(1))
                 .unionByName(rare.select("doc_id", "mark", "n_known", F.col("part").alias("base_score"),
-                                         F.col("part").alias("score")), allowMissingColumns=True)
+                                         (F.col("part") + F.col("fit")).alias("score")), allowMissingColumns=True)
                 .groupBy("doc_id", "mark")
                 .agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
     return together.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(

@@ -129,6 +129,43 @@ def test_language_model_is_normalised():
     assert np.allclose((10 ** table).sum(1), 1)
 
 
+def test_rare_words_are_predicted_from_the_word_before(spark, monkeypatch):
+    # Too few words are sent to all tasks, so most are looked up in a join.
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1500)
+    common = [f"c{i}" for i in range(language_model.MODEL_WORDS - 2)]
+    rng = random.Random(4)
+    texts = [" ".join(common) for _ in range(30)]
+    for _ in range(6):
+        for first in ("red", "blue"):
+            texts += [" ".join(f"{first} {first[0]}{i} {rng.choice(common)}" for i in range(j, j + 100)) for j in range(0, 1000, 100)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [f"{first} {kind}{i}" for first in ("red", "blue") for kind in "rb" for i in range(1000)]
+    got = {r.doc_id: r.score for r in language_model.score_texts(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), training).collect()}
+    score = {text: got[i] for i, text in enumerate(asked)}
+    # Log10 of how much likelier the right colour makes both words than the wrong one.
+    gains = [score[f"red r{i}"] + score[f"blue b{i}"] - score[f"blue r{i}"] - score[f"red b{i}"] for i in range(1000)]
+    assert sum(gains) / len(gains) > 0.6 and sum(g > 0 for g in gains) > 950
+
+
+def test_all_words_share_one_probability(spark, monkeypatch):
+    import numpy as np
+    table = np.random.default_rng(1).random((language_model.CLASSES,) * 2)
+    table /= table.sum(1, keepdims=True)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1500)
+    monkeypatch.setattr(language_model, "train_model", lambda pairs: np.log10(table))
+    rng = random.Random(2)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.3)) % 4000}" for _ in range(1500)) for _ in range(20)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = sorted({w for t in texts for w in t.split()})
+    got = language_model.score_texts(spark.createDataFrame(list(enumerate([*known, "new"])), "doc_id long, text string"), training)
+    vocabulary = language_model.frequent_vocabulary(language_model.count_words(training), len(texts))
+    used = np.union1d(vocabulary.model_class, language_model.RAREST)
+    # Each text is one word and its end, so the words of a class add up to the class.
+    expected = table[language_model.END, used] @ table[used, language_model.END]
+    assert len(known) > 2000 and math.isclose(sum(10 ** r.score for r in got.collect()), expected, rel_tol=1e-3)
+
+
 def test_classifiers_on_unseen_documents(spark):
     rng = random.Random(8)
     rows, labels = [], []
