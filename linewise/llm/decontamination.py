@@ -9,6 +9,8 @@ the rare words that carry its answer must be there.
 
 Before the projection, passages are passed over whose weight lies mostly in
 words that no item has: their cosine with any item can't reach the threshold.
+Items shorter than a passage are also compared with passages of their own length,
+one from every word on, as they would fill too little of a longer one.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from linewise.llm.tables import read_table, stored
 from linewise.llm.tokens import slices, words
 
 PASSAGE_WORDS = 16
+# Shorter items are not searched: such few words prove nothing.
+FEWEST_WORDS = 4
 STEP_WORDS = 4
 DIMENSIONS, OVERSAMPLING = 40, 8
 # The decomposition is fitted to at most this many documents, those whose ids
@@ -86,10 +90,10 @@ class Items:
     def term_weights(self) -> np.ndarray:
         return np.append(self.weights[_counter(self.vocabulary)], 0).astype(np.float32)
 
-    def project(self, terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Latent unit vectors of the passages of ``terms`` that start at ``starts``."""
+    def project(self, terms: np.ndarray, starts: np.ndarray, length: int = PASSAGE_WORDS) -> np.ndarray:
+        """Latent unit vectors of the passages of ``length`` words of ``terms`` that start at ``starts``."""
         latent = np.zeros((len(starts), self.projection.shape[1]), np.float32)
-        for j in range(PASSAGE_WORDS):
+        for j in range(length):
             at = starts + j
             latent += self.projection[np.where(at < len(terms), terms[np.minimum(at, len(terms) - 1)], len(self.vocabulary))]
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
@@ -190,41 +194,55 @@ def _search(documents: DataFrame, rows: list, weights: np.ndarray) -> DataFrame:
         rarest = np.argsort(-weights[_counter(own)], kind="stable")[:max(1, len(own) // 4)]
         answers.append(set(own[rarest].tolist()))
 
+    # Length of the passages, words from one to the next, words around them that may belong to the item,
+    # the items' passages with the items they belong to, and the weights of the items' words.
+    searches = [(PASSAGE_WORDS, STEP_WORDS, None, items.passages, items.item_of, item_weights)]
+    for length in range(FEWEST_WORDS, PASSAGE_WORDS):
+        chosen = item_lengths[items.item_of] == length
+        if chosen.any():
+            own = np.zeros_like(item_weights)
+            terms = items.terms(np.concatenate([c for c in items.codes if len(c) == length]))
+            own[terms] = item_weights[terms]
+            # Their first passage is the whole item.
+            searches.append((length, 1, length // 4, items.passages[chosen], items.item_of[chosen], own))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             texts = words(part.column("text"), lower=True)
             terms = items.terms(texts.code)
-            known, total = (np.append(0, np.cumsum(w ** 2, dtype=np.float64))
-                            for w in (item_weights[terms], weights[_counter(texts.code)]))
-            starts = np.arange(0, len(texts.code), STEP_WORDS)
-            ends = np.minimum(starts + PASSAGE_WORDS, len(texts.code))
-            shared = (known[ends] - known[starts]) / np.maximum(total[ends] - total[starts], 1e-9)
-            starts = starts[shared >= LEAST_COSINE ** 2]
-            latent = items.project(terms, starts)
+            total = np.append(0, np.cumsum(weights[_counter(texts.code)] ** 2, dtype=np.float64))
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for a in range(0, len(starts), 2048):
-                at, passage = np.nonzero(latent[a:a + 2048] @ items.passages.T >= LEAST_COSINE)
-                pair = np.unique(starts[a + at] * len(items.ids) + items.item_of[passage])
-                near, item_at = pair // len(items.ids), pair % len(items.ids)
-                shared = np.zeros(len(pair), np.int64)
-                for j in range(PASSAGE_WORDS):
-                    word = item_at * width + terms[np.minimum(near + j, len(terms) - 1)]
-                    shared += item_words[np.minimum(np.searchsorted(item_words, word), len(item_words) - 1)] == word
-                likely = shared >= np.minimum(LEAST_SHARED, item_lengths[item_at] // 2)
-                for start, item in zip(near[likely].tolist(), item_at[likely].tolist()):
-                    codes = items.codes[item]
-                    # The passage may lie anywhere in the item, but in one text.
-                    for text in range(np.searchsorted(texts.first, start, "right") - 1,
-                                      np.searchsorted(texts.first, min(start + PASSAGE_WORDS, len(texts.code)), "left")):
-                        low = max(start - len(codes), texts.first[text])
-                        region = texts.code[low:min(start + PASSAGE_WORDS + len(codes), texts.first[text + 1])].tolist()
-                        if len(codes) < 4 or best.get((text, item), (0,))[0] == 1:
-                            continue
-                        if len(answers[item].intersection(region)) < LEAST_ANSWER * len(answers[item]):
-                            continue
-                        share = in_common_order(codes.tolist(), region) / len(codes)
-                        if share >= LEAST_IN_ORDER and share > best.get((text, item), (0,))[0]:
-                            best[text, item] = share, int(start - texts.first[text])
+            for length, step, around, passages, item_of, known_weights in searches:
+                known = np.append(0, np.cumsum(known_weights[terms] ** 2, dtype=np.float64))
+                starts = np.arange(0, len(texts.code), step)
+                ends = np.minimum(starts + length, len(texts.code))
+                shared = (known[ends] - known[starts]) / np.maximum(total[ends] - total[starts], 1e-9)
+                starts = starts[shared >= LEAST_COSINE ** 2]
+                for a in range(0, len(starts), 2048):
+                    latent = items.project(terms, starts[a:a + 2048], length)
+                    at, passage = np.nonzero(latent @ passages.T >= LEAST_COSINE)
+                    pair = np.unique(starts[a + at] * len(items.ids) + item_of[passage])
+                    near, item_at = pair // len(items.ids), pair % len(items.ids)
+                    shared = np.zeros(len(pair), np.int64)
+                    for j in range(length):
+                        word = item_at * width + terms[np.minimum(near + j, len(terms) - 1)]
+                        shared += item_words[np.minimum(np.searchsorted(item_words, word), len(item_words) - 1)] == word
+                    likely = shared >= np.minimum(LEAST_SHARED, item_lengths[item_at] // 2)
+                    for start, item in zip(near[likely].tolist(), item_at[likely].tolist()):
+                        codes = items.codes[item]
+                        beside = len(codes) if around is None else around
+                        # The passage may lie anywhere in the item, but in one text.
+                        for text in range(np.searchsorted(texts.first, start, "right") - 1,
+                                          np.searchsorted(texts.first, min(start + length, len(texts.code)), "left")):
+                            low = max(start - beside, texts.first[text])
+                            region = texts.code[low:min(start + length + beside, texts.first[text + 1])].tolist()
+                            if len(codes) < FEWEST_WORDS or best.get((text, item), (0,))[0] == 1:
+                                continue
+                            if len(answers[item].intersection(region)) < LEAST_ANSWER * len(answers[item]):
+                                continue
+                            share = in_common_order(codes.tolist(), region) / len(codes)
+                            if share >= LEAST_IN_ORDER and share > best.get((text, item), (0,))[0]:
+                                best[text, item] = share, int(start - texts.first[text])
             ids = part.column("doc_id").to_pylist()
             hits = [(ids[t], items.ids[i], share, max(at, 0)) for (t, i), (share, at) in best.items()]
             yield pa.RecordBatch.from_arrays([pa.array([h[j] for h in hits], kind) for j, kind in enumerate(

@@ -104,6 +104,16 @@ def test_benchmark_items_are_found_in_other_words(spark):
     assert found[0, 7] == 1 and 0.8 < found[1, 7] < 0.9
 
 
+def test_short_benchmark_items_are_found_in_long_documents(spark):
+    items = {n: prose(n + 50, 400)[-n:] for n in range(5, 16)}
+    items = {n: [f"{w}.{n}" if i % 2 else w for i, w in enumerate(item)] for n, item in items.items()}
+    texts = {n: " ".join(prose(n, 101 + n) + item + prose(n + 20, 90)) for n, item in items.items()}
+    documents = spark.createDataFrame([*texts.items(), (99, " ".join(prose(70, 3000)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.in_order for r in decontamination.leaked_items(documents, benchmark).collect()}
+    assert found == {(n, n): 1 for n in items}
+
+
 def test_longest_common_subsequence():
     assert decontamination.in_common_order([1, 2, 3, 4, 2], [2, 9, 3, 2, 1]) == 3
     assert decontamination.in_common_order([1], []) == 0
