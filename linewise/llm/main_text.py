@@ -4,8 +4,9 @@ Pages of one host share templates. Merged into one tree (Yi, Liu and Li,
 "Eliminating Noisy Information in Web Pages for Data Mining", 2003), a branch
 that nearly always looks and reads the same carries little information: its
 importance is the entropy of its presentation styles and of its contents over
-the host's different pages. Such branches are removed from each page, besides
-those that name themselves as menus, adverts, comments and the like.
+the host's different pages. Such branches are removed from each page. Branches
+that name themselves as menus, adverts, comments and the like are removed too,
+unless they hold much of the host's text and differ from page to page.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from linewise.llm.tables import read_table, stored
 FEWEST_PAGES = 10
 LEAST_IMPORTANCE = 0.1
 CONTENT_SHARE = 0.9
+# A branch with the name of a menu or an advert is text all the same if its
+# importance and its share of the text reach so much.
+TEXT_IMPORTANCE, TEXT_SHARE = 0.5, 0.5
 
 # Elements whose content is no text of the page.
 SKIPPED = frozenset("script style title noscript template textarea select svg math iframe object video audio canvas".split())
@@ -45,6 +49,12 @@ NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
     breadcrumbs pagination pager widget""".split())
 LAYOUT_NAMES = frozenset("nav navigation navbar menu sidebar footer header masthead topbar toolbar complementary contentinfo".split())
 CONTENT_NAMES = frozenset("content article post entry main story body text".split())
+# Words that say little about what a branch holds.
+PLAIN_NAMES = frozenset("""area bar block bottom box button buttons center column container count div form group icon icons
+    inline inner item items left link links list module outer panel right row section slot small top unit wrap wrapper
+    articles news posts stories""".split())
+# A name that starts so tells of the branch's state, as "has-related" does.
+STATE_NAMES = frozenset("has have is no not with without".split())
 
 _TOKEN = re.compile(r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>?|<[!?][^>]*>?|[^<]+|<""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -61,33 +71,51 @@ class Block:
     style: str
     text: str
     part: int
+    named_noise: bool = False
 
 
 def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is no text of the page by its tag, or hidden."""
     if tag in ("html", "body", "article", "main") and not in_article:
         return False
-    if tag in NOISE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not _MARKED.search(attributes):
+    return (tag in NOISE_TAGS or (tag == "header" and not in_article)
+            or bool(_MARKED.search(attributes) and _HIDDEN.search(attributes)))
+
+
+def _is_named_noise(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether one of an element's names is that of a menu, an advert or the like, and none is that of a text."""
+    if tag in ("html", "body", "article", "main") and not in_article or not _MARKED.search(attributes):
+        return False
+    names = [[n.lower() for n in _NAME_PARTS.findall(name)] for _, value in _NAMED.findall(attributes)
+             for name in value.strip("\"'").split()]
+    if any(CONTENT_NAMES.intersection(name) and not NOISE_NAMES.intersection(name) for name in names):
+        return False
+    return any(_names_noise(name, in_article) for name in names)
+
+
+def _names_noise(name: list[str], in_article: bool) -> bool:
+    """Whether the words of a name mean noise: "post-comments" and "related-posts" do, "share-price" does not."""
+    noise = NOISE_NAMES if in_article else NOISE_NAMES | LAYOUT_NAMES
+    if not noise.intersection(name) or name[0] in STATE_NAMES:
         return False
-    names = {n.lower() for _, value in _NAMED.findall(attributes) for n in _NAME_PARTS.findall(value)}
-    layout = names & LAYOUT_NAMES and not names & CONTENT_NAMES and not in_article
-    return bool(names & NOISE_NAMES or layout or _HIDDEN.search(attributes))
+    telling = [n for n in name if n not in PLAIN_NAMES]
+    return telling[-1] in noise or noise.union(CONTENT_NAMES).issuperset(telling)
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without branches that are marked as something other than text."""
+    """The blocks of a page in order, without elements that are hidden or never text. Noise names are noted."""
     blocks: list[Block] = []
-    # Open elements: tag, branch, whether it is noise, part (2 in an article, 1 in the main part, else 0).
-    stack = [("", "", False, 0)]
+    # Open elements: tag, branch, whether it is noise, part (2 in an article, 1 in the main part, else 0),
+    # whether it has a noise name.
+    stack = [("", "", False, 0, False)]
     text: list[str] = []
     at, end = 0, len(page)
 
     def flush() -> None:
         words = " ".join("".join(text).split()) if text else ""
         if words:
-            tag, branch, _, part = stack[-1]
-            blocks.append(Block(branch, tag, words, part))
+            tag, branch, _, part, named = stack[-1]
+            blocks.append(Block(branch, tag, words, part, named))
         text.clear()
 
     while at < end:
@@ -124,12 +152,13 @@ def page_blocks(page: str) -> list[Block]:
                     break
                 if stack[i][0] in HOLDERS:
                     break
-        _, branch, noise, part = stack[-1]
+        _, branch, noise, part, named = stack[-1]
         attributes = token[3]
         own_noise = _is_noise(tag, attributes, part == 2)
-        if noise and part == 0 and tag in ("article", "main") and not own_noise:
+        own_named = _is_named_noise(tag, attributes, part == 2)
+        if part == 0 and tag in ("article", "main") and not own_noise:
             # An article does not stand in a menu: the menu was not closed.
-            noise = False
+            noise = named = False
         if tag == "article":
             part = 2
         elif part == 0 and (tag == "main" or "role" in attributes and re.search(r"role\s*=\s*[\"']?main\b", attributes)):
@@ -138,16 +167,18 @@ def page_blocks(page: str) -> list[Block]:
             names = "".join(sorted("." + re.sub(r"\d+", "", value.strip("\"'")) for key, value in _NAMED.findall(attributes)
                                    if key.lower() == "class")) if "class" in attributes else ""
             branch = f"{branch}/{tag}{names}"
-        stack.append((tag, branch, noise or own_noise, part))
+        stack.append((tag, branch, noise or own_noise, part, named or own_named))
     flush()
     return blocks
 
 
-def main_blocks(blocks: list[Block], unimportant: set[str] = frozenset()) -> list[str]:
+def main_blocks(blocks: list[Block], unimportant: set[str] = frozenset(), texts: set[str] = frozenset()) -> list[str]:
     """The texts of the page's article, else of its main part, else of the page, without unimportant branches.
 
     Branches that hold more than half of the text stay: they are the page.
+    Those with a noise name go unless they are among ``texts`` or all there is.
     """
+    blocks = [b for b in blocks if not b.named_noise or b.branch in texts] or blocks
     best = max((b.part for b in blocks), default=0)
     blocks = [b for b in blocks if b.part == best]
     kept = [b for b in blocks if b.branch not in unimportant]
@@ -161,8 +192,9 @@ def host(url: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``(site, branches)``: per host, the branches of its style tree that carry little information.
+def judged_branches(pages: DataFrame) -> DataFrame:
+    """``(site, branches, texts)``: per host, the branches of its style tree that carry little information, and
+    those that carry much and hold most of the text.
 
     Pages with the same text count once, so that copies of an article do not
     make it look like a template.
@@ -181,27 +213,34 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
                     texts.setdefault(b.branch, []).append(b.text)
                     styles.setdefault(b.branch, []).append(b.style)
                 whole = mark("\n".join(t for ts in texts.values() for t in ts))
-                rows += [(site, k, mark(" ".join(styles[k])), mark("\n".join(t)), whole) for k, t in texts.items()]
+                size = sum(len(t) for ts in texts.values() for t in ts)
+                rows += [(site, k, mark(" ".join(styles[k])), mark("\n".join(t)), whole, sum(map(len, t)) / size)
+                         for k, t in texts.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5,
-                                                [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()])],
-                ["site", "branch", "style", "content", "page"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6,
+                                                [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()])],
+                ["site", "branch", "style", "content", "page", "share"])
 
     seen = (pages.where(host(F.col("url")).isNotNull()).select(host(F.col("url")).alias("site"), "html")
-            .mapInArrow(describe, "site string, branch string, style long, content long, page long").distinct())
+            .mapInArrow(describe, "site string, branch string, style long, content long, page long, share double")
+            .distinct())
     branch = ["site", "branch"]
 
     def entropy(of: str) -> DataFrame:
         # 0 if all pages are alike, 1 if all differ.
         n = F.col("n")
-        return (seen.groupBy(*branch, of).agg(F.count("*").alias("n")).groupBy(*branch)
-                .agg(F.sum("n").alias("n_pages"), (F.sum(n * F.ln(n)) / F.sum("n")).alias("same"))
+        return (seen.groupBy(*branch, of).agg(F.count("*").alias("n"), F.sum("share").alias("share")).groupBy(*branch)
+                .agg(F.sum("n").alias("n_pages"), (F.sum("share") / F.sum("n")).alias("share"), (F.sum(n * F.ln(n)) / F.sum("n")).alias("same"))
                 .where(F.col("n_pages") >= FEWEST_PAGES)
-                .select(*branch, (1 - F.col("same") / F.ln("n_pages")).alias(f"{of}_entropy")))
+                .select(*branch, (1 - F.col("same") / F.ln("n_pages")).alias(f"{of}_entropy"),
+                        F.col("share").alias(f"{of}_share")))
 
     importance = CONTENT_SHARE * F.col("content_entropy") + (1 - CONTENT_SHARE) * F.col("style_entropy")
-    return (entropy("content").join(entropy("style"), branch).where(importance < LEAST_IMPORTANCE)
-            .groupBy("site").agg(F.collect_set("branch").alias("branches")))
+    little = importance < LEAST_IMPORTANCE
+    much = (importance >= TEXT_IMPORTANCE) & (F.col("content_share") >= TEXT_SHARE)
+    return (entropy("content").join(entropy("style"), branch).where(little | much)
+            .groupBy("site").agg(F.collect_set(F.when(little, F.col("branch"))).alias("branches"),
+                                 F.collect_set(F.when(much, F.col("branch"))).alias("texts")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -213,13 +252,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def text_of(pages_: pa.Array, branches: pa.Array) -> pa.Array:
-        return pa.array(["\n".join(main_blocks(page_blocks(p or ""), set(b or ()))).encode("utf-8", "replace").decode()
-                         for p, b in zip(pages_.to_pylist(), branches.to_pylist())], pa.string())
+    def text_of(pages_: pa.Array, branches: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(["\n".join(main_blocks(page_blocks(p or ""), set(b or ()), set(t or ()))).encode("utf-8", "replace").decode()
+                         for p, b, t in zip(pages_.to_pylist(), branches.to_pylist(), texts.to_pylist())], pa.string())
 
-    sites = stored(unimportant_branches(pages), "main-text")
+    sites = stored(judged_branches(pages), "main-text")
     return (pages.join(sites, host(F.col("url")) == F.col("site"), "left")
-            .withColumn("text", text_of("html", "branches")).drop("site", "branches"))
+            .withColumn("text", text_of("html", "branches", "texts")).drop("site", "branches", "texts"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

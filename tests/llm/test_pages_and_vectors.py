@@ -36,6 +36,23 @@ def test_main_text_of_a_page():
     assert main_text.page_blocks("") == []
 
 
+def test_names_alone_do_not_remove_text(spark):
+    def text(page: str) -> list[str]:
+        return main_text.main_blocks(main_text.page_blocks(page))
+
+    assert text('<div class="article-body has-related">story</div><div class="related-links">more</div>') == ["story"]
+    assert text('<article><p>story</p><div class="share-price">12.50</div><div class="share-buttons">send</div></article>') == [
+        "story", "12.50"]
+    for name in ("post-comments", "related-posts", "site-footer", "adBanner", "comment-body"):
+        assert text(f'<div>story</div><div class="{name}">more</div>') == ["story"]
+    # On this site the text stands in a branch with the name of something else.
+    pages = [(i, "http://site.example/p", f"<div class='widget'>story {i} is long enough to read</div><div class='ad'>buy {i}</div><div>by me</div>")
+             for i in range(12)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(table).collect()}
+    assert got == {i: f"story {i} is long enough to read" for i in range(12)}
+
+
 def test_branches_that_repeat_on_a_site_are_removed(spark):
     pages = [(i, "http://site.example/p", f"<body><div class='box'>Read our terms</div><div class='t'>story {i} is long enough</div>")
              for i in range(12)]
