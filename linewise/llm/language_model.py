@@ -87,9 +87,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 def frequent_vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     """The bounded part of the vocabulary that every task holds."""
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toPandas()
-    codes = top["code"].to_numpy(np.int64).view(np.uint64)
-    n = top["n"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toArrow()
+    codes = top["code"].to_numpy().view(np.uint64)
+    n = top["n"].to_numpy()
     order = np.argsort(codes)
     # Shared classes hold equally many tokens each.
     before = np.cumsum(n) - n - n[:MODEL_WORDS].sum()
@@ -118,9 +118,9 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    found = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(CLASSES * CLASSES)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     return pairs.reshape(CLASSES, CLASSES)
 
 
@@ -297,9 +297,9 @@ def context_vectors(known: DataFrame, vocabulary: Vocabulary, contexts: Contexts
             total += (unusual * seen.sum(1, keepdims=True)).T @ unusual
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
 
-    found = known.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    found = known.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(CONTEXTS * CONTEXTS)
-    total[found["cell"].to_numpy(np.int64)] = found["value"]
+    total[found["cell"].to_numpy()] = found["value"].to_numpy()
     leading = np.linalg.eigh(total.reshape(CONTEXTS, CONTEXTS))[1][:, -CONTEXT_DIMENSIONS:]
     return (leading * np.sqrt(CONTEXTS)).astype(np.float32)
 
@@ -335,9 +335,9 @@ def class_totals(learned: DataFrame, vocabulary: Vocabulary, contexts: Contexts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "value"])
 
     found = (learned.select("code", "n", "vector").mapInArrow(add, "cell long, value double")
-             .groupBy("cell").agg(F.sum("value").alias("value")).toPandas())
+             .groupBy("cell").agg(F.sum("value").alias("value")).toArrow())
     total = np.zeros(CLASSES * CONTEXTS)
-    total[found["cell"].to_numpy(np.int64)] = found["value"]
+    total[found["cell"].to_numpy()] = found["value"].to_numpy()
     total = total.reshape(CLASSES, CONTEXTS)
     # Words outside the training texts share the mass of one more distinct word.
     total[RAREST] += 0.5
