@@ -31,6 +31,7 @@ from linewise.sources.sinks import write_table
 SIMPLE_JOBS = {
     "word_count": jobs.run_word_count,
     "word_length_histogram": jobs.run_word_length_histogram,
+    "inverted_index": jobs.run_inverted_index,
     "hot_cold_days": jobs.run_hot_cold_days,
     "max_temp_by_year": jobs.run_max_temp_by_year,
     "average_salary": jobs.run_average_salary,
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"job": targs.job, **counters}))
         return 0
 
-    names = sorted([*SIMPLE_JOBS, *MUSIC_JOBS, "deidentify_patients", "connected_components",
+    names = sorted([*SIMPLE_JOBS, *MUSIC_JOBS, "deidentify_patients", "connected_components", "patent_catalog",
                     *[f"parse:{p}" for p in PARSE_JOBS]])
     parser = argparse.ArgumentParser(prog="linewise", description="Run one job over delivered files.")
     parser.add_argument("job", choices=names)
@@ -95,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
                                           "(deidentify_patients); default: all personal ones")
     parser.add_argument("--vertices", help="list of vertices, so that those without edges count too "
                                            "(connected_components)")
-    parser.add_argument("--quarantine", help="folder for invalid lines (parse:* jobs)")
+    parser.add_argument("--quarantine", help="folder for invalid lines (parse:* jobs, patent_catalog)")
     parser.add_argument("--floor", type=int, default=None, help="lowest reported maximum (max_temp_by_year)")
     parser.add_argument("--on-invalid", default="drop", choices=("drop", "fail"),
                         help="count and drop invalid lines (default) or fail at the first one")
@@ -106,7 +107,7 @@ def main(argv: list[str] | None = None) -> int:
     fmt = args.format or ("parquet" if args.job == "connected_components" else "text")
     if args.job in SIMPLE_JOBS:
         extra = {"floor": args.floor} if args.job == "max_temp_by_year" else {}
-        if args.job not in ("word_count", "word_length_histogram"):
+        if args.job not in ("word_count", "word_length_histogram", "inverted_index"):
             extra["on_invalid"] = args.on_invalid
         counters = SIMPLE_JOBS[args.job](spark, args.input, args.output, fmt=fmt, **extra)
     elif args.job in MUSIC_JOBS:
@@ -126,8 +127,12 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if not args.quarantine:
             parser.error(f"{args.job} needs --quarantine")
-        counters = jobs.run_parse(spark, args.job.split(":", 1)[1], args.input, args.output,
-                                  args.quarantine, fmt=fmt, on_invalid=args.on_invalid)
+        if args.job == "patent_catalog":
+            counters = jobs.run_patent_catalog(spark, args.input, args.output, args.quarantine, fmt=fmt,
+                                               on_invalid=args.on_invalid)
+        else:
+            counters = jobs.run_parse(spark, args.job.split(":", 1)[1], args.input, args.output,
+                                      args.quarantine, fmt=fmt, on_invalid=args.on_invalid)
     print(json.dumps({"job": args.job, **{k: int(v) for k, v in counters.items()}}))
     return 0
 

@@ -15,7 +15,7 @@ can name the line; the others read it once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,17 @@ def run_word_length_histogram(spark: SparkSession, input_path: str, output_path:
     return observed.get
 
 
+def run_inverted_index(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> dict:
+    """Writes the search index as a table in the order of word and file, for :func:`words.look_up`.
+
+    The order lets a look-up skip every row group without its words, and
+    spreads a word that is in every file over several part files.
+    """
+    lines, observed = _observe(read_lines(spark, input_path, fmt), "inverted_index")
+    write_table(words.inverted_index(lines).orderBy("word", "source_file"), output_path)
+    return observed.get
+
+
 # --- weather, temperatures, payroll, patents ----------------------------------
 
 def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
@@ -126,6 +137,13 @@ def run_patent_pairs(spark: SparkSession, input_path: str, output_path: str, fmt
     return observed.get
 
 
+def run_patent_catalog(spark: SparkSession, input_path: str, catalog_path: str, quarantine_path: str,
+                       fmt: str = "text", on_invalid: str = DROP) -> dict:
+    """Writes every patent with its different sub-patents, and the lines that can't be paired to a quarantine."""
+    return _run_with_quarantine(parse_patent_lines(read_lines(spark, input_path, fmt)), "patent_catalog",
+                                patents.patent_catalog, catalog_path, quarantine_path, on_invalid)
+
+
 # --- music ------------------------------------------------------------------
 
 _MUSIC_OUTPUTS = {
@@ -194,6 +212,21 @@ _PARSERS = {
 }
 
 
+def _run_with_quarantine(parsed: DataFrame, name: str, compute: Callable[[DataFrame], DataFrame], output_path: str,
+                         quarantine_path: str, on_invalid: str) -> dict:
+    # The parse runs once and is cached for its two outputs, then released.
+    parsed, observed = _counted(parsed, name, on_invalid)
+    parsed = parsed.persist()
+    try:
+        write_table(compute(parsed), output_path)
+        write_table(quarantine(parsed), quarantine_path)
+    finally:
+        parsed.unpersist()
+    counts = dict(observed.get)
+    counts["n_valid"] = counts["n_lines"] - counts["n_invalid"]
+    return counts
+
+
 def run_parse(spark: SparkSession, kind: str, input_path: str, records_path: str, quarantine_path: str,
               fmt: str = "text", on_invalid: str = DROP) -> dict:
     """Parses raw lines into a typed Parquet table and a quarantine of invalid lines.
@@ -203,16 +236,8 @@ def run_parse(spark: SparkSession, kind: str, input_path: str, records_path: str
     for its two outputs (memory and disk), then released.
     """
     parse, columns = _PARSERS[kind]
-    parsed, observed = _counted(parse(read_lines(spark, input_path, fmt)), kind, on_invalid)
-    parsed = parsed.persist()
-    try:
-        write_table(valid_rows(parsed, columns), records_path)
-        write_table(quarantine(parsed), quarantine_path)
-    finally:
-        parsed.unpersist()
-    counts = dict(observed.get)
-    counts["n_valid"] = counts["n_lines"] - counts["n_invalid"]
-    return counts
+    return _run_with_quarantine(parse(read_lines(spark, input_path, fmt)), kind, lambda rows: valid_rows(rows, columns),
+                                records_path, quarantine_path, on_invalid)
 
 
 # --- graph ------------------------------------------------------------------

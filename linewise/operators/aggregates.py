@@ -90,6 +90,17 @@ def record_counters(df: DataFrame, **predicates: Column) -> DataFrame:
     )
 
 
+def top_k_per_key(df: DataFrame, keys: str | Sequence[str], k: int, order: Sequence[Column],
+                  rank_name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every key in ``order``, with a 1-based rank without gaps.
+
+    Spark cuts each task's rows to ``k`` per key before the shuffle and again
+    after it, so a key with a large share of all rows sends ``k`` rows per task.
+    """
+    ranked = df.withColumn(rank_name, F.row_number().over(Window.partitionBy(*_keys(keys)).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(rank_name) <= k)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank without gaps.
 

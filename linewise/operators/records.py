@@ -20,10 +20,10 @@ from linewise.functions.fields import (
     parse_decimal,
     parse_integer,
     parse_utc_timestamp,
-    split_fields,
     whole_minutes,
 )
 from linewise.functions.text import space_tokens
+from linewise.operators.relational import project_fields
 
 KEY_COLUMNS = ("source_file", "line_no")
 QUARANTINE_COLUMNS = ("source_file", "line_no", "text")
@@ -227,13 +227,12 @@ def parse_temperature_lines(lines: DataFrame) -> DataFrame:
     """
     if _parsed_already(lines, ("year", "temperature")):
         return lines
-    parts = split_fields(_line(lines), " ")
-    temperature = parse_integer(field(parts, 2), "int")
-    return lines.select(
+    temperature = parse_integer(F.col("degrees"), "int")
+    return project_fields(lines, " ", ["year", "degrees"]).select(
         *KEY_COLUMNS,
         "line",
-        ((F.size(parts) >= 2) & temperature.isNotNull()).alias("is_valid"),
-        field(parts, 1).alias("year"),
+        ((F.col("n_fields") >= 2) & temperature.isNotNull()).alias("is_valid"),
+        "year",
         temperature.alias("temperature"),
     )
 
@@ -253,13 +252,12 @@ def parse_salary_lines(lines: DataFrame) -> DataFrame:
     """
     if _parsed_already(lines, ("id", "amount")):
         return lines
-    parts = split_fields(_line(lines), " ")
-    amount = parse_decimal(field(parts, 2))
-    return lines.select(
+    amount = parse_decimal(F.col("paid"))
+    return project_fields(lines, " ", ["id", "paid"]).select(
         *KEY_COLUMNS,
         "line",
-        ((F.size(parts) >= 2) & amount.isNotNull()).alias("is_valid"),
-        field(parts, 1).alias("id"),
+        ((F.col("n_fields") >= 2) & amount.isNotNull()).alias("is_valid"),
+        "id",
         amount.alias("amount"),
     )
 

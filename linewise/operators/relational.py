@@ -29,7 +29,9 @@ def project_fields(lines: DataFrame, separator: str, names: Sequence[str],
     parts = split_fields(F.coalesce(F.col("line"), F.lit("")), separator)
     positions = list(positions or range(1, len(names) + 1))
     return lines.select(
-        "*",
+        "source_file",
+        "line_no",
+        "line",
         F.size(parts).alias("n_fields"),
         *[field(parts, p).alias(n) for n, p in zip(names, positions)],
     )
@@ -66,16 +68,20 @@ def filter_flags(df: DataFrame, **flags: int) -> DataFrame:
     return df.where(condition)
 
 
-def filter_threshold(df: DataFrame, column: str, above: float | None = None,
-                     below: float | None = None) -> DataFrame:
-    """Rows strictly above and/or below a threshold; NaN and NULL never match."""
-    value = F.col(column)
+def beyond(value: Column, above: float | None = None, below: float | None = None) -> Column:
+    """Whether a double is strictly above and/or below a threshold; NaN and NULL never are."""
     condition = ~F.isnan(value)
     if above is not None:
         condition = condition & (value > above)
     if below is not None:
         condition = condition & (value < below)
-    return df.where(F.coalesce(condition, F.lit(False)))
+    return F.coalesce(condition, F.lit(False))
+
+
+def filter_threshold(df: DataFrame, column: str, above: float | None = None,
+                     below: float | None = None) -> DataFrame:
+    """Rows whose ``column`` is :func:`beyond` the thresholds; without any, only NaN and NULL go."""
+    return df.where(beyond(F.col(column), above, below))
 
 
 def having_at_least(aggregated: DataFrame, column: str, minimum: int | float) -> DataFrame:
@@ -89,5 +95,7 @@ def one_per_key(df: DataFrame, keys: Sequence[str], value: str, rank: Column | s
     ``max_by`` is a partial aggregate, so a hot key never gathers its rows in
     one place; ties on rank are broken by the larger value, deterministically.
     """
-    rank_col = F.col(rank) if isinstance(rank, str) else (rank if rank is not None else F.col(value))
+    if rank is None:
+        return df.groupBy(*keys).agg(F.max(value).alias(value))
+    rank_col = F.col(rank) if isinstance(rank, str) else rank
     return df.groupBy(*keys).agg(F.max_by(F.col(value), F.struct(rank_col, F.col(value))).alias(value))

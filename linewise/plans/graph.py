@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import top_k
 from linewise.operators.graph import MAX_ROUNDS, connected_components
-from linewise.sources.tables import read_edges
+from linewise.sources.tables import read_edges, read_vertices
 
 LARGEST_COMPONENTS = 10
 
@@ -75,6 +75,11 @@ def connected_component_count_from_tables(spark: SparkSession, tables_dir: str)
     return connected_component_count(read_edges(spark, tables_dir))
 
 
+def connected_component_labels_with_vertices_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of all vertices of the edge list and the vertex list; those without edges are their own component."""
+    return connected_component_labels(read_edges(spark, tables_dir), vertices=read_vertices(spark, tables_dir))
+
+
 def component_sizes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return component_sizes(read_edges(spark, tables_dir))
 
@@ -99,6 +104,10 @@ labels AS (SELECT v AS vertex, min(c) AS component FROM r GROUP BY v)"""
 
 CONNECTED_COMPONENT_LABELS_SQL = f"{_LABELS} SELECT vertex, component FROM labels"
 
+CONNECTED_COMPONENT_LABELS_WITH_VERTICES_SQL = f"""{_LABELS}
+SELECT vertex, component FROM labels
+UNION SELECT vertex, vertex FROM graph_vertices WHERE vertex NOT IN (SELECT vertex FROM labels)"""
+
 CONNECTED_COMPONENT_COUNT_SQL = f"{_LABELS} SELECT count(DISTINCT component) AS n_components FROM labels"
 
 COMPONENT_SIZES_SQL = f"""{_LABELS}

@@ -21,12 +21,14 @@ from linewise.operators.aggregates import (
     record_counters,
     sum_by,
     top_k,
+    top_k_per_key,
 )
 from linewise.operators.records import parse_play_lines, plays, quarantine
 from linewise.operators.relational import filter_flags
 from linewise.sources.tables import PLAY_LINES, read_line_table
 
 TOP_TRACKS = 100
+LISTENER_TRACKS = 5
 
 
 def play_records(lines: DataFrame) -> DataFrame:
@@ -127,6 +129,13 @@ def top_tracks_by_listeners(lines: DataFrame, k: int = TOP_TRACKS) -> DataFrame:
     return top_k(listeners, k, [F.col("n_listeners").desc(), F.col("track_id").asc()])
 
 
+def listener_top_tracks(lines: DataFrame, k: int = LISTENER_TRACKS) -> DataFrame:
+    """Every listener's ``k`` most played tracks; ties go to the smaller track id."""
+    played = count_by(plays(lines), ["user_id", "track_id"], "n_plays")
+    return top_k_per_key(played, "user_id", k, [F.col("n_plays").desc(), F.col("track_id").asc()]).select(
+        "user_id", "rank", "track_id", "n_plays")
+
+
 # --- readers over a folder of tables ----------------------------------------
 
 def _play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,6 +194,10 @@ def top_tracks_by_listeners_from_tables(spark: SparkSession, tables_dir: str) ->
     return top_tracks_by_listeners(_play_lines(spark, tables_dir))
 
 
+def listener_top_tracks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listener_top_tracks(_play_lines(spark, tables_dir))
+
+
 def play_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return play_quarantine(_play_lines(spark, tables_dir))
 
@@ -217,6 +230,12 @@ FROM plays"""
 
 UNIQUE_LISTENERS_SQL = f"{PLAYS_CTE} SELECT track_id, count(DISTINCT user_id) AS n_listeners FROM plays GROUP BY track_id"
 
+LISTENER_TOP_TRACKS_SQL = f"""{PLAYS_CTE}
+SELECT user_id, CAST(rank AS INTEGER) AS rank, track_id, n_plays
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_plays DESC, track_id) AS rank
+      FROM (SELECT user_id, track_id, count(*) AS n_plays FROM plays GROUP BY user_id, track_id))
+WHERE rank <= {LISTENER_TRACKS}"""
+
 TRACK_SHARES_SQL = f"{PLAYS_CTE} SELECT track_id, count(*) AS n_shares FROM plays WHERE shared = 1 GROUP BY track_id"
 
 RADIO_LISTENS_SQL = f"{PLAYS_CTE} SELECT track_id, CAST(sum(radio) AS BIGINT) AS n_radio FROM plays GROUP BY track_id"

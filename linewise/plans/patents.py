@@ -36,6 +36,17 @@ def distinct_sub_patent_count(lines: DataFrame) -> DataFrame:
     return count_distinct_by(pairs(lines), "patent_id", "sub_patent_id", "n_distinct")
 
 
+def patent_catalog(lines: DataFrame) -> DataFrame:
+    """Per patent: its different sub-patents in the order of their UTF-8 bytes, and the number of its pairs.
+
+    Repeated pairs are counted into one row each before they are gathered, so a
+    patent's list is built from its different sub-patents alone.
+    """
+    different = count_by(pairs(lines), ["patent_id", "sub_patent_id"])
+    return different.groupBy("patent_id").agg(
+        F.sort_array(F.collect_list("sub_patent_id")).alias("sub_patents"), F.sum("n").alias("n_pairs"))
+
+
 def _patent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, PATENT_LINES)
 
@@ -52,6 +63,10 @@ def distinct_sub_patent_count_from_tables(spark: SparkSession, tables_dir: str)
     return distinct_sub_patent_count(_patent_lines(spark, tables_dir))
 
 
+def patent_catalog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patent_catalog(_patent_lines(spark, tables_dir))
+
+
 def odd_patent_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odd_patent_lines(_patent_lines(spark, tables_dir))
 
@@ -70,6 +85,9 @@ SUB_PATENT_COUNT_SQL = f"{_PAIRS} SELECT patent_id, count(*) AS n_sub_patents FR
 
 DISTINCT_SUB_PATENT_COUNT_SQL = f"{_PAIRS} SELECT patent_id, count(DISTINCT sub_patent_id) AS n_distinct FROM pairs GROUP BY patent_id"
 
+PATENT_CATALOG_SQL = f"""{_PAIRS}
+SELECT patent_id, list_sort(list(DISTINCT sub_patent_id)) AS sub_patents, count(*) AS n_pairs FROM pairs GROUP BY patent_id"""
+
 ODD_PATENT_LINES_SQL = r"""
 SELECT source_file, line_no, line AS text FROM patent_lines
 WHERE len(regexp_extract_all(coalesce(line, ''), '[^ ]+')) % 2 = 1"""

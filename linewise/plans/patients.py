@@ -23,6 +23,11 @@ from linewise.sources.tables import PATIENT_LINES, read_line_table
 # Columns encrypted by default, by name (positions 2-6 and 8 of the record).
 PERSONAL_COLUMNS = ("name", "dob", "phone", "email", "ssn", "disease")
 
+# For research every column that points to a person is encrypted; the rest stays readable.
+RESEARCH_COLUMNS = ("patient_id", "name", "dob", "phone", "email", "ssn", "weight")
+LEAST_PATIENTS = 5
+FREQUENT_GROUPS = 10_000
+
 ENCRYPT_TAG = "Encrypt"
 HEADER_TAG = "Header"
 
@@ -83,6 +88,35 @@ def repeated_patient_records(lines: DataFrame) -> DataFrame:
         "record", F.substring_index("record", ",", 1).alias("patient_id"), "n_copies", "n_files")
 
 
+def patient_research_release(lines: DataFrame, key: bytes | str, columns=RESEARCH_COLUMNS,
+                             k: int = LEAST_PATIENTS) -> DataFrame:
+    """De-identified records whose readable columns fit at least ``k`` different patients.
+
+    ``columns`` (names or 1-based positions) are encrypted. Records are alike
+    if all other columns are equal, NULL to NULL; they are released if they
+    hold ``k`` or more different patient ids, and held back otherwise. Repeated
+    records are kept.
+
+    The most frequent groups, a fixed number of them, are looked up without a
+    shuffle, so a group with a third of all records needs no task of its own.
+    Only records of smaller groups are shuffled to meet theirs.
+    """
+    hidden = personal_columns(columns)
+    readable = [c for c in PATIENT_COLUMNS if c not in hidden]
+    records = patient_records(lines).select(*PATIENT_COLUMNS)
+    groups = records.groupBy(*[F.col(c).alias(f"{c}_of") for c in readable]).agg(
+        F.count_distinct("patient_id").alias("n_patients"), F.count(F.lit(1)).alias("n_records"))
+    by_size = [F.col("n_records").desc(), *[F.col(f"{c}_of") for c in readable]]
+    frequent = F.broadcast(groups.orderBy(*by_size).limit(FREQUENT_GROUPS))
+    alike = F.lit(True)
+    for c in readable:
+        alike = alike & F.col(c).eqNullSafe(F.col(f"{c}_of"))
+    released = (records.join(frequent.where(F.col("n_patients") >= k), alike, "left_semi")
+                .union(records.join(frequent, alike, "left_anti")
+                       .join(groups.where(F.col("n_patients") >= k), alike, "left_semi")))
+    return deidentify(released, key, hidden)
+
+
 def _patient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, PATIENT_LINES)
 
@@ -99,6 +133,10 @@ def deidentified_disease_counts_from_tables(spark: SparkSession, tables_dir: str
     return deidentified_disease_counts(_patient_lines(spark, tables_dir), key)
 
 
+def patient_research_release_from_tables(spark: SparkSession, tables_dir: str, key: bytes | str) -> DataFrame:
+    return patient_research_release(_patient_lines(spark, tables_dir), key)
+
+
 def repeated_patient_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_patient_records(_patient_lines(spark, tables_dir))
 

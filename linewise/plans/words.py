@@ -131,6 +131,22 @@ def heavy_hitter_words(lines: DataFrame, support: float = HEAVY_HITTER_SUPPORT)
     return counts.where(F.col("n") >= F.lit(support) * total).select("word", F.col("n").alias("est_n"))
 
 
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """Search index: per word and file, its occurrences ``n`` and the lines that hold it, in order.
+
+    The shuffle is keyed by word and file and carries one partial list per
+    task, so a frequent word is spread over as many groups as there are files.
+    """
+    found = lines.select("source_file", "line_no", F.explode(tokens(_text(lines))).alias("word"))
+    return found.groupBy("word", "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+
+
+def look_up(index: DataFrame, *words: str) -> DataFrame:
+    """The rows of an inverted index for ``words``; on a written one, only row groups that may hold them are read."""
+    return index.where(F.col("word").isin(*words))
+
+
 # --- readers over a folder of tables ----------------------------------------
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +185,10 @@ def approx_distinct_words_from_tables(spark: SparkSession, tables_dir: str) -> D
     return approx_distinct_words(_text_lines(spark, tables_dir))
 
 
+def inverted_index_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverted_index(_text_lines(spark, tables_dir))
+
+
 def heavy_hitter_words_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitter_words(_text_lines(spark, tables_dir))
 
@@ -181,6 +201,9 @@ words AS (SELECT source_file, line_no, unnest(t) AS word FROM toks)"""
 
 WORD_COUNT_SQL = f"{_TOKENS} SELECT word, count(*) AS n FROM words GROUP BY word"
 
+INVERTED_INDEX_SQL = f"""{_TOKENS}
+SELECT word, source_file, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos FROM words GROUP BY word, source_file"""
+
 WORD_LENGTH_HISTOGRAM_SQL = rf"""{_TOKENS}
 SELECT CAST(length(word) + length(regexp_replace(word, '[^\x{{10000}}-\x{{10FFFF}}]', '', 'g')) AS INTEGER) AS word_length,
        count(*) AS n

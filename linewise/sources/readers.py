@@ -25,9 +25,8 @@ from linewise.functions.fields import (
     parse_decimal,
     parse_integer,
     parse_utc_timestamp,
-    split_fields,
 )
-from linewise.operators.relational import DROP, FAIL, enforce_valid
+from linewise.operators.relational import DROP, FAIL, enforce_valid, project_fields
 from linewise.sources.text_files import read_lines
 
 KEEP = "keep"
@@ -87,12 +86,11 @@ def read_delimited(spark: SparkSession, path: str, separator: str, schema: str |
     """
     struct = _schema(schema, spark)
     lines = read_lines(spark, path, fmt)
-    parts = split_fields(F.coalesce(F.col("line"), F.lit("")), separator)
-    n_fields = F.size(parts)
-    texts = {f.name: field(parts, i + 1) for i, f in enumerate(struct.fields)}
-    columns, valid = _typed_fields(texts, struct, nullable_empty=False)
+    cut = project_fields(lines, separator, struct.fieldNames())
+    n_fields = F.col("n_fields")
+    columns, valid = _typed_fields({name: F.col(name) for name in struct.fieldNames()}, struct, nullable_empty=False)
     shape_ok = (n_fields == arity) if arity is not None else (n_fields >= len(struct.fields))
-    rows = lines.select("source_file", "line_no", "line", (shape_ok & valid).alias("is_valid"), *columns)
+    rows = cut.select("source_file", "line_no", "line", (shape_ok & valid).alias("is_valid"), *columns)
     return _finish(rows, struct.fieldNames(), on_invalid)
 
 

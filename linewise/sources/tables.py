@@ -23,6 +23,7 @@ TEMPERATURE_LINES = "temperature_lines"
 SALARY_LINES = "salary_lines"
 PATIENT_LINES = "patient_lines"
 GRAPH_EDGES = "graph_edges"
+GRAPH_VERTICES = "graph_vertices"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -40,6 +41,11 @@ def read_edges(spark: SparkSession, tables_dir: str, name: str = GRAPH_EDGES) ->
     return spark.read.schema(EDGE_SCHEMA).parquet(table_path(tables_dir, name))
 
 
+def read_vertices(spark: SparkSession, tables_dir: str, name: str = GRAPH_VERTICES) -> DataFrame:
+    """Reads a vertex list ``(vertex)`` from Parquet."""
+    return spark.read.schema("vertex bigint").parquet(table_path(tables_dir, name))
+
+
 def stream_line_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads Parquet line files under ``path`` (a folder or glob) as a stream.
 

@@ -1,4 +1,4 @@
-"""Call jobs: the shipped sample, boundary cases and reference SQL."""
+"""Call jobs: small samples, boundary cases and reference SQL."""
 
 from __future__ import annotations
 
@@ -86,6 +86,7 @@ def test_duration_quantiles_within_rank_bounds(spark, sf_medium):
     "call_records", "call_durations", "call_line_counters", "long_distance_callers",
     "caller_call_summary", "caller_callee_minutes", "daily_std_minutes",
     "top_callers_by_std_minutes", "late_arriving_calls",
+    "peak_concurrent_calls", "overlapping_caller_calls", "caller_retention",
 ])
 def test_matches_reference_sql(spark, sf_medium, name):
     df = getattr(calls, f"{name}_from_tables")(spark, sf_medium)
@@ -98,3 +99,49 @@ def test_hourly_load(spark):
     got = {r.hour: (r.n_calls, r.n_std_calls, r.total_minutes, r.n_callers)
            for r in calls.call_hourly_load(lines).collect()}
     assert got == {21: (1, 0, 90, 1), 22: (3, 3, 35 + 59 + 75, 3), 23: (1, 1, 30, 1)}
+
+
+def test_peak_is_carried_over_midnight_and_quiet_days(spark):
+    lines = lines_df(spark, [
+        "a|x|2015-12-30 23:00:00|2016-01-02 01:00:00|1",   # lasts over a day without any change, and a new year
+        "b|x|2015-12-30 23:10:00|2015-12-31 00:00:00|0",
+        "b|x|2015-12-30 23:10:00|2015-12-31 00:00:00|0",   # delivered again
+        "c|x|2015-12-31 00:00:00|2015-12-31 00:05:00|0",   # starts as b ends
+        "d|x|2016-01-02 01:00:00|2016-01-02 01:00:30|0",   # starts as a ends
+        "e|x|2016-01-05 10:00:00|2016-01-06 00:00:00|0",   # ends at midnight: not in progress on the 6th
+        "f|x|2016-01-07 10:00:00|2016-01-07 10:00:00|0",   # takes no time
+        "g|x|2016-01-07 10:00:00|2016-01-07 09:00:00|0",   # ends before it starts
+        "h|x|2016-01-08 10:00:00|2016-01-08 11:00:00",     # too short
+    ])
+    got = {str(r.call_date): (r.peak_calls, str(r.peak_at)) for r in calls.peak_concurrent_calls(lines.repartition(5)).collect()}
+    assert got == {
+        "2015-12-30": (2, "2015-12-30 23:10:00"), "2015-12-31": (2, "2015-12-31 00:00:00"),
+        "2016-01-01": (1, "2016-01-01 00:00:00"), "2016-01-02": (1, "2016-01-02 00:00:00"),
+        "2016-01-05": (1, "2016-01-05 10:00:00")}
+
+
+def test_overlapping_calls_of_one_caller(spark):
+    lines = lines_df(spark, [
+        "a|x|2015-01-01 08:00:00|2015-01-01 12:00:00|1",   # spans the next two, hours later
+        "a|y|2015-01-01 10:00:00|2015-01-01 10:01:00|1",
+        "a|z|2015-01-01 11:59:59|2015-01-01 12:30:00|1",
+        "a|y|2015-01-01 12:30:00|2015-01-01 12:40:00|1",   # starts as the one before ends
+        "b|x|2015-01-01 08:00:00|2015-01-01 09:00:00|1",
+        "b|x|2015-01-01 08:00:00|2015-01-01 09:00:00|0",   # the same call again
+        "c|x|2015-01-01 08:00:00|2015-01-01 09:00:00|1",
+        "c|y|2015-01-01 08:00:00|2015-01-01 08:30:00|1",   # same start, other callee
+        "C|y|2015-01-01 08:00:00|2015-01-01 08:30:00|1",
+    ])
+    got = {r.caller: (r.n_calls, r.n_overlapping, str(r.first_overlap_at)) for r in calls.overlapping_caller_calls(lines).collect()}
+    assert got == {"a": (4, 3, "2015-01-01 10:00:00"), "c": (2, 2, "2015-01-01 08:00:00")}
+
+
+def test_retention(spark):
+    lines = lines_df(spark, [
+        "a|x|2015-01-31 08:00:00|2015-01-31 08:00:00|1", "a|x|2015-03-01 08:00:00|2015-03-01 08:01:00|1",
+        "b|x|2015-01-01 08:00:00|2015-01-01 08:01:00|0", "b|x|2015-01-02 08:00:00|2015-01-02 08:01:00|0",
+        "c|x|2014-12-31 23:59:59|2015-01-01 08:01:00|0", "c|x|2015-01-02 08:00:00|2015-01-02 08:01:00|0",
+    ])
+    got = {(str(r.first_month), r.months_later): (r.n_callers, r.n_active, r.retention) for r in calls.caller_retention(lines).collect()}
+    assert got == {("2015-01-01", 0): (2, 2, 1.0), ("2015-01-01", 2): (2, 1, 0.5),
+                   ("2014-12-01", 0): (1, 1, 1.0), ("2014-12-01", 1): (1, 1, 1.0)}

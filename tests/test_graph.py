@@ -98,6 +98,7 @@ def test_labels_match_union_find_on_table(spark, sf_medium):
 @pytest.mark.parametrize("name", [
     "connected_component_labels", "connected_component_count", "component_sizes",
     "largest_components", "vertex_degrees",
+    "connected_component_labels_with_vertices",
 ])
 def test_matches_reference_sql(spark, sf_small, name):
     df = getattr(graph, f"{name}_from_tables")(spark, sf_small)

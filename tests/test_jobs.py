@@ -8,6 +8,7 @@ import os
 import pytest
 
 from linewise import jobs
+from linewise.plans import words
 from linewise.sources.text_files import read_text_lines
 
 
@@ -180,3 +181,14 @@ def test_deidentify_job_encrypts_the_chosen_columns(spark, scratch):
     assert [i for i, (a, b) in enumerate(zip(fields, record.split(",")), 1) if a != b] == [2, 6]
     with pytest.raises(ValueError, match="shoe"):
         jobs.run_deidentify_patients(spark, folder, f"{scratch}/bad", b"0123456789abcdef", columns=["shoe"])
+
+
+def test_catalogue_and_index_jobs(spark, scratch):
+    path = write_files(f"{scratch}/patents", {"a.txt": ["1 1.2 1 1.1", "", "1 1.2 1"]})
+    counts = jobs.run_patent_catalog(spark, path, f"{scratch}/catalog", f"{scratch}/odd")
+    assert (counts["n_lines"], counts["n_invalid"]) == (3, 1)
+    assert [r.sub_patents for r in spark.read.parquet(f"{scratch}/catalog").collect()] == [["1.1", "1.2"]]
+    assert [(r.line_no, r.text) for r in spark.read.parquet(f"{scratch}/odd").collect()] == [(3, "1 1.2 1")]
+    jobs.run_inverted_index(spark, write_files(f"{scratch}/text", {"a.txt": ["b a", "a"]}), f"{scratch}/index")
+    index = spark.read.parquet(f"{scratch}/index")
+    assert [(r.n, r.line_nos) for r in words.look_up(index, "a").collect()] == [(2, [1, 2])]

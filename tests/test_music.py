@@ -90,9 +90,21 @@ def test_top_tracks_rank_order(spark, sf_small):
     "play_quarantine",
     "play_records", "play_line_counters", "unique_listeners", "track_shares", "radio_listens",
     "total_listens", "total_listens_radio_only", "radio_skips", "track_play_summary",
-    "user_listening_profile", "track_skip_rate", "top_tracks_by_listeners",
+    "user_listening_profile", "track_skip_rate", "top_tracks_by_listeners", "listener_top_tracks",
 ])
 def test_matches_reference_sql(spark, sf_medium, name):
     df = getattr(music, f"{name}_from_tables")(spark, sf_medium)
     sql = getattr(music, f"{name.upper()}_SQL")
     assert_same_rows(spark_rows(df), duck_rows(sf_medium, sql))
+
+
+def test_top_tracks_of_each_listener(spark):
+    lines = lines_df(spark, ["1|30|0|0|0"] * 3 + ["1|10|0|1|1", "1|010|0|0|0", "1|20|0|0|0|", "1|20|1|0|0", "1|40|0|0|0", "2|10|0|0|0", "2|x|0|0|0"])
+    got = [tuple(r) for r in music.listener_top_tracks(lines, k=3).orderBy("user_id", "rank").collect()]
+    assert got == [(1, 1, 30, 3), (1, 2, 10, 2), (1, 3, 20, 2), (2, 1, 10, 1)]
+
+
+def test_tracks_are_cut_to_the_top_before_the_shuffle(spark, capsys):
+    music.listener_top_tracks(lines_df(spark, ["1|30|0|0|0"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Final") < plan.index("Exchange") < plan.index("Partial", plan.index("WindowGroupLimit"))

@@ -126,3 +126,35 @@ def test_key_is_masked_in_explain_output(spark, capsys):
     patients.deidentify(df, KEY, ["disease"]).explain(True)
     out = capsys.readouterr().out
     assert "aes_encrypt" in out and KEY.hex() not in out.lower()
+
+
+def research_lines(spark):
+    # Invented records: gender and disease stay readable. Two Flu patients are one id twice; F,Flu fits five ids.
+    data = [f"{i},n{i},,,,,F,Flu,{50 + i}" for i in range(5)] + ["3,other name,,,,,F,Flu,1"]
+    data += [f"{i},n{i},,,,,M,Flu,70" for i in range(4)] + ["3,n3,,,,,M,Flu,70", ",nobody,,,,,M,Flu,70"]
+    data += [f"{i},n{i},,,,,,," for i in range(5)]
+    return lines_df(spark, {"a.csv": [HEADER] + data})
+
+
+def test_research_release_holds_back_small_groups(spark):
+    rows = patients.patient_research_release(research_lines(spark), KEY).collect()
+    assert sorted((r.gender or "-", r.disease or "-") for r in rows) == [("-", "-")] * 5 + [("F", "Flu")] * 6
+    token = patients.deidentify_patients(research_lines(spark), KEY, columns=("patient_id",)).first().patient_id
+    assert token in {r.patient_id for r in rows} and all(r.phone is None for r in rows)
+
+
+def test_research_release_is_the_same_for_rare_and_frequent_groups(spark, monkeypatch):
+    every = sorted(map(repr, patients.patient_research_release(research_lines(spark), KEY).collect()))
+    for frequent in (0, 1, 2):
+        monkeypatch.setattr(patients, "FREQUENT_GROUPS", frequent)
+        assert sorted(map(repr, patients.patient_research_release(research_lines(spark), KEY).collect())) == every
+
+
+def test_research_release_with_other_columns_and_limits(spark):
+    lines = research_lines(spark)
+    assert patients.patient_research_release(lines, KEY, k=1).count() == 17
+    assert patients.patient_research_release(lines, KEY, columns=range(1, 10), k=5).count() == 17
+    with pytest.raises(ValueError):
+        patients.patient_research_release(lines, KEY, columns=("surname",))
+    with pytest.raises(ValueError):
+        patients.patient_research_release(lines, b"short")

@@ -70,6 +70,7 @@ def test_median_within_rank_bounds(spark, sf_medium):
     (temperatures, "max_temp_by_year_floored"), (temperatures, "yearly_temperature_stats"),
     (payroll, "salary_entries"), (payroll, "average_salary"), (payroll, "salary_stats_by_id"),
     (patents, "patent_pairs"), (patents, "sub_patent_count"), (patents, "distinct_sub_patent_count"),
+    (payroll, "payroll_outliers"), (patents, "patent_catalog"),
 ])
 def test_matches_reference_sql(spark, sf_medium, module, name):
     df = getattr(module, f"{name}_from_tables")(spark, sf_medium)
@@ -84,3 +85,24 @@ def test_invalid_line_reports_match_reference_sql(spark, sf_medium, module, name
     df = getattr(module, f"{name}_from_tables")(spark, sf_medium)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same_rows(spark_rows(df), duck_rows(sf_medium, sql))
+
+
+def test_catalogue_lists_different_sub_patents_in_byte_order(spark):
+    lines = lines_df(spark, ["7 7.2 7 7.10  07 7.1", "7 7.2", "", "7 7.3 7", "  7   7.é "])
+    got = {r.patent_id: (r.sub_patents, r.n_pairs) for r in patents.patent_catalog(lines).collect()}
+    assert got == {"7": (["7.10", "7.2", "7.é"], 4), "07": (["7.1"], 1)}
+
+
+def test_payroll_outliers_lie_outside_the_fences(spark):
+    # Quartiles of 10, 20, 30, 40, 200 are 20 and 40, so entries above 70 stand out; of 1, 2 nothing does.
+    lines = lines_df(spark, ["a 10", "a 40", "a 20", "a 200", "a 30", "b 1", "b 2", "a NaN", "c 5", "c 5", "a x"])
+    assert [tuple(r)[1:] for r in payroll.payroll_outliers(lines).collect()] == [(4, "a", 200.0, 20.0, 40.0)]
+    # 70 lies on the upper fence and is not beyond it.
+    assert payroll.payroll_outliers(lines_df(spark, ["a 10", "a 40", "a 20", "a 70", "a 30"])).count() == 0
+    assert payroll.payroll_outliers(lines_df(spark, ["d 1"] * 9 + ["d 3"] * 2)).count() == 2
+
+
+def test_yearly_statistics(spark):
+    lines = lines_df(spark, ["1990 -5", "1990 7 extra", "1990 4", "1991 3.5", "1991  3", "1992 +2", "1992"])
+    got = {r[0]: tuple(r)[1:] for r in temperatures.yearly_temperature_stats(lines).collect()}
+    assert got == {"1990": (3, -5, 7, 2.0), "1992": (1, 2, 2, 2.0)}

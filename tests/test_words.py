@@ -82,7 +82,7 @@ def test_approx_distinct_and_heavy_hitters(spark, sf_medium):
 
 @pytest.mark.parametrize("name", [
     "word_count", "word_length_histogram", "word_tokens", "normalized_word_count",
-    "word_document_frequency", "corpus_token_totals", "top_words", "heavy_hitter_words",
+    "word_document_frequency", "corpus_token_totals", "top_words", "heavy_hitter_words", "inverted_index",
 ])
 def test_matches_reference_sql(spark, sf_medium, name):
     df = getattr(words, f"{name}_from_tables")(spark, sf_medium)
@@ -93,3 +93,12 @@ def test_matches_reference_sql(spark, sf_medium, name):
 def test_long_runs_of_inner_punctuation(spark):
     lines = spark.createDataFrame([("(a" + "-" * 100_000 + "B)",), ("--",)], "line string")
     assert [(len(r.word), r.n) for r in words.normalized_word_count(lines).collect()] == [(100_002, 1)]
+
+
+def test_index_lists_lines_per_word_and_file(spark):
+    lines = lines_df(spark, ["b a a", "", "a", "A"]).union(lines_df(spark, ["a"], "corpus/b.txt"))
+    index = words.inverted_index(lines.repartition(4))
+    got = {(r.word, r.source_file): (r.n, r.line_nos) for r in index.collect()}
+    assert got == {("a", "corpus/a.txt"): (3, [1, 3]), ("b", "corpus/a.txt"): (1, [1]), ("A", "corpus/a.txt"): (1, [4]),
+                   ("a", "corpus/b.txt"): (1, [1])}
+    assert {r.source_file for r in words.look_up(index, "a", "zz").collect()} == {"corpus/a.txt", "corpus/b.txt"}
