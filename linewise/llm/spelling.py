@@ -34,6 +34,7 @@ LONGEST = 64
 BLOCK_WORDS = 2
 # 32 MB of filter at a time.
 PIECE_BLOCKS = 1 << 22
+TASK_WORDS = 1 << 15
 EDITS_AT_ONCE = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -158,6 +159,8 @@ def near_words(words: DataFrame, piece_blocks: int = PIECE_BLOCKS) -> DataFrame:
     layout = Layout.of(dict(words.groupBy(length).count().toArrow().to_pandas().itertuples(index=False)))
     letters = words.select(F.explode(F.array_distinct(F.split("word", ""))).alias("letter")).distinct().toArrow()["letter"]
     letters = np.array(sorted(ord(c) for c in letters.to_pylist() if c), np.uint64)
+    # Editing a word takes far longer than reading it, so tasks are cut by words, not by bytes.
+    words = words.repartition(int(layout.starts[-1]) * BLOCK_WORDS // TASK_WORDS + 1)
     found = []
     for low in range(0, int(layout.starts[-1]), piece_blocks):
         high = min(low + piece_blocks, int(layout.starts[-1]))
