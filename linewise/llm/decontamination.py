@@ -31,9 +31,8 @@ PASSAGE_WORDS = 16
 FEWEST_WORDS = 4
 STEP_WORDS = 4
 DIMENSIONS, OVERSAMPLING = 40, 8
-# The decomposition is fitted to at most this many documents, those whose ids
-# hash lowest. All documents are counted and searched.
-FIT_DOCUMENTS = 5_000
+# Size of a word's own random vector, next to a leading vector's entries of about one.
+OWN_SHARE = 1e-3
 # Items compared in one pass over the documents.
 PASS_ITEMS = 5_000
 LEAST_COSINE = 0.75
@@ -100,43 +99,51 @@ class Items:
 
 
 def fit(items: Items, documents: DataFrame) -> None:
-    """Sets the projection: the leading right singular vectors of the sampled passages."""
+    """Sets the projection: the leading right singular vectors of the TF-IDF passages of all documents.
+
+    Every word also keeps a small random vector of its own. It decides about
+    passages of words that the leading vectors don't describe, such as words
+    that occur in one item and nowhere else.
+    """
     n_terms, rank = len(items.vocabulary) + 1, DIMENSIONS + OVERSAMPLING
     term_weights = items.term_weights()
-    chosen = (documents.select("doc_id", F.xxhash64("doc_id").alias("turn")).where("doc_id is not null")
-              .orderBy("turn", "doc_id").limit(FIT_DOCUMENTS).select("doc_id").distinct())
-    sample = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text"), "decontamination")
     terms_of = items.terms
 
     def gram_times(block: np.ndarray) -> np.ndarray:
         """A'A times ``block``, for the matrix A of TF-IDF passages."""
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(block)
-            for part in slices(batches, "text"):
+            total, scaled = np.zeros_like(block), term_weights[:, None] * block
+            for part in slices(batches, "text", 1 << 19):
                 terms = terms_of(words(part.column("text"), lower=True).code)
-                passage = np.arange(len(terms)) // PASSAGE_WORDS
-                product = np.zeros((len(terms) // PASSAGE_WORDS + 1, block.shape[1]), np.float32)
-                weighted = term_weights[terms][:, None]
-                for j in range(PASSAGE_WORDS):
-                    product[passage[j::PASSAGE_WORDS]] += weighted[j::PASSAGE_WORDS] * block[terms[j::PASSAGE_WORDS]]
+                # Words that no item has weigh nothing.
+                at = np.flatnonzero(terms < n_terms - 1)
+                if not len(at):
+                    continue
+                terms, passage = terms[at], at // PASSAGE_WORDS
+                starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+                product = np.add.reduceat(scaled[terms], starts)
+                row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
                 order = np.argsort(terms, kind="stable")
-                starts = np.flatnonzero(np.append(True, np.diff(terms[order]) != 0))[:len(terms)]
-                if len(starts):
-                    total[terms[order][starts]] += np.add.reduceat((weighted * product[passage])[order], starts)
+                first = np.flatnonzero(np.append(True, np.diff(terms[order]) != 0))
+                total[terms[order][first]] += np.add.reduceat(product[row[order]], first)
+            total *= term_weights[:, None]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(total.size)), pa.array(total.ravel().astype(np.float64))], ["cell", "value"])
 
-        cells = sample.mapInArrow(multiply, "cell long, value double").where("value != 0").groupBy("cell").agg(
+        cells = documents.select("text").mapInArrow(multiply, "cell long, value double").where("value != 0").groupBy("cell").agg(
             F.sum("value").alias("value")).toPandas()
         out = np.zeros(block.size)
         out[cells["cell"].to_numpy(np.int64)] = cells["value"]
         return out.reshape(block.shape)
 
-    basis = np.random.default_rng(5).normal(size=(n_terms, rank)).astype(np.float32)
+    random = np.random.default_rng(5)
+    basis = random.normal(size=(n_terms, rank)).astype(np.float32)
     for _ in range(2):
         basis = np.linalg.qr(gram_times(basis))[0].astype(np.float32)
-    items.projection = (term_weights[:, None] * basis[:, :DIMENSIONS]).astype(np.float32)
+    basis = basis[:, :DIMENSIONS]
+    basis = basis + OWN_SHARE * random.normal(size=basis.shape)
+    items.projection = (term_weights[:, None] * basis).astype(np.float32)
     starts = [np.arange(0, max(len(c) - PASSAGE_WORDS, 0) + 4, 4) for c in items.codes]
     items.passages = np.concatenate([items.project(items.terms(c), s) if len(c) else np.zeros((len(s), items.projection.shape[1]), np.float32)
                                     for c, s in zip(items.codes, starts)])

@@ -211,3 +211,14 @@ def test_empty_tables(spark):
         assert result.columns == documents.columns and result.count() == 0
     assert quality.score_quality(described, quality.learn_quality(described, labels)).count() == 0
     assert language_model.score_texts(documents, documents).count() == 0
+
+
+def test_benchmark_items_of_rare_words_are_found_in_a_large_corpus(spark):
+    # Made-up items: the words of the first ten occur in one document each and nowhere else.
+    items = [(i, " ".join(f"rare{i}x{j}" for j in range(18)) if i < 10 else " ".join(prose(100 + i, 20))) for i in range(20)]
+    texts = [(i, " ".join(prose(1000 + i, 30))) for i in range(6000)]
+    planted = {300 * i + 7: i for i in range(20)}
+    texts = [(d, f"{t} {items[planted[d]][1]} {t}" if d in planted else t) for d, t in texts]
+    found = decontamination.leaked_items(spark.createDataFrame(texts, "doc_id long, text string").repartition(4),
+                                         spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.where("in_order = 1").collect()} == set(planted.items())
