@@ -1,38 +1,26 @@
 """Incremental merges of newly delivered log files into keyed totals.
 
 Each run finds the delivered files that were not merged before, reads only
-their lines, sums them per key, and adds those sums to the current totals.
-Totals are a :mod:`linewise.sources.versioned` table, and the list of all files
-in them is committed together with them. A run that dies part-way leaves the
-previous version in force, and the next run redoes the same version from
-scratch in new folders. When two runs overlap, the totals hold the files of one
-of them, and the next run given the other's files merges those: no file is
-merged twice or lost, and nothing is deleted.
-
-Sums are associative, so the final totals do not depend on how the files
-were batched or in which order the batches came.
+their lines and adds their sums per file and key as parts
+(:mod:`linewise.sources.parts`). Totals are the sums over all files. A run that
+dies part-way leaves nothing that counts, and a file merged by two overlapping
+runs counts once. The result does not depend on how the files were batched or
+in which order they came.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.records import long_distance_calls, plays
 from linewise.plans.calls import CALLS_CTE
 from linewise.plans.music import PLAYS_CTE
 from linewise.session import fresh_work_dir
+from linewise.sources.parts import add_parts, finished_parts, read_parts
 from linewise.sources.tables import CALL_LINES, PLAY_LINES, read_line_table
-from linewise.sources.versioned import (
-    latest_commit,
-    read_table,
-    write_version,
-)
-
-FILES_SCHEMA = "source_file string"
 
 Summarize = Callable[[DataFrame], DataFrame]
 
@@ -40,58 +28,36 @@ TRACK_TOTALS_SCHEMA = "track_id bigint, n_listens bigint, n_shares bigint, n_rad
 CALLER_MINUTES_SCHEMA = "caller string, n_std_calls bigint, std_minutes bigint"
 
 
-def _totals(state_dir: str) -> str:
-    return f"{state_dir}/totals"
-
-
-def merged_files(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``source_file`` of every file in the current totals."""
-    return _files_of(spark, latest_commit(spark, _totals(state_dir)))
+def merged_files(spark: SparkSession, table: str) -> DataFrame:
+    """``source_file`` of every file in the totals."""
+    return finished_parts(spark, table).select(F.col("part").alias("source_file"))
 
 
-def _files_of(spark: SparkSession, commit: Row | None) -> DataFrame:
-    if commit is None:
-        return spark.createDataFrame([], FILES_SCHEMA)
-    return spark.read.schema(FILES_SCHEMA).parquet(commit.ledger)
+def merge_new_files(lines: DataFrame, table: str, summarize: Summarize) -> bool:
+    """Adds the sums of files not merged before; returns whether there were any.
 
+    ``summarize`` turns line rows into one row per ``source_file`` and key with additive measures.
+    """
+    new = lines.select("source_file").distinct().join(merged_files(lines.sparkSession, table), "source_file", "left_anti")
+    if new.isEmpty():
+        return False
+    sums = summarize(lines.join(new, "source_file", "left_semi"))
+    add_parts(sums.withColumnRenamed("source_file", "part"), new.withColumnRenamed("source_file", "part"), table)
+    return True
 
-def merge_new_files(lines: DataFrame, state_dir: str, summarize: Summarize, keys: Sequence[str]) -> int | None:
-    """Adds the per-key sums of files not merged before; returns the committed version.
 
-    ``summarize`` turns line rows into one row per key with additive measures.
-    Returns the new version, or the current one when every file was merged
-    before (``None`` if nothing was ever merged). If another run commits first,
-    the merge starts again from that run's totals.
-    """
-    spark = lines.sparkSession
-    while True:
-        # Totals and merged files must come from one and the same commit.
-        commit = latest_commit(spark, _totals(state_dir))
-        merged = _files_of(spark, commit)
-        new_files = f"{state_dir}/new-files/{uuid.uuid4().hex}"
-        lines.select("source_file").distinct().join(merged, "source_file", "left_anti").write.parquet(new_files)
-        files = spark.read.schema(FILES_SCHEMA).parquet(new_files)
-        if files.isEmpty():
-            return None if commit is None else commit.version
-        increments = summarize(lines.join(files, "source_file", "left_semi"))
-        measures = [c for c in increments.columns if c not in keys]
-        combined = increments if commit is None else spark.read.parquet(commit.path).unionByName(increments)
-        totals = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-        version = 1 if commit is None else commit.version + 1
-        if write_version(totals, _totals(state_dir), version, ledger=merged.union(files)):
-            return version
-
-
-def read_totals(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """The totals of the latest committed merge."""
-    return read_table(spark, _totals(state_dir), schema)
+def read_totals(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The totals over all merged files; the first column of ``schema`` is the key, the others are summed."""
+    parts = read_parts(spark, table, schema).drop("part")
+    key, *measures = parts.columns
+    return parts.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 # --- the two merges -------------------------------------------------------
 
 def summarize_plays(lines: DataFrame) -> DataFrame:
-    """Per track: plays, shared plays, radio sum and radio skips of valid play lines."""
-    return plays(lines).groupBy("track_id").agg(
+    """Per file and track: plays, shared plays, radio sum and radio skips of valid play lines."""
+    return plays(lines).groupBy("source_file", "track_id").agg(
         F.count(F.lit(1)).alias("n_listens"),
         F.count_if(F.col("shared") == 1).alias("n_shares"),
         F.sum("radio").cast("bigint").alias("n_radio"),
@@ -100,35 +66,35 @@ def summarize_plays(lines: DataFrame) -> DataFrame:
 
 
 def summarize_std_minutes(lines: DataFrame) -> DataFrame:
-    """Per caller: STD calls and their whole minutes."""
-    return long_distance_calls(lines).groupBy("caller").agg(
+    """Per file and caller: STD calls and their whole minutes."""
+    return long_distance_calls(lines).groupBy("source_file", "caller").agg(
         F.count(F.lit(1)).alias("n_std_calls"),
         F.sum("minutes").cast("bigint").alias("std_minutes"),
     )
 
 
-def merge_track_totals(lines: DataFrame, state_dir: str) -> int | None:
+def merge_track_totals(lines: DataFrame, table: str) -> bool:
     """Merges newly delivered play files into per-track totals."""
-    return merge_new_files(lines, state_dir, summarize_plays, ["track_id"])
+    return merge_new_files(lines, table, summarize_plays)
 
 
-def merge_caller_minutes(lines: DataFrame, state_dir: str) -> int | None:
+def merge_caller_minutes(lines: DataFrame, table: str) -> bool:
     """Merges newly delivered call files into per-caller STD totals."""
-    return merge_new_files(lines, state_dir, summarize_std_minutes, ["caller"])
+    return merge_new_files(lines, table, summarize_std_minutes)
 
 
 def incremental_track_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges every play file of the table into fresh totals and returns them."""
-    state = fresh_work_dir(spark, "track-totals")
-    merge_track_totals(read_line_table(spark, tables_dir, PLAY_LINES), state)
-    return read_totals(spark, state, TRACK_TOTALS_SCHEMA)
+    table = fresh_work_dir(spark, "track-totals")
+    merge_track_totals(read_line_table(spark, tables_dir, PLAY_LINES), table)
+    return read_totals(spark, table, TRACK_TOTALS_SCHEMA)
 
 
 def incremental_caller_minutes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges every call file of the table into fresh totals and returns them."""
-    state = fresh_work_dir(spark, "caller-minutes")
-    merge_caller_minutes(read_line_table(spark, tables_dir, CALL_LINES), state)
-    return read_totals(spark, state, CALLER_MINUTES_SCHEMA)
+    table = fresh_work_dir(spark, "caller-minutes")
+    merge_caller_minutes(read_line_table(spark, tables_dir, CALL_LINES), table)
+    return read_totals(spark, table, CALLER_MINUTES_SCHEMA)
 
 
 # --- reference SQL (DuckDB): the totals once every file has been merged

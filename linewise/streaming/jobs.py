@@ -1,19 +1,18 @@
 """Structured Streaming jobs that keep results current as log files arrive.
 
 Every job reads line files (Parquet, ``source_file, line_no, line``) from a
-landing folder or glob with ``readStream``, reuses the batch parsers and
-aggregates, and keeps its progress and state in a checkpoint folder, so a
-stopped job resumes where it left off without losing or double-counting a
-line. Results go through ``foreachBatch`` into tables that are rewritten
-idempotently per micro-batch id:
-
-* aggregates run in ``complete`` mode and publish each new state as a new
-  version of a :mod:`linewise.sources.versioned` table;
-* row-by-row jobs append each micro-batch into its own folder and commit it;
-  a replayed batch that was already committed is not written again, so every
-  line lands exactly once;
-* the windowed job runs in ``update`` mode with a watermark, so finished
-  windows leave the state store, and upserts changed windows.
+landing folder or glob with ``readStream`` and reuses the batch parsers and
+aggregates. Progress is kept in a checkpoint inside the job's own table, so a
+stopped job resumes where it left off, and a table can't be filled from two
+different checkpoints.
+
+* Row-by-row jobs append to Parquet with Spark's file sink, exactly once.
+* Aggregates summarize each micro-batch and add the summary as a part
+  (:mod:`linewise.sources.parts`); a replayed batch counts once. The ``read_*``
+  functions combine the parts. A batch costs what its own lines cost, however
+  much came before, and late records count like any others.
+* The windowed job keeps open windows in Spark's state store, which a watermark
+  clears, and adds the windows that changed.
 
 Runs use ``availableNow`` by default: process everything that has arrived,
 then stop, which suits scheduled runs; pass a processing-time trigger to keep
@@ -27,9 +26,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linewise.operators.generators import label_rows
+from linewise.operators.aggregates import count_by, count_distinct_by
 from linewise.operators.records import (
     PATIENT_COLUMNS,
     PLAY_COLUMNS,
@@ -41,14 +40,15 @@ from linewise.operators.records import (
     plays,
     quarantine,
     valid_rows,
-    weather_readings,
 )
+from linewise.operators.relational import having_at_least
 from linewise.plans.calls import LONG_DISTANCE_CALLERS_SQL, LONG_DISTANCE_MINUTES
 from linewise.plans.music import PLAY_RECORDS_SQL, TOTAL_LISTENS_SQL, UNIQUE_LISTENERS_SQL
 from linewise.plans.patients import deidentify
-from linewise.plans.weather import COLD_BELOW, COLD_DAY, HOT_ABOVE, HOT_COLD_DAYS_SQL, HOT_DAY
-from linewise.plans.words import WORD_COUNT_SQL, word_occurrences
+from linewise.plans.weather import COLD_BELOW, HOT_ABOVE, HOT_COLD_DAYS_SQL, HOT_DAY, hot_cold_days
+from linewise.plans.words import WORD_COUNT_SQL, word_count
 from linewise.session import fresh_work_dir
+from linewise.sources.parts import add_parts, read_parts
 from linewise.sources.tables import (
     CALL_LINES,
     PATIENT_LINES,
@@ -58,268 +58,216 @@ from linewise.sources.tables import (
     stream_line_table,
     stream_table_path,
 )
-from linewise.sources.versioned import (
-    append_batch,
-    claim_table,
-    read_batches,
-    read_table,
-    upsert_version,
-    write_version,
-)
 
 AVAILABLE_NOW = {"availableNow": True}
 HOURLY_LATENESS = "30 days"
 
 
-def _run(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
-         output_mode: str, trigger: dict | None, table: str, name: str | None = None) -> StreamingQuery:
-    claim_table(stream.sparkSession, table, checkpoint.rstrip("/"))
-    writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(handle_batch)
-              .trigger(**(trigger or AVAILABLE_NOW)))
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
+def _start(writer: DataStreamWriter, table: str, trigger: dict | None) -> StreamingQuery:
+    trigger = trigger or AVAILABLE_NOW
+    # Readers of a table pass over names that start with an underscore.
+    query = writer.option("checkpointLocation", f"{table}/_checkpoint").trigger(**trigger).start()
+    if trigger == AVAILABLE_NOW:
         query.awaitTermination()
     return query
 
 
-def _drain(batch: DataFrame) -> None:
-    # A replayed micro-batch whose result is already committed still has to be
-    # run, so that stateful operators commit their state for it.
-    batch.write.format("noop").mode("overwrite").save()
+def _append(rows: DataFrame, table: str, trigger: dict | None) -> StreamingQuery:
+    return _start(rows.writeStream.format("parquet").option("path", table), table, trigger)
 
 
-def _publish(table: str, shape: Callable[[DataFrame], DataFrame] | None = None):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not write_version(shape(batch) if shape else batch, table, batch_id + 1):
-            _drain(batch)
-    return handle
+def _add_summaries(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str, trigger: dict | None,
+                   output_mode: str = "append") -> StreamingQuery:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        part = F.lit(str(batch_id)).alias("part")
+        add_parts(summarize(batch).select(part, "*"), batch.sparkSession.range(1).select(part), table)
 
+    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(add), table, trigger)
 
-def _append_to(table: str, batch: DataFrame, batch_id: int) -> None:
-    append_batch(batch, table, batch_id)
 
+# --- aggregates -------------------------------------------------------------
 
-def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows appended by a row-by-row streaming job so far (empty before the first batch)."""
-    return read_batches(spark, table, schema)
-
-
-def _publish_with_line_counts(table: str, columns: list[str],
-                              shape: Callable[[DataFrame], DataFrame] | None = None):
-    # Aggregates keyed by ``is_valid`` count the invalid lines in their state,
-    # so that count is exact over all batches and restarts.
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            result = batch.where("is_valid").select(*columns)
-            counts = batch.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
-                               F.coalesce(F.sum(F.when(~F.col("is_valid"), F.col("n_lines"))), F.lit(0)).alias("n_invalid"))
-            published = write_version(counts, f"{table}/line_counts", batch_id + 1)
-            if not write_version(shape(result) if shape else result, table, batch_id + 1) and not published:
-                _drain(batch)
-        finally:
-            batch.unpersist()
-    return handle
+def streaming_word_count(spark: SparkSession, source: str, table: str, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keeps token counts over every line that has arrived."""
+    return _add_summaries(stream_line_table(spark, source, max_files_per_trigger), word_count, table, trigger)
 
 
-def read_line_counts(spark: SparkSession, table: str) -> DataFrame:
-    """One row: all lines and the invalid ones that a job publishing to ``table`` has read since its first run."""
-    return read_table(spark, f"{table}/line_counts", "n_lines bigint, n_invalid bigint")
+def read_word_count(spark: SparkSession, table: str) -> DataFrame:
+    """``word, n`` as of the last finished micro-batch."""
+    return read_parts(spark, table, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-# --- aggregates published as versions -------------------------------------
+def streaming_total_listens(spark: SparkSession, source: str, table: str, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keeps the number of valid plays per track, and of invalid lines."""
 
-def streaming_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Token counts over every line that has arrived, published to ``table``."""
-    counts = word_occurrences(stream_line_table(spark, source, max_files_per_trigger)).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"))
-    return _run(counts, _publish(table), checkpoint, "complete", trigger, table)
+    def summarize(lines: DataFrame) -> DataFrame:
+        track = F.when(F.col("is_valid"), F.col("track_id")).alias("track_id")
+        return count_by(parse_play_lines(lines).select("is_valid", track), ["is_valid", "track_id"], "n_lines")
 
+    return _add_summaries(stream_line_table(spark, source, max_files_per_trigger), summarize, table, trigger)
 
-def streaming_total_listens(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            trigger: dict | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Valid plays per track; :func:`read_line_counts` tells how many lines were invalid."""
-    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger))
-    track = F.when(F.col("is_valid"), F.col("track_id")).alias("track_id")
-    counts = parsed.groupBy("is_valid", track).agg(F.count(F.lit(1)).alias("n_lines"))
-    handle = _publish_with_line_counts(table, ["track_id", F.col("n_lines").alias("n_listens")])
-    return _run(counts, handle, checkpoint, "complete", trigger, table)
+
+def read_total_listens(spark: SparkSession, table: str) -> DataFrame:
+    """``track_id, n_listens`` as of the last finished micro-batch."""
+    parts = read_parts(spark, table, "is_valid boolean, track_id bigint, n_lines bigint").where("is_valid")
+    return parts.groupBy("track_id").agg(F.sum("n_lines").alias("n_listens"))
+
+
+def read_line_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One row: all lines and the invalid ones that a job over plays or calls has read since its first run."""
+    parts = read_parts(spark, table, "is_valid boolean, n_lines bigint")
+    invalid = F.sum(F.when(~F.col("is_valid"), F.col("n_lines")))
+    return parts.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"), F.coalesce(invalid, F.lit(0)).alias("n_invalid"))
 
 
-def streaming_unique_listeners(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               trigger: dict | None = None,
+def streaming_unique_listeners(spark: SparkSession, source: str, table: str, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Exact distinct users per track: each (track, user) pair is kept once in state, then counted."""
-    lines = stream_line_table(spark, source, max_files_per_trigger)
-    pairs = plays(lines).select("track_id", "user_id").dropDuplicates()
-    counts = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("n_listeners"))
-    return _run(counts, _publish(table), checkpoint, "complete", trigger, table)
+    """Keeps the different (track, user) pairs of every micro-batch."""
+    return _add_summaries(stream_line_table(spark, source, max_files_per_trigger),
+                          lambda lines: plays(lines).select("track_id", "user_id").distinct(), table, trigger)
+
+
+def read_unique_listeners(spark: SparkSession, table: str) -> DataFrame:
+    """``track_id, n_listeners``, exact, as of the last finished micro-batch."""
+    return count_distinct_by(read_parts(spark, table, "track_id bigint, user_id bigint"), "track_id", "user_id", "n_listeners")
 
 
-def streaming_long_distance_callers(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                    min_minutes: int = LONG_DISTANCE_MINUTES,
-                                    trigger: dict | None = None,
+def streaming_long_distance_callers(spark: SparkSession, source: str, table: str, trigger: dict | None = None,
                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Callers whose STD minutes reach ``min_minutes``; late records always count (no watermark).
+    """Keeps the STD minutes per caller, and the number of invalid lines; late records always count."""
 
-    :func:`read_line_counts` tells how many lines were invalid.
-    """
-    parsed = parse_call_lines(stream_line_table(spark, source, max_files_per_trigger))
-    is_std = F.col("is_valid") & (F.col("std_flag") == STD_FLAG)
-    # All other lines share two keys, so the state holds callers with STD calls only.
-    caller = F.when(is_std, F.col("caller")).alias("caller")
-    totals = parsed.groupBy("is_valid", caller).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.when(is_std, F.col("minutes"))).cast("bigint").alias("total_minutes"))
-    handle = _publish_with_line_counts(table, ["caller", "total_minutes"],
-                                       lambda b: b.where(F.col("total_minutes") >= min_minutes))
-    return _run(totals, handle, checkpoint, "complete", trigger, table)
-
-
-def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            hot: float = HOT_ABOVE, cold: float = COLD_BELOW,
-                            trigger: dict | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hot and cold days, updated when a more extreme or late reading arrives."""
-    readings = weather_readings(stream_line_table(spark, source, max_files_per_trigger))
-    t_max = F.when(~F.isnan("t_max"), F.col("t_max"))
-    t_min = F.when(~F.isnan("t_min"), F.col("t_min"))
-    is_hot, is_cold = t_max > hot, t_min < cold
-    per_day = readings.where(is_hot | is_cold).groupBy("obs_date").agg(
-        F.max(F.when(is_hot, t_max)).alias("hottest"),
-        F.min(F.when(is_cold, t_min)).alias("coldest"),
-    )
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return label_rows(batch, ["obs_date"], [
-            (HOT_DAY, F.col("hottest"), F.col("hottest").isNotNull()),
-            (COLD_DAY, F.col("coldest"), F.col("coldest").isNotNull()),
-        ], value_name="temperature").select("label", "obs_date", "temperature")
-
-    return _run(per_day, _publish(table, shape), checkpoint, "complete", trigger, table)
-
-
-def windowed_std_minutes(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         lateness: str = HOURLY_LATENESS, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """STD minutes and calls per caller per hour of call start.
+    def summarize(lines: DataFrame) -> DataFrame:
+        is_std = F.col("is_valid") & (F.col("std_flag") == STD_FLAG)
+        # All other lines share two keys, so a part holds callers with STD calls only.
+        return parse_call_lines(lines).groupBy("is_valid", F.when(is_std, F.col("caller")).alias("caller")).agg(
+            F.count(F.lit(1)).alias("n_lines"), F.sum(F.when(is_std, F.col("minutes"))).alias("total_minutes"))
+
+    return _add_summaries(stream_line_table(spark, source, max_files_per_trigger), summarize, table, trigger)
+
+
+def read_long_distance_callers(spark: SparkSession, table: str, min_minutes: int = LONG_DISTANCE_MINUTES) -> DataFrame:
+    """``caller, total_minutes`` of callers whose STD minutes reach ``min_minutes`` over all micro-batches."""
+    parts = read_parts(spark, table, "caller string, total_minutes bigint").where("total_minutes is not null")
+    return having_at_least(parts.groupBy("caller").agg(F.sum("total_minutes").alias("total_minutes")), "total_minutes", min_minutes)
+
+
+def streaming_hot_cold_days(spark: SparkSession, source: str, table: str, hot: float = HOT_ABOVE, cold: float = COLD_BELOW,
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keeps the hot and cold days of every micro-batch."""
+    return _add_summaries(stream_line_table(spark, source, max_files_per_trigger),
+                          lambda lines: hot_cold_days(lines, hot, cold), table, trigger)
+
+
+def read_hot_cold_days(spark: SparkSession, table: str) -> DataFrame:
+    """``label, obs_date, temperature``: the most extreme reading of each day, however late it came."""
+    parts = read_parts(spark, table, "label string, obs_date string, temperature double")
+    extreme = F.when(F.col("label") == HOT_DAY, F.max("temperature")).otherwise(F.min("temperature"))
+    return parts.groupBy("label", "obs_date").agg(extreme.alias("temperature"))
+
+
+def windowed_std_minutes(spark: SparkSession, source: str, table: str, lateness: str = HOURLY_LATENESS,
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keeps STD minutes and calls per caller per hour of call start.
 
     Records later than ``lateness`` behind the newest call start seen are
     dropped by the watermark; windows that can no longer change leave the
-    state store. Changed windows are upserted into ``table``.
+    state store.
     """
-    lines = stream_line_table(spark, source, max_files_per_trigger)
-    calls = long_distance_calls(lines).withWatermark("start_ts", lateness)
+    calls = long_distance_calls(stream_line_table(spark, source, max_files_per_trigger)).withWatermark("start_ts", lateness)
     hourly = calls.groupBy(F.window("start_ts", "1 hour").alias("hour"), "caller").agg(
         F.count(F.lit(1)).alias("n_std_calls"),
         F.sum("minutes").cast("bigint").alias("std_minutes"),
-    ).select("caller", F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"),
-             "n_std_calls", "std_minutes")
+    ).select("caller", F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"), "n_std_calls", "std_minutes")
+    return _add_summaries(hourly, lambda changed: changed, table, trigger, "update")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not upsert_version(batch, table, ["caller", "hour_start"], batch_id + 1):
-            _drain(batch)
 
-    return _run(hourly, handle, checkpoint, "update", trigger, table)
+def read_windowed_std_minutes(spark: SparkSession, table: str) -> DataFrame:
+    """``caller, hour_start, hour_end, n_std_calls, std_minutes``, each window as it last changed."""
+    parts = read_parts(spark, table, "caller string, hour_start timestamp, hour_end timestamp, n_std_calls bigint, std_minutes bigint")
+    last = F.max(F.struct(F.col("part").cast("bigint"), "n_std_calls", "std_minutes")).alias("last")
+    return parts.groupBy("caller", "hour_start", "hour_end").agg(last).select(
+        "caller", "hour_start", "hour_end", "last.n_std_calls", "last.std_minutes")
 
 
-# --- row-by-row jobs appended per micro-batch -----------------------------
+# --- row-by-row jobs --------------------------------------------------------
 
-def streaming_play_records(spark: SparkSession, source: str, records_table: str, quarantine_table: str,
-                           checkpoint: str, trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Typed plays to ``records_table`` and invalid lines to ``quarantine_table``, exactly once."""
-    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger))
+PLAY_RECORD_SCHEMA = ("source_file string, line_no bigint, user_id bigint, track_id bigint, "
+                      "shared int, radio int, skipped int")
+PATIENT_SCHEMA = ", ".join(f"{c} string" for c in PATIENT_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _append_to(records_table, valid_rows(batch, PLAY_COLUMNS), batch_id)
-            _append_to(quarantine_table, quarantine(batch), batch_id)
-        finally:
-            batch.unpersist()
 
-    return _run(parsed, handle, checkpoint, "append", trigger, records_table)
+def streaming_play_records(spark: SparkSession, source: str, records_table: str, quarantine_table: str,
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Appends typed plays to one table and invalid lines to another, each exactly once.
+
+    Two queries, each with its own progress, read the arriving files.
+    """
+    parsed = parse_play_lines(stream_line_table(spark, source, max_files_per_trigger))
+    return [_append(valid_rows(parsed, PLAY_COLUMNS), records_table, trigger), _append(quarantine(parsed), quarantine_table, trigger)]
 
 
-def streaming_deidentify_patients(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                  key: bytes | str, trigger: dict | None = None,
+def streaming_deidentify_patients(spark: SparkSession, source: str, table: str, key: bytes | str, trigger: dict | None = None,
                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """De-identified patient records appended as their files arrive; headers skipped."""
+    """Appends de-identified patient records as their files arrive; headers skipped."""
     records = deidentify(patient_records(stream_line_table(spark, source, max_files_per_trigger)), key)
+    return _append(records.select(*PATIENT_COLUMNS), table, trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_to(table, batch.select(*PATIENT_COLUMNS), batch_id)
 
-    return _run(records, handle, checkpoint, "append", trigger, table)
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows appended by a row-by-row streaming job so far."""
+    return spark.read.schema(schema).parquet(table)
 
 
 # --- runs over a folder of tables, to completion ---------------------------
 
-def _once(spark: SparkSession, tables_dir: str, name: str, purpose: str, start) -> str:
-    # Runs one streaming job over a table's file to completion in a fresh
-    # folder; returns the path of the table it publishes.
-    work = fresh_work_dir(spark, purpose)
-    start(spark, stream_table_path(tables_dir, name), f"{work}/table", f"{work}/checkpoint")
-    return f"{work}/table"
-
-
 def streaming_word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _once(spark, tables_dir, TEXT_LINES, "streaming-word-count", streaming_word_count)
-    return read_table(spark, table, "word string, n bigint")
+    table = fresh_work_dir(spark, "streaming-word-count")
+    streaming_word_count(spark, stream_table_path(tables_dir, TEXT_LINES), table)
+    return read_word_count(spark, table)
 
 
 def streaming_total_listens_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _once(spark, tables_dir, PLAY_LINES, "streaming-total-listens", streaming_total_listens)
-    return read_table(spark, table, "track_id bigint, n_listens bigint")
+    table = fresh_work_dir(spark, "streaming-total-listens")
+    streaming_total_listens(spark, stream_table_path(tables_dir, PLAY_LINES), table)
+    return read_total_listens(spark, table)
 
 
 def streaming_unique_listeners_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _once(spark, tables_dir, PLAY_LINES, "streaming-unique-listeners", streaming_unique_listeners)
-    return read_table(spark, table, "track_id bigint, n_listeners bigint")
+    table = fresh_work_dir(spark, "streaming-unique-listeners")
+    streaming_unique_listeners(spark, stream_table_path(tables_dir, PLAY_LINES), table)
+    return read_unique_listeners(spark, table)
 
 
 def streaming_long_distance_callers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _once(spark, tables_dir, CALL_LINES, "streaming-long-distance", streaming_long_distance_callers)
-    return read_table(spark, table, "caller string, total_minutes bigint")
+    table = fresh_work_dir(spark, "streaming-long-distance")
+    streaming_long_distance_callers(spark, stream_table_path(tables_dir, CALL_LINES), table)
+    return read_long_distance_callers(spark, table)
 
 
 def streaming_hot_cold_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _once(spark, tables_dir, WEATHER_LINES, "streaming-hot-cold", streaming_hot_cold_days)
-    return read_table(spark, table, "label string, obs_date string, temperature double")
+    table = fresh_work_dir(spark, "streaming-hot-cold")
+    streaming_hot_cold_days(spark, stream_table_path(tables_dir, WEATHER_LINES), table)
+    return read_hot_cold_days(spark, table)
 
 
 def windowed_std_minutes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _once(spark, tables_dir, CALL_LINES, "windowed-std-minutes", windowed_std_minutes)
-    return read_table(spark, table, "caller string, hour_start timestamp, hour_end timestamp, "
-                                    "n_std_calls bigint, std_minutes bigint")
-
-
-PLAY_RECORD_SCHEMA = ("source_file string, line_no bigint, user_id bigint, track_id bigint, "
-                      "shared int, radio int, skipped int")
-PATIENT_SCHEMA = ", ".join(f"{c} string" for c in PATIENT_COLUMNS)
+    table = fresh_work_dir(spark, "windowed-std-minutes")
+    windowed_std_minutes(spark, stream_table_path(tables_dir, CALL_LINES), table)
+    return read_windowed_std_minutes(spark, table)
 
 
 def streaming_play_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "streaming-play-records")
-    streaming_play_records(spark, stream_table_path(tables_dir, PLAY_LINES), f"{work}/records",
-                           f"{work}/quarantine", f"{work}/checkpoint")
+    streaming_play_records(spark, stream_table_path(tables_dir, PLAY_LINES), f"{work}/records", f"{work}/quarantine")
     return read_appended(spark, f"{work}/records", PLAY_RECORD_SCHEMA)
 
 
-def streaming_deidentify_patients_from_tables(spark: SparkSession, tables_dir: str,
-                                              key: bytes | str) -> DataFrame:
-    work = fresh_work_dir(spark, "streaming-deidentify")
-    streaming_deidentify_patients(spark, stream_table_path(tables_dir, PATIENT_LINES), f"{work}/table",
-                                  f"{work}/checkpoint", key)
-    return read_appended(spark, f"{work}/table", PATIENT_SCHEMA)
+def streaming_deidentify_patients_from_tables(spark: SparkSession, tables_dir: str, key: bytes | str) -> DataFrame:
+    table = fresh_work_dir(spark, "streaming-deidentify")
+    streaming_deidentify_patients(spark, stream_table_path(tables_dir, PATIENT_LINES), table, key)
+    return read_appended(spark, table, PATIENT_SCHEMA)
 
 
 # --- reference SQL (DuckDB): once every row has arrived, each stream equals its batch job

@@ -41,50 +41,36 @@ def test_redelivered_files_are_skipped(spark, sf_small, scratch):
     lines = read_line_table(spark, sf_small, "call_lines")
     state = f"{scratch}/state"
     first, second = batches_of_files(lines, 2, 3)
-    v1 = incremental.merge_caller_minutes(first, state)
-    v2 = incremental.merge_caller_minutes(first.unionByName(second), state)
-    v3 = incremental.merge_caller_minutes(lines, state)
-    assert (v1, v2, v3) == (1, 2, 2)
+    assert incremental.merge_caller_minutes(first, state)
+    assert incremental.merge_caller_minutes(first.unionByName(second), state)
+    assert not incremental.merge_caller_minutes(lines, state)
     got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
     assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
     n_files = lines.select("source_file").distinct().count()
     assert incremental.merged_files(spark, state).count() == n_files
 
 
-def test_uncommitted_ledger_rows_are_ignored(spark, sf_small, scratch):
+def test_a_run_that_died_leaves_nothing_that_counts(spark, sf_small, scratch):
     lines = read_line_table(spark, sf_small, "call_lines")
     state = f"{scratch}/state"
-    first, second = batches_of_files(lines, 2, 4)
-    incremental.merge_caller_minutes(first, state)
-    # A run that recorded its files but died before committing its totals.
-    second.select("source_file").distinct().write.parquet(f"{state}/totals/ledger/version=000000000002/died")
-    incremental.merge_caller_minutes(second, state)
-    got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
-    assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
-
-
-def test_overlapping_merges_lose_no_file(spark, sf_small, scratch):
-    lines = read_line_table(spark, sf_small, "call_lines")
-    state = f"{scratch}/state"
-    parts = batches_of_files(lines, 2, 5)
-    with ThreadPoolExecutor(2) as pool:
-        list(pool.map(lambda part: incremental.merge_caller_minutes(part, state), parts))
+    # A run that wrote its sums but died before it listed their files.
+    died = incremental.summarize_std_minutes(lines).withColumnRenamed("source_file", "part")
+    died.write.parquet(f"{state}/parts/attempt=died")
+    assert incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA).isEmpty()
     incremental.merge_caller_minutes(lines, state)
     got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
     assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
 
 
-def test_a_commit_of_the_same_version_hides_neither_totals_nor_files(spark, sf_small, scratch):
+def test_overlapping_merges_count_every_file_once(spark, sf_small, scratch):
     lines = read_line_table(spark, sf_small, "call_lines")
-    state, other = f"{scratch}/state", f"{scratch}/other"
-    first, second = batches_of_files(lines, 2, 6)
-    # Two runs that both saw no earlier version: their commits end up in one table.
-    incremental.merge_caller_minutes(first, state)
-    incremental.merge_caller_minutes(second, other)
-    spark.read.parquet(f"{other}/totals/_commits").write.mode("append").parquet(f"{state}/totals/_commits")
-    incremental.merge_caller_minutes(lines, state)
-    got = incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)
-    assert_same_rows(spark_rows(got), spark_rows(calls.std_minutes_by_caller(lines)))
+    first, second = batches_of_files(lines, 2, 5)
+    expected = spark_rows(calls.std_minutes_by_caller(lines))
+    for turn in range(20):
+        state = f"{scratch}/state-{turn}"
+        with ThreadPoolExecutor(3) as pool:
+            list(pool.map(lambda part: incremental.merge_caller_minutes(part, state), [first, second, lines]))
+        assert_same_rows(spark_rows(incremental.read_totals(spark, state, incremental.CALLER_MINUTES_SCHEMA)), expected)
 
 
 def test_track_totals_by_file(spark, sf_medium, scratch):

@@ -9,7 +9,6 @@ from conftest import spark_rows
 
 from linewise.plans import calls, music, patients, words
 from linewise.sources.tables import LINE_TABLE_SCHEMA
-from linewise.sources.versioned import read_table
 from linewise.streaming import jobs
 
 PLAYS = [
@@ -64,12 +63,12 @@ def test_repeated_patient_records_skip_headers(spark):
 
 
 def test_a_call_behind_the_watermark_is_dropped(spark, scratch):
-    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    landing, table = f"{scratch}/landing", f"{scratch}/table"
 
     def arrive(part, lines):
         lines_of(spark, lines, part).coalesce(1).write.parquet(f"{landing}/p={part}")
-        jobs.windowed_std_minutes(spark, f"{landing}/*", table, checkpoint, lateness="1 hour")
+        jobs.windowed_std_minutes(spark, f"{landing}/*", table, lateness="1 hour")
 
     arrive("1", ["ann|bob|2021-03-02 10:00:00|2021-03-02 10:05:00|1"])
     arrive("2", ["ann|bob|2021-03-01 10:00:00|2021-03-01 10:30:00|1", "ann|bob|2021-03-02 10:30:00|2021-03-02 10:32:00|1"])
-    assert spark_rows(read_table(spark, table).select("caller", "n_std_calls", "std_minutes")) == [("ann", 2, 7)]
+    assert spark_rows(jobs.read_windowed_std_minutes(spark, table).select("caller", "n_std_calls", "std_minutes")) == [("ann", 2, 7)]
