@@ -31,6 +31,11 @@ CONTENT_SHARE = 0.9
 # importance and its share of the text reach so much.
 TEXT_IMPORTANCE, TEXT_SHARE = 0.5, 0.5
 
+# Where a block stands: in none of these, in an article, in the main part, or in an article there.
+PAGE, ARTICLE, MAIN, MAIN_ARTICLE = range(4)
+# How much more a character counts in an article, and in a part with the page's first heading.
+ARTICLE_WEIGHT, HEADING_WEIGHT = 2, 4
+
 # Elements whose content is no text of the page.
 SKIPPED = frozenset("script style title noscript template textarea select svg math iframe object video audio canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,6 +47,8 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
           "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol dl table div section article main body".split())
 NOISE_TAGS = frozenset("nav footer aside form menu dialog button".split())
+# Around an article these were not closed, or hold the whole page.
+LEFT_OPEN = frozenset("nav menu header form".split())
 # Words in class, id or role that name a branch as something other than the article.
 NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie
     cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login share
@@ -84,7 +91,7 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
 
 def _is_named_noise(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether one of an element's names is that of a menu, an advert or the like, and none is that of a text."""
-    if tag in ("html", "body", "article", "main") and not in_article or not _MARKED.search(attributes):
+    if tag in ("html", "body", "main") and not in_article or not _MARKED.search(attributes):
         return False
     names = [[n.lower() for n in _NAME_PARTS.findall(name)] for _, value in _NAMED.findall(attributes)
              for name in value.strip("\"'").split()]
@@ -105,9 +112,8 @@ def _names_noise(name: list[str], in_article: bool) -> bool:
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without elements that are hidden or never text. Noise names are noted."""
     blocks: list[Block] = []
-    # Open elements: tag, branch, whether it is noise, part (2 in an article, 1 in the main part, else 0),
-    # whether it has a noise name.
-    stack = [("", "", False, 0, False)]
+    # Open elements: tag, branch, whether it is noise, part, whether it has a noise name.
+    stack = [("", "", False, PAGE, False)]
     text: list[str] = []
     at, end = 0, len(page)
 
@@ -154,15 +160,15 @@ def page_blocks(page: str) -> list[Block]:
                     break
         _, branch, noise, part, named = stack[-1]
         attributes = token[3]
-        own_noise = _is_noise(tag, attributes, part == 2)
-        own_named = _is_named_noise(tag, attributes, part == 2)
-        if part == 0 and tag in ("article", "main") and not own_noise:
-            # An article does not stand in a menu: the menu was not closed.
-            noise = named = False
+        in_article = part in (ARTICLE, MAIN_ARTICLE)
+        own_noise = _is_noise(tag, attributes, in_article)
+        own_named = _is_named_noise(tag, attributes, in_article or tag == "article")
+        if noise and part == PAGE and tag in ("article", "main") and not own_noise:
+            noise = any(is_noise and name not in LEFT_OPEN for name, _, is_noise, _, _ in stack if name in NOISE_TAGS | {"header"})
         if tag == "article":
-            part = 2
-        elif part == 0 and (tag == "main" or "role" in attributes and re.search(r"role\s*=\s*[\"']?main\b", attributes)):
-            part = 1
+            part = MAIN_ARTICLE if part in (MAIN, MAIN_ARTICLE) else ARTICLE
+        elif part == PAGE and (tag == "main" or "role" in attributes and re.search(r"role\s*=\s*[\"']?main\b", attributes)):
+            part = MAIN
         if tag in BLOCKS:
             names = "".join(sorted("." + re.sub(r"\d+", "", value.strip("\"'")) for key, value in _NAMED.findall(attributes)
                                    if key.lower() == "class")) if "class" in attributes else ""
@@ -173,14 +179,25 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def main_blocks(blocks: list[Block], unimportant: set[str] = frozenset(), texts: set[str] = frozenset()) -> list[str]:
-    """The texts of the page's article, else of its main part, else of the page, without unimportant branches.
+    """The texts of the part that the page is about, without unimportant branches.
+
+    That is the part with most text, where text in an article and next to the
+    page's heading counts more; with a main part, only what stands in it is
+    looked at. So a teaser or a comment marked up as an article does not
+    replace a longer story outside.
 
     Branches that hold more than half of the text stay: they are the page.
     Those with a noise name go unless they are among ``texts`` or all there is.
     """
     blocks = [b for b in blocks if not b.named_noise or b.branch in texts] or blocks
-    best = max((b.part for b in blocks), default=0)
-    blocks = [b for b in blocks if b.part == best]
+    blocks = [b for b in blocks if b.part >= MAIN] or blocks
+    sizes = dict.fromkeys([PAGE, ARTICLE, MAIN, MAIN_ARTICLE], 0)
+    for b in blocks:
+        sizes[b.part] += len(b.text) * (b.branch not in unimportant)
+    for part in {b.part for b in blocks if b.style == "h1"}:
+        sizes[part] *= HEADING_WEIGHT
+    best = max(sizes, key=lambda part: (sizes[part] * (ARTICLE_WEIGHT if part in (ARTICLE, MAIN_ARTICLE) else 1), part))
+    blocks = [b for b in blocks if b.part == best] or blocks
     kept = [b for b in blocks if b.branch not in unimportant]
     if 2 * sum(len(b.text) for b in kept) < sum(len(b.text) for b in blocks):
         kept = blocks
@@ -248,7 +265,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and white space within a block becomes
     one space. A null page, or one without an article's text, gives an empty
-    text; a page without a host is cleaned by its own markup alone.
+    text; a page without a host is cleaned by its own markup alone. Repeated
+    rows each get their text. All other columns stay as they are.
     """
 
     @F.arrow_udf("string")
@@ -257,8 +275,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                          for p, b, t in zip(pages_.to_pylist(), branches.to_pylist(), texts.to_pylist())], pa.string())
 
     sites = stored(judged_branches(pages), "main-text")
-    return (pages.join(sites, host(F.col("url")) == F.col("site"), "left")
-            .withColumn("text", text_of("html", "branches", "texts")).drop("site", "branches", "texts"))
+    return (pages.select(F.struct("*").alias("page"), host(F.col("url")).alias("site")).join(sites, "site", "left")
+            .select("page", text_of("page.html", "branches", "texts").alias("text"))
+            .select(*[F.col(f"page.`{c}`") for c in pages.columns if c != "text"], "text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,31 @@ def test_search_matches_brute_force(spark, monkeypatch):
         expected += [(q, rank, i, int(x[q] @ x[i])) for rank, i in enumerate(order, 1)]
     assert got == expected
     assert nearest.top_inner_products(table.limit(0), F.col("vec_id") % 20 == 0, 5).count() == 0
+
+
+def test_articles_that_are_not_the_page():
+    story = "The story is long enough to be what the page is about, and it goes on for a while."
+
+    def text(page: str) -> list[str]:
+        return main_text.main_blocks(main_text.page_blocks(page))
+
+    assert text(f"<main><p>{story}</p></main><article>teaser</article>") == [story]
+    assert text(f"<main><p>{story}</p><article><h2>More</h2>teaser</article></main>") == [story]
+    assert text("<main>story</main><article>a teaser longer than the story</article>") == ["story"]
+    for comments in ("<article>nice</article><article>no</article>", "<section id=comments><article><p>nice</article></section>",
+                     f"<article class='comment'>{story} I agree.</article>", "<aside><article>teaser</article></aside>"):
+        assert text(f"<div><p>{story}</p></div>{comments}") == [story]
+    # Neither tag; a short article with the heading; a menu that was not closed; a page inside one form.
+    assert text(f"<div class=nav>menu</div><table><tr><td>{story}</table><div class=footer>end</div>") == [story]
+    assert text(f"<div>{story}</div><article><h1>Title</h1><p>It is a short article today.</p></article>") == ["Title", "It is a short article today."]
+    assert text(f"<nav><a>menu</a><article><p>{story}</p></article>") == [story]
+    assert text(f"<form><main><p>{story}</p></main></form>") == [story]
+
+
+def test_columns_of_pages_stay(spark):
+    rows = [(1, "http://a.example/", "<p>one</p>", "mine", "b", "t", "old")] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, site string, branches string, texts string, text string")
+    got = main_text.extract_main_text(pages)
+    assert sorted(got.columns) == sorted(pages.columns)
+    assert [(r.site, r.branches, r.texts, r.text) for r in got.collect()] == [("mine", "b", "t", "one")] * 2
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
