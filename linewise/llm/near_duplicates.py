@@ -7,8 +7,10 @@ ranks them. Documents that agree on a band of coordinates are candidates.
 
 Equal sets are one class from then on, however many copies there are. Classes
 that share bands, directly or through others, form a neighbourhood; only there
-are sets compared, exactly and all of them. A large neighbourhood is cut into
-blocks, and each pair of blocks is compared in a task of its own.
+are sets compared, exactly and whole. Classes that are linked already, through
+others too, need no further comparison, so a large group of near copies costs
+little more than one pass over it. A large neighbourhood is cut into blocks, and
+each pair of blocks is compared in a task of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm.tables import read_table, stored
+from linewise.llm.tables import read_table, row_id, stored
 from linewise.llm.tokens import mix, slices, words
 from linewise.operators.graph import connected_components
 
@@ -28,8 +30,8 @@ from linewise.operators.graph import connected_components
 BANDS, BAND_ROWS = 32, 4
 UNIVERSE_BITS = 20
 BLOCK_CLASSES = 2048
-# Small neighbourhoods share so many tasks.
-SMALL_TASKS = 1024
+# Small neighbourhoods share tasks that compare about so many shingles each.
+TASK_SHINGLES = 1 << 20
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 
@@ -104,13 +106,15 @@ def _links(members: pa.Table, percent: int) -> pa.Table:
     mine, group, found = np.zeros(len(known), bool), np.arange(len(doc)), []
     for i in range(len(doc)):
         end = i + 1 + np.searchsorted(size[i + 1:last[i]], size[i] * 100 // percent, "right")
-        if end == i + 1:
+        others = i + 1 + np.flatnonzero(group[i + 1:end] != group[i])
+        if not len(others):
             continue
         mine[codes[first[i]:first[i + 1]]] = True
-        shared = np.add.reduceat(mine[codes[first[i + 1]:first[end]]].astype(np.int32), first[i + 1:end] - first[i + 1])
+        starts = np.cumsum(size[others]) - size[others]
+        at = np.repeat(first[others] - starts, size[others]) + np.arange(size[others].sum())
+        shared = np.add.reduceat(mine[codes[at]].astype(np.int32), starts)
         mine[codes[first[i]:first[i + 1]]] = False
-        similar = 100 * shared >= percent * (size[i] + size[i + 1:end] - shared)
-        for j in i + 1 + np.flatnonzero(similar):
+        for j in others[100 * shared >= percent * (size[i] + size[others] - shared)]:
             if group[i] != group[j]:
                 found.append((doc[i], doc[j]))
                 group[group == group[j]] = group[i]
@@ -138,6 +142,8 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
         banded.join(shared, "band").where("src != doc_id").select("src", F.col("doc_id").alias("dst")).distinct())
         .select(F.col("vertex").alias("doc_id"), F.col("component").alias("near")), "near-duplicates")
 
+    mean = classes.agg(F.avg("n_shingles")).first()[0] or 0
+    small_tasks = 1 + int(near.count() * mean / TASK_SHINGLES)
     # How many blocks a neighbourhood has; nearly all have one.
     blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
     sizes = near.groupBy("near").agg(F.count("*").alias("n")).where(blocks > 1).select(
@@ -145,7 +151,7 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     near = near.join(stored(sizes, "near-duplicates"), F.col("near") == F.col("large"), "left")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != own)
-    tasks = F.when(F.col("blocks").isNull(), F.array(F.struct(F.pmod(F.xxhash64("near"), F.lit(SMALL_TASKS)).alias("task"),
+    tasks = F.when(F.col("blocks").isNull(), F.array(F.struct(F.pmod(F.xxhash64("near"), F.lit(small_tasks)).alias("task"),
                                                               F.lit(-1).alias("low"), F.lit(-1).alias("high")))).otherwise(
         F.transform(others, lambda b: F.struct(F.col("near").alias("task"), F.least(b, own).alias("low"),
                                                F.greatest(b, own).alias("high"))))
@@ -174,9 +180,14 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id; columns unchanged."""
-    dropped = stored(near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("dropped")).distinct(), "near-duplicates")
-    return documents.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    """One document of each group of near-duplicates, that with the smallest id; columns unchanged.
+
+    Documents without an id take part behind all others. Null and empty texts
+    are near to nothing and stay, and rows with the same id stay or go together.
+    """
+    rows = documents.select(row_id().alias("doc_id"), F.struct("*").alias("document"))
+    dropped = near_duplicates(rows.select("doc_id", "document.text")).where("not kept").select("doc_id").distinct()
+    return rows.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select("document.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

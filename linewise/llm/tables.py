@@ -26,6 +26,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_id(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """The document's id, or for a row without one a number beyond all ids, made from its text."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62))
+
+
 def remainder(doc_id: Column, divisor: int) -> Column:
     """``crc32`` of the id's text modulo ``divisor``, which deals documents into folds; a null id is in fold 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % divisor, F.lit(0))
