@@ -15,6 +15,7 @@ repeats of a document together are its maximal repeats, which are cut out.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from linewise.llm.tables import read_table
+from linewise.llm.tables import read_table, row_id
 from linewise.llm.tokens import Words, slices, words
 
 # Suffixes of one group: about 17 bytes each in memory, several times in use.
@@ -37,10 +38,16 @@ LONG_PASSAGE = 50
 CODE_BYTES = 7
 
 
-def prefix_classes(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Per suffix, the class (of 65,536) of its first two words and that (of 256) of its third."""
-    word = np.append(found.code >> np.uint64(56), np.zeros(2, np.uint64)).astype(np.int64)
-    return word[:-2] * 256 + word[1:-1], word[2:]
+def prefix_classes(found: Words) -> np.ndarray:
+    """Per suffix, the class (of 65,536) of its first two words."""
+    word = np.append(found.code >> np.uint64(56), np.uint64(0)).astype(np.int64)
+    return word[:-1] * 256 + word[1:]
+
+
+def buckets(docs: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each document, from a hash of its id as text."""
+    ids, of = np.unique(docs, return_inverse=True)
+    return np.array([zlib.crc32(str(i).encode()) % n_buckets for i in ids.tolist()], np.int64)[of]
 
 
 class PrefixGroups:
@@ -53,7 +60,7 @@ class PrefixGroups:
         for prefix in np.flatnonzero(counts):
             count, parts = int(counts[prefix]), int(self.parts[prefix])
             # Neighbouring prefixes share a group while they fit; one that is
-            # too frequent gets several groups, told apart by the next word.
+            # too frequent gets several groups, told apart by all further words.
             if filled and filled + count > GROUP_SUFFIXES:
                 group, filled = group + 1, 0
             self.first[prefix] = group
@@ -62,27 +69,29 @@ class PrefixGroups:
             else:
                 filled += count
 
-    def __call__(self, found: Words) -> np.ndarray:
-        prefix, third = prefix_classes(found)
-        return self.first[prefix] + (third * self.parts[prefix] >> 8)
+    def __call__(self, found: Words, codes: np.ndarray) -> np.ndarray:
+        """The group of each suffix; ``codes`` are the fingerprints of its passage."""
+        prefix = prefix_classes(found)
+        return self.first[prefix] + ((codes >> np.uint64(40) & np.uint64(0xFFFF)).astype(np.int64) * self.parts[prefix] >> 16)
 
 
-def count_prefixes(documents: DataFrame, n: int) -> np.ndarray:
-    """How many suffixes of at least ``n`` words start with each class of two words."""
+def count_prefixes(documents: DataFrame, n: int) -> tuple[np.ndarray, int]:
+    """How many suffixes of at least ``n`` words start with each class of two words, and the number of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
+        total = np.zeros((1 << 16) + 1, np.int64)
         for part in slices(batches, "text"):
             found = words(part.column("text"))
+            total[-1] += len(found.code)
             left = np.repeat(found.first[1:], found.count) - np.arange(len(found.code))
-            total += np.bincount(prefix_classes(found)[0][left >= n], minlength=len(total))
+            total[:-1] += np.bincount(prefix_classes(found)[left >= n], minlength=len(total) - 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["prefix", "n"])
 
-    counts = np.zeros(1 << 16, np.int64)
+    counts = np.zeros((1 << 16) + 1, np.int64)
     for prefix, count in (documents.select("text").mapInArrow(count, "prefix long, n long").where("n > 0")
                           .groupBy("prefix").agg(F.sum("n")).collect()):
         counts[prefix] = count
-    return counts
+    return counts[:-1], int(counts[-1])
 
 
 def _pack(codes: np.ndarray) -> bytes:
@@ -127,7 +136,7 @@ def repeats(documents: DataFrame, n: int, groups: PrefixGroups, n_buckets: int)
         at = starts[np.argsort(order[starts])]
         smallest = smallest[at]
         for suffixes, packs in ((True, _packs(group[at], codes[at], smallest)),
-                                (False, _packs(docs[later] % n_buckets, codes[later], docs[later]))):
+                                (False, _packs(buckets(docs[later], n_buckets), codes[later], docs[later]))):
             yield pa.RecordBatch.from_arrays([pa.array([suffixes] * len(packs[0]), pa.bool_()), pa.array(packs[0], pa.int64()),
                                               pa.array(packs[1], pa.binary()), pa.array(packs[2], pa.binary())], columns)
 
@@ -137,7 +146,7 @@ def repeats(documents: DataFrame, n: int, groups: PrefixGroups, n_buckets: int)
             found = words(part.column("text"))
             codes, whole = found.grams(n)
             docs = np.asarray(part.column("doc_id")).astype(np.int64)[found.text_of]
-            waiting.append((codes[whole] & np.uint64((1 << 8 * CODE_BYTES) - 1), docs[whole], groups(found)[whole]))
+            waiting.append((codes[whole] & np.uint64((1 << 8 * CODE_BYTES) - 1), docs[whole], groups(found, codes)[whole]))
             n_waiting += len(waiting[-1][0])
             if n_waiting > TASK_WORDS:
                 yield from first_in_task(*map(np.concatenate, zip(*waiting)))
@@ -155,7 +164,7 @@ def repeats(documents: DataFrame, n: int, groups: PrefixGroups, n_buckets: int)
         codes, docs = codes[order], docs[order]
         new = np.append(True, codes[1:] != codes[:-1])
         later = docs > np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
-        packs = _packs(docs[later] % n_buckets, codes[later], docs[later])
+        packs = _packs(buckets(docs[later], n_buckets), codes[later], docs[later])
         return pa.table({"bucket": pa.array(packs[0], pa.int64()), "codes": pa.array(packs[1], pa.binary()),
                          "docs": pa.array(packs[2], pa.binary())})
 
@@ -201,8 +210,8 @@ def without_repeats(documents: DataFrame, n: int) -> DataFrame:
     text has no words and stays null, and a document without an id neither
     loses nor claims a passage. Rows with the same id count as one document.
     """
-    counts = count_prefixes(documents, n)
-    n_buckets = 1 + int(counts.sum() // BUCKET_WORDS)
+    counts, n_words = count_prefixes(documents, n)
+    n_buckets = 1 + n_words // BUCKET_WORDS
     found = repeats(documents, n, PrefixGroups(counts), n_buckets)
 
     def cut(texts: pa.Table, packs: pa.Table) -> pa.Table:
@@ -221,7 +230,7 @@ def without_repeats(documents: DataFrame, n: int) -> DataFrame:
 
     added = ["n_words", "n_removed"]
     others = [c for c in documents.columns if c not in ("doc_id", "text", *added)]
-    texts = documents.select(F.coalesce(F.pmod("doc_id", F.lit(n_buckets)), F.lit(0)).alias("bucket"),
+    texts = documents.select(F.pmod(F.crc32(row_id().cast("string").cast("binary")), F.lit(n_buckets)).alias("bucket"),
                              F.struct(F.lit(0).alias("_"), *others).alias("rest"), F.col("doc_id").cast("long"), "text")
     schema = StructType([*texts.drop("bucket").schema.fields, *[StructField(c, LongType()) for c in added]])
     return (texts.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(cut, schema)
@@ -229,9 +238,14 @@ def without_repeats(documents: DataFrame, n: int) -> DataFrame:
 
 
 def without_repeated_passages(documents: DataFrame, n: int = LONG_PASSAGE) -> DataFrame:
-    """The documents without long passages of earlier ones; those that had no other words are left out."""
-    cut = without_repeats(documents, n).where("n_removed = 0 or n_removed < n_words")
-    return cut.select(documents.columns)
+    """The documents without long passages of earlier ones; those that had no other words are left out.
+
+    All other columns stay as they are. Documents without an id come after all
+    others; null and empty texts stay, and rows with the same id are one document.
+    """
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
+    cut = without_repeats(documents.select(row_id().alias("doc_id"), "text", others), n).where("n_removed = 0 or n_removed < n_words")
+    return cut.select([F.col(c if c == "text" else f"others.`{c}`") for c in documents.columns])
 
 
 def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
