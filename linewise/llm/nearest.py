@@ -102,8 +102,13 @@ def search_together(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray
     return best
 
 
-def _matrix(packed: bytes, rows: int) -> np.ndarray:
-    return np.frombuffer(packed, np.int32).reshape(rows, -1).astype(np.float64)
+def _pack(values: np.ndarray) -> bytes:
+    # Four bytes a component unless one is too large.
+    return values.astype(np.int32 if np.abs(values).max(initial=0) < 1 << 31 else np.int64).tobytes()
+
+
+def _matrix(packed: bytes, rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(packed, np.int32 if len(packed) == 4 * rows * width else np.int64).reshape(rows, width).astype(np.float64)
 
 
 def packed_blocks(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -115,10 +120,10 @@ def packed_blocks(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         return pa.array((x @ pivots.T - 0.5 * (pivots ** 2).sum(1)).argmax(1).astype(np.int32))
 
     def pack(block: pa.Table) -> pa.Table:
-        values = np.asarray(block["values"].combine_chunks().flatten()).astype(np.int32)
+        values = np.asarray(block["values"].combine_chunks().flatten()).astype(np.int64)
         x = values.reshape(block.num_rows, -1).astype(np.float64)
         centre = x.mean(0)
-        return pa.table({"ids": [np.asarray(block["vec_id"]).astype(np.int64).tobytes()], "packed": [values.tobytes()],
+        return pa.table({"ids": [np.asarray(block["vec_id"]).astype(np.int64).tobytes()], "packed": [_pack(values)],
                          "centre": [centre], "norm": [float(np.sqrt(centre @ centre))],
                          "radius": [float(np.sqrt(((x - centre) ** 2).sum(1).max())) * (1 + 1e-9)]})
 
@@ -138,6 +143,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     ``vectors`` has ``vec_id`` and ``values``, an array of whole numbers. Rows
     with a null id, null or missing values, or a length other than the most
     common one take no part. Rows that share a query's id count as its own.
+    Scores are exact up to 2**53.
     """
     length = vectors.agg(F.mode(F.size("values"))).first()[0]
     vectors = stored(vectors.where(F.col("vec_id").isNotNull() & (F.size("values") == F.lit(length)) & (F.size("values") > 0)
@@ -152,7 +158,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                best = search_together(_matrix(row["queries"], len(query_ids)), query_ids, _matrix(row["packed"], len(ids)),
+                best = search_together(_matrix(row["queries"], len(query_ids), length), query_ids, _matrix(row["packed"], len(ids), length),
                                        ids, k, np.full(len(query_ids), row["at_least"]))
                 at, column = np.nonzero(np.isfinite(best.scores))
                 yield pa.RecordBatch.from_arrays(
@@ -196,6 +202,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, in steps of 1/256."""
     scaled = F.transform("embedding", lambda x: F.when(
-        F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None)).otherwise(F.floor(x.cast("double") * 256).cast("int")))
+        F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None)).otherwise(F.floor(x.cast("double") * 256)))
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("values"))
     return top_inner_products(vectors, F.col("vec_id") % 50 == 0, 5)
