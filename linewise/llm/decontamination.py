@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm.tables import read_table, stored
+from linewise.llm.tables import read_table, row_id, stored
 from linewise.llm.tokens import slices, words
 
 PASSAGE_WORDS = 16
@@ -259,9 +259,14 @@ def _search(documents: DataFrame, rows: list, weights: np.ndarray) -> DataFrame:
 
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no item of the benchmark, columns unchanged."""
-    leaked = stored(leaked_items(documents, benchmark).select(F.col("doc_id").alias("leaked")).distinct(), "decontamination")
-    return documents.join(leaked, F.col("doc_id") == F.col("leaked"), "left_anti")
+    """The documents that hold no item of the benchmark, columns unchanged.
+
+    Documents without an id are searched too. Null and empty texts hold nothing
+    and stay, and rows with the same id stay or go together.
+    """
+    rows = documents.select(row_id().alias("doc_id"), F.struct("*").alias("document"))
+    leaked = leaked_items(rows.select("doc_id", "document.text"), benchmark).select("doc_id").distinct()
+    return rows.join(stored(leaked, "decontamination"), "doc_id", "left_anti").select("document.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
