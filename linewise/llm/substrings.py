@@ -30,7 +30,7 @@ from linewise.llm.tokens import Words, slices, words
 # Suffixes of one group: about 17 bytes each in memory, several times in use.
 GROUP_SUFFIXES = 4_000_000
 # Text that a task looks at together, to send each of its passages but once.
-TASK_WORDS = 2_500_000
+TASK_WORDS = 1_200_000
 # Words of the documents that one task cuts together.
 BUCKET_WORDS = 2_000_000
 LONG_PASSAGE = 50
@@ -142,6 +142,12 @@ def repeats(documents: DataFrame, n: int, groups: PrefixGroups, n_buckets: int)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_waiting = [], 0
+
+        def joined() -> list[np.ndarray]:
+            columns = [np.concatenate(column) for column in zip(*waiting)]
+            waiting.clear()
+            return columns
+
         for part in slices(batches, "text"):
             found = words(part.column("text"))
             codes, whole = found.grams(n)
@@ -149,10 +155,10 @@ def repeats(documents: DataFrame, n: int, groups: PrefixGroups, n_buckets: int)
             waiting.append((codes[whole] & np.uint64((1 << 8 * CODE_BYTES) - 1), docs[whole], groups(found, codes)[whole]))
             n_waiting += len(waiting[-1][0])
             if n_waiting > TASK_WORDS:
-                yield from first_in_task(*map(np.concatenate, zip(*waiting)))
-                waiting, n_waiting = [], 0
+                yield from first_in_task(*joined())
+                n_waiting = 0
         if n_waiting:
-            yield from first_in_task(*map(np.concatenate, zip(*waiting)))
+            yield from first_in_task(*joined())
 
     def deep_nodes(subtree: pa.Table) -> pa.Table:
         known = ~np.asarray(subtree["suffixes"])
