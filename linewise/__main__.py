@@ -41,6 +41,7 @@ SIMPLE_JOBS = {
 }
 MUSIC_JOBS = ("unique_listeners", "track_shares", "radio_listens", "total_listens",
               "total_listens_radio_only", "radio_skips")
+QUARANTINE_JOBS = {"patent_catalog": jobs.run_patent_catalog, "patient_master_index": jobs.run_patient_master_index}
 PARSE_JOBS = ("play_records", "call_records", "weather_readings", "temperature_readings", "salary_entries")
 
 
@@ -83,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"job": targs.job, **counters}))
         return 0
 
-    names = sorted([*SIMPLE_JOBS, *MUSIC_JOBS, "deidentify_patients", "connected_components", "patent_catalog",
+    names = sorted([*SIMPLE_JOBS, *MUSIC_JOBS, "deidentify_patients", "connected_components", *QUARANTINE_JOBS,
                     *[f"parse:{p}" for p in PARSE_JOBS]])
     parser = argparse.ArgumentParser(prog="linewise", description="Run one job over delivered files.")
     parser.add_argument("job", choices=names)
@@ -96,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
                                           "(deidentify_patients); default: all personal ones")
     parser.add_argument("--vertices", help="list of vertices, so that those without edges count too "
                                            "(connected_components)")
-    parser.add_argument("--quarantine", help="folder for invalid lines (parse:* jobs, patent_catalog)")
+    parser.add_argument("--quarantine", help="folder for invalid lines (parse:* jobs, patent_catalog, patient_master_index)")
     parser.add_argument("--floor", type=int, default=None, help="lowest reported maximum (max_temp_by_year)")
     parser.add_argument("--on-invalid", default="drop", choices=("drop", "fail"),
                         help="count and drop invalid lines (default) or fail at the first one")
@@ -127,9 +128,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if not args.quarantine:
             parser.error(f"{args.job} needs --quarantine")
-        if args.job == "patent_catalog":
-            counters = jobs.run_patent_catalog(spark, args.input, args.output, args.quarantine, fmt=fmt,
-                                               on_invalid=args.on_invalid)
+        if args.job in QUARANTINE_JOBS:
+            counters = QUARANTINE_JOBS[args.job](spark, args.input, args.output, args.quarantine, fmt=fmt,
+                                                 on_invalid=args.on_invalid)
         else:
             counters = jobs.run_parse(spark, args.job.split(":", 1)[1], args.input, args.output,
                                       args.quarantine, fmt=fmt, on_invalid=args.on_invalid)

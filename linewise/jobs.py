@@ -25,6 +25,7 @@ from linewise.operators.graph import connected_components
 from linewise.operators.records import (
     parse_call_lines,
     parse_patent_lines,
+    parse_patient_lines,
     parse_play_lines,
     parse_salary_lines,
     parse_temperature_lines,
@@ -33,7 +34,7 @@ from linewise.operators.records import (
     valid_rows,
 )
 from linewise.operators.relational import DROP, FAIL, enforce_valid
-from linewise.plans import calls, music, patents, patients, payroll, temperatures, weather, words
+from linewise.plans import calls, identities, music, patents, patients, payroll, temperatures, weather, words
 from linewise.sources.sinks import OVERWRITE, REFUSE_EXISTING, write_key_value, write_lines, write_table
 from linewise.sources.text_files import read_lines
 
@@ -144,6 +145,13 @@ def run_patent_catalog(spark: SparkSession, input_path: str, catalog_path: str,
                                 patents.patent_catalog, catalog_path, quarantine_path, on_invalid)
 
 
+def run_patient_master_index(spark: SparkSession, input_path: str, index_path: str, quarantine_path: str,
+                             fmt: str = "text", on_invalid: str = DROP) -> dict:
+    """Writes the person behind every patient id, and records without nine fields or an id to a quarantine."""
+    return _run_with_quarantine(parse_patient_lines(read_lines(spark, input_path, fmt)), "patient_master_index",
+                                identities.patient_master_index, index_path, quarantine_path, on_invalid)
+
+
 # --- music ------------------------------------------------------------------
 
 _MUSIC_OUTPUTS = {

@@ -283,6 +283,22 @@ def patient_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_patient_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of patient files with their fields exactly as written; header lines are left out.
+
+    A line is valid with exactly nine fields and a patient id.
+    """
+    if _parsed_already(lines, PATIENT_COLUMNS):
+        return lines
+    parts = F.split(_line(lines), ",", -1)
+    return lines.where(F.col("line_no") != 1).select(
+        *KEY_COLUMNS,
+        "line",
+        ((F.size(parts) == len(PATIENT_COLUMNS)) & (parts[0] != "")).alias("is_valid"),
+        *[F.get(parts, F.lit(i)).alias(name) for i, name in enumerate(PATIENT_COLUMNS)],
+    )
+
+
 # --- patents ---------------------------------------------------------------
 
 def parse_patent_lines(lines: DataFrame) -> DataFrame:

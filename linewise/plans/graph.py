@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import top_k
 from linewise.operators.graph import MAX_ROUNDS, connected_components
+from linewise.operators.page_rank import page_rank
 from linewise.sources.tables import read_edges, read_vertices
 
 LARGEST_COMPONENTS = 10
@@ -92,6 +93,11 @@ def vertex_degrees_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return vertex_degrees(read_edges(spark, tables_dir))
 
 
+def vertex_page_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most central vertices of the edge list have the highest ranks."""
+    return page_rank(read_edges(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named graph_edges ---------------------
 
 _LABELS = """WITH RECURSIVE u AS (

@@ -11,6 +11,8 @@ form that reads ``play_lines`` from a folder of Parquet tables.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from linewise.sources.tables import PLAY_LINES, read_line_table
 
 TOP_TRACKS = 100
 LISTENER_TRACKS = 5
+ASSOCIATION_SUPPORT = 0.02
 
 
 def play_records(lines: DataFrame) -> DataFrame:
@@ -138,6 +141,38 @@ def listener_top_tracks(lines: DataFrame, k: int = LISTENER_TRACKS) -> DataFrame
 
 # --- readers over a folder of tables ----------------------------------------
 
+def track_associations(lines: DataFrame, min_support: float = ASSOCIATION_SUPPORT) -> DataFrame:
+    """Ordered pairs of tracks that at least the share ``min_support`` of all listeners know both of.
+
+    ``confidence`` is the share of the first track's listeners who know the
+    other one too, ``lift`` how many times that of all listeners it is.
+
+    Both tracks of such a pair are known that widely themselves, so rarer
+    tracks go first. Listeners who know the same of the tracks left are counted
+    together, and their pairs are counted before the shuffle.
+    """
+    known = plays(lines).select("user_id", "track_id").distinct()
+    n_listeners = known.agg(F.count_distinct("user_id").alias("n_all"))
+    least = F.lit(Decimal(str(min_support))) * F.col("n_all")
+    # One row with the number of all listeners joins every row of a table of tracks.
+    tracks = (known.groupBy("track_id").agg(F.count(F.lit(1)).alias("n_track"))
+              .join(F.broadcast(n_listeners)).where(F.col("n_track") >= least))
+    baskets = (known.join(tracks.select("track_id"), "track_id")
+               .groupBy("user_id").agg(F.sort_array(F.collect_list("track_id")).alias("tracks"))
+               .groupBy("tracks").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (baskets.select("n", "tracks", F.posexplode("tracks").alias("at", "a"))
+             .select("n", "a", F.explode(F.slice("tracks", F.col("at") + 2, F.size("tracks"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("n").alias("n_listeners")))
+    both_ways = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("track_id"), F.col("b").alias("other_track_id"), "n_listeners"),
+        F.struct(F.col("b").alias("track_id"), F.col("a").alias("other_track_id"), "n_listeners")))).select("col.*")
+    others = tracks.select(F.col("track_id").alias("other_track_id"), F.col("n_track").alias("n_other"))
+    confidence = F.col("n_listeners") / F.col("n_track")
+    return (both_ways.join(tracks, "track_id").where(F.col("n_listeners") >= least).join(others, "other_track_id")
+            .select("track_id", "other_track_id", "n_listeners", confidence.alias("confidence"),
+                    (F.col("n_listeners") * F.col("n_all") / (F.col("n_track") * F.col("n_other"))).alias("lift")))
+
+
 def _play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, PLAY_LINES)
 
@@ -202,6 +237,10 @@ def play_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return play_quarantine(_play_lines(spark, tables_dir))
 
 
+def track_associations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return track_associations(_play_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named play_lines ---------------------
 
 VALID_PLAYS_SQL = r"""
@@ -272,3 +311,15 @@ ORDER BY rank LIMIT {TOP_TRACKS}"""
 
 PLAY_QUARANTINE_SQL = f"""{PLAYS_CTE}
 SELECT l.source_file, l.line_no, l.line AS text FROM play_lines l ANTI JOIN plays p USING (source_file, line_no)"""
+
+TRACK_ASSOCIATIONS_SQL = f"""{PLAYS_CTE},
+known AS (SELECT DISTINCT user_id, track_id FROM plays),
+n AS (SELECT count(DISTINCT user_id) AS n_all FROM known),
+tracks AS (SELECT track_id, count(*) AS n_track FROM known GROUP BY track_id),
+wide AS (SELECT user_id, track_id FROM known JOIN tracks USING (track_id), n WHERE n_track >= {ASSOCIATION_SUPPORT} * n_all),
+pairs AS (SELECT a.track_id, b.track_id AS other_track_id, count(*) AS n_listeners
+          FROM wide a JOIN wide b ON a.user_id = b.user_id AND a.track_id <> b.track_id GROUP BY 1, 2)
+SELECT p.track_id, other_track_id, n_listeners, n_listeners / t.n_track AS confidence,
+       (n_listeners / t.n_track) / (o.n_track / n_all) AS lift
+FROM pairs p JOIN tracks t ON t.track_id = p.track_id JOIN tracks o ON o.track_id = other_track_id, n
+WHERE n_listeners >= {ASSOCIATION_SUPPORT} * n_all"""

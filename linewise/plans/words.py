@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import normalize_word, tokens, utf16_length
-from linewise.operators.aggregates import HLL_LG_K, count_by, sketch_all, top_k
-from linewise.sources.tables import TEXT_LINES, read_line_table
+from linewise.operators.aggregates import HLL_LG_K, count_by, sketch_all, top_k, top_k_per_key
+from linewise.sources.tables import TEXT_LINES, read_documents, read_line_table, written_table
 
 TOP_WORDS = 100
 HEAVY_HITTER_SUPPORT = 0.001
+DOCUMENT_KEYWORDS = 10
 
 
 def _text(lines: DataFrame):
@@ -147,6 +148,27 @@ def look_up(index: DataFrame, *words: str) -> DataFrame:
     return index.where(F.col("word").isin(*words))
 
 
+def document_keywords(documents: DataFrame, k: int = DOCUMENT_KEYWORDS) -> DataFrame:
+    """The ``k`` most telling words of every document: frequent in it and rare in others.
+
+    Words are lower-cased and without punctuation around them. One that occurs
+    ``n`` times here and in ``d`` of all ``N`` documents with words scores
+    ``n * ln(N / d)``; ties go to the bytewise smaller word. Documents without
+    words have no row.
+    """
+    found = documents.select("doc_id", F.explode(tokens(F.col("text"))).alias("word"))
+    # Written, because the counts are read three times, and so that a join
+    # partition with a very frequent word can be split.
+    counts = written_table(count_by(found.select("doc_id", normalize_word(F.col("word")).alias("word"))
+                                    .where(F.col("word") != ""), ["doc_id", "word"]), "word-counts")
+    n_documents = counts.select("doc_id").distinct().count()
+    spread = written_table(count_by(counts, "word", "n_documents"), "word-spread")
+    score = F.round(F.col("n") * F.log(F.lit(n_documents) / F.col("n_documents")), 6)
+    scored = counts.join(spread, "word").select("doc_id", "word", "n", score.alias("score"))
+    return top_k_per_key(scored, "doc_id", k, [F.col("score").desc(), F.col("word").asc()]).select(
+        "doc_id", "rank", "word", "n", "score")
+
+
 # --- readers over a folder of tables ----------------------------------------
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +215,10 @@ def heavy_hitter_words_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return heavy_hitter_words(_text_lines(spark, tables_dir))
 
 
+def document_keywords_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return document_keywords(read_documents(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over a view named text_lines ---------------------
 
 _TOKENS = r"""WITH toks AS (
@@ -235,3 +261,15 @@ FROM (SELECT word, count(*) AS n FROM words GROUP BY word) ORDER BY rank LIMIT {
 HEAVY_HITTER_WORDS_SQL = f"""{_TOKENS}
 SELECT word, n AS est_n FROM (SELECT word, count(*) AS n FROM words GROUP BY word)
 WHERE n >= {HEAVY_HITTER_SUPPORT} * (SELECT count(*) FROM words)"""
+
+# Over a view named documents.
+DOCUMENT_KEYWORDS_SQL = rf"""
+WITH words AS (SELECT doc_id, lower(regexp_replace(w, '^[^\p{{L}}\p{{Nd}}]+|[^\p{{L}}\p{{Nd}}]+$', '', 'g')) AS word
+               FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS w FROM documents)),
+counts AS (SELECT doc_id, word, count(*) AS n FROM words WHERE word <> '' GROUP BY doc_id, word),
+spread AS (SELECT word, count(*) AS d FROM counts GROUP BY word),
+scored AS (SELECT doc_id, word, n, round(n * ln((SELECT count(DISTINCT doc_id) FROM counts) / d), 6) AS score
+           FROM counts JOIN spread USING (word))
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank FROM scored)
+WHERE rank <= {DOCUMENT_KEYWORDS}"""

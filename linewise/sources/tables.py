@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewise.session import fresh_work_dir
+
 LINE_TABLE_SCHEMA = "source_file string, line_no bigint, line string"
 EDGE_SCHEMA = "src bigint, dst bigint"
 
@@ -24,6 +26,7 @@ SALARY_LINES = "salary_lines"
 PATIENT_LINES = "patient_lines"
 GRAPH_EDGES = "graph_edges"
 GRAPH_VERTICES = "graph_vertices"
+DOCUMENTS = "documents"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -46,6 +49,18 @@ def read_vertices(spark: SparkSession, tables_dir: str, name: str = GRAPH_VERTIC
     return spark.read.schema("vertex bigint").parquet(table_path(tables_dir, name))
 
 
+def read_documents(spark: SparkSession, tables_dir: str, name: str = DOCUMENTS) -> DataFrame:
+    """Reads whole texts ``(doc_id, text)`` from Parquet."""
+    return spark.read.schema("doc_id bigint, text string").parquet(table_path(tables_dir, name))
+
+
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` under the shared checkpoint folder and reads it back, which cuts its lineage."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_line_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads Parquet line files under ``path`` (a folder or glob) as a stream.
 

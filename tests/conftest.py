@@ -14,7 +14,7 @@ from linewise.session import RECOMMENDED_CONF
 
 LINE_TABLES = (
     "play_lines", "call_lines", "text_lines", "weather_lines", "patent_lines",
-    "temperature_lines", "salary_lines", "patient_lines", "graph_edges", "graph_vertices",
+    "temperature_lines", "salary_lines", "patient_lines", "graph_edges", "graph_vertices", "documents",
 )
 
 

@@ -183,6 +183,16 @@ def test_deidentify_job_encrypts_the_chosen_columns(spark, scratch):
         jobs.run_deidentify_patients(spark, folder, f"{scratch}/bad", b"0123456789abcdef", columns=["shoe"])
 
 
+def test_master_index_job_sets_invalid_records_aside(spark, scratch):
+    # Made-up patients.
+    rows = ["patient_id,name,dob,phone,email,ssn,gender,disease,weight", "p2,Ann,1990-01-01,,,1,F,,", "p1,Bo,,,,1,M,,", "p3,cut"]
+    path = write_files(f"{scratch}/patients", {"a.csv": rows})
+    counts = jobs.run_patient_master_index(spark, path, f"{scratch}/index", f"{scratch}/bad")
+    assert (counts["n_lines"], counts["n_invalid"]) == (3, 1)
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/index").collect()} == {("p1", "p1", 2), ("p2", "p1", 2)}
+    assert [(r.line_no, r.text) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [(4, "p3,cut")]
+
+
 def test_catalogue_and_index_jobs(spark, scratch):
     path = write_files(f"{scratch}/patents", {"a.txt": ["1 1.2 1 1.1", "", "1 1.2 1"]})
     counts = jobs.run_patent_catalog(spark, path, f"{scratch}/catalog", f"{scratch}/odd")

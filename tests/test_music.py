@@ -108,3 +108,13 @@ def test_tracks_are_cut_to_the_top_before_the_shuffle(spark, capsys):
     music.listener_top_tracks(lines_df(spark, ["1|30|0|0|0"])).explain()
     plan = capsys.readouterr().out
     assert plan.index("Final") < plan.index("Exchange") < plan.index("Partial", plan.index("WindowGroupLimit"))
+
+
+def test_track_associations(spark, sf_small):
+    # Of 4 listeners, 3 know track 1, 2 know track 2 and 2 know both; track 3 has one listener.
+    plays = ["1|1|0|0|0", "1|2|0|0|0", "01|2|1|1|1", "2|1|0|0|0", "2|2|0|0|0", "3|1|0|0|0", "4|3|0|0|0", "4|3|0|x|0"]
+    lines = spark.createDataFrame([("a", i, p) for i, p in enumerate(plays)], "source_file string, line_no bigint, line string")
+    got = {tuple(r) for r in music.track_associations(lines, min_support=0.5).collect()}
+    assert got == {(1, 2, 2, 2 / 3, 4 / 3), (2, 1, 2, 1.0, 4 / 3)}
+    assert music.track_associations(lines, min_support=0.51).count() == 0
+    assert_same_rows(spark_rows(music.track_associations_from_tables(spark, sf_small)), duck_rows(sf_small, music.TRACK_ASSOCIATIONS_SQL))

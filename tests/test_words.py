@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from conftest import assert_same_rows, duck_rows, spark_rows
 
@@ -102,3 +104,13 @@ def test_index_lists_lines_per_word_and_file(spark):
     assert got == {("a", "corpus/a.txt"): (3, [1, 3]), ("b", "corpus/a.txt"): (1, [1]), ("A", "corpus/a.txt"): (1, [4]),
                    ("a", "corpus/b.txt"): (1, [1])}
     assert {r.source_file for r in words.look_up(index, "a", "zz").collect()} == {"corpus/a.txt", "corpus/b.txt"}
+
+
+def test_document_keywords(spark, sf_small):
+    docs = spark.createDataFrame(
+        [(1, "The (fox) fox the hen"), (2, "the hen"), (3, None), (4, " -- "), (5, "THE owl"), (6, "the owl")], "doc_id bigint, text string")
+    got = [(r.doc_id, r.rank, r.word, r.n, r.score) for r in words.document_keywords(docs, k=2).orderBy("doc_id", "rank").collect()]
+    fox, two = round(2 * math.log(4), 6), round(math.log(2), 6)
+    assert got == [(1, 1, "fox", 2, fox), (1, 2, "hen", 1, two), (2, 1, "hen", 1, two), (2, 2, "the", 1, 0.0),
+                   (5, 1, "owl", 1, two), (5, 2, "the", 1, 0.0), (6, 1, "owl", 1, two), (6, 2, "the", 1, 0.0)]
+    assert_same_rows(spark_rows(words.document_keywords_from_tables(spark, sf_small)), duck_rows(sf_small, words.DOCUMENT_KEYWORDS_SQL))
