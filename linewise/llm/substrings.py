@@ -27,8 +27,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from linewise.llm.tables import read_table, row_id
 from linewise.llm.tokens import Words, slices, words
 
-# Suffixes of one group: about 17 bytes each in memory, several times in use.
-GROUP_SUFFIXES = 4_000_000
+# Suffixes of one group: about 15 bytes each, held several times by Spark's
+# Arrow buffers and by the task that sorts them.
+GROUP_SUFFIXES = 1_500_000
 # Text that a task looks at together, to send each of its passages but once.
 TASK_WORDS = 1_200_000
 # Words of the documents that one task cuts together.
@@ -98,8 +99,20 @@ def _pack(codes: np.ndarray) -> bytes:
     return np.ascontiguousarray(codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]).tobytes()
 
 
+def _bytes_of(packed: pa.ChunkedArray) -> np.ndarray:
+    """The bytes of all values of a binary column, one after the other."""
+    parts = [np.zeros(0, np.uint8)]
+    for chunk in packed.chunks:
+        if len(chunk):
+            chunk = chunk.cast(pa.large_binary())
+            offsets = np.frombuffer(chunk.buffers()[1], np.int64)[chunk.offset:chunk.offset + len(chunk) + 1]
+            if offsets[-1] > offsets[0]:
+                parts.append(np.frombuffer(chunk.buffers()[2], np.uint8)[offsets[0]:offsets[-1]])
+    return np.concatenate(parts)
+
+
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    raw = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
+    raw = _bytes_of(packed).reshape(-1, CODE_BYTES)
     out = np.zeros((len(raw), 8), np.uint8)
     out[:, :CODE_BYTES] = raw
     return out.view("<u8").ravel()
@@ -165,7 +178,7 @@ def repeats(documents: DataFrame, n: int, groups: PrefixGroups, n_buckets: int)
         if known.all():
             return subtree.select(["key", "codes", "docs"]).rename_columns(["bucket", "codes", "docs"])
         codes = _unpack(subtree["codes"])
-        docs = np.frombuffer(b"".join(subtree["docs"].to_pylist()), np.int64)
+        docs = _bytes_of(subtree["docs"]).view(np.int64)
         order = np.argsort(codes)
         codes, docs = codes[order], docs[order]
         new = np.append(True, codes[1:] != codes[:-1])
@@ -221,7 +234,7 @@ def without_repeats(documents: DataFrame, n: int) -> DataFrame:
     found = repeats(documents, n, PrefixGroups(counts), n_buckets)
 
     def cut(texts: pa.Table, packs: pa.Table) -> pa.Table:
-        codes, docs = _unpack(packs["codes"]), np.frombuffer(b"".join(packs["docs"].to_pylist()), np.int64)
+        codes, docs = _unpack(packs["codes"]), _bytes_of(packs["docs"]).view(np.int64)
         order = np.argsort(docs, kind="stable")
         ids, starts = np.unique(docs[order], return_index=True)
         repeated = dict(zip(ids.tolist(), np.split(codes[order], starts[1:]))) if len(ids) else {}
