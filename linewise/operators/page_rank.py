@@ -6,9 +6,10 @@ undirected graph the equation, taken per neighbour (``rank / degree``), is
 symmetric, so each round may also use the one before it (Golub and Varga,
 "Chebyshev semi-iterative methods", 1961); at 0.85 the factor drops to 0.56.
 
-Each round is written as a Parquet table under ``spark.checkpoint.dir``, which
-cuts the lineage: a lost executor repeats at most one round. Only two numbers a
-round reach the driver.
+Every third round is written as a Parquet table under ``spark.checkpoint.dir``,
+which cuts the lineage: a lost executor repeats at most three rounds. Links and
+ranks are stored in buckets by vertex, so a round shuffles only what vertices
+pass on, never the links. Only two numbers per written round reach the driver.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.graph import ConvergenceError, canonical_edges, graph_vertices
-from linewise.sources.tables import written_table
+from linewise.operators.graph import ConvergenceError, canonical_edges
+from linewise.sources.tables import bucketed_table, written_table
 
 MAX_ROUNDS = 200
+ROUNDS_PER_TABLE = 3
 TOLERANCE = 0.0005
 
 
@@ -33,36 +35,43 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERA
     reached in ``max_rounds``, :class:`ConvergenceError` is raised.
     """
     pairs = canonical_edges(edges)
-    both = written_table(pairs.union(pairs.select("b", "a")), "page-rank-edges")
-    degrees = (both.groupBy(F.col("a").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
-               .union(graph_vertices(edges).where("vertex is not null").select("vertex", F.lit(0)))
-               .groupBy("vertex").agg(F.max("degree").alias("degree")))
-    degrees = written_table(degrees, "page-rank-vertices")
-    n, n_alone = degrees.agg(F.count(F.lit(1)), F.count_if(F.col("degree") == 0)).first()
+    links = bucketed_table(pairs.select(F.col("a").alias("vertex"), F.col("b").alias("other"))
+                           .union(pairs.select("b", "a")), "vertex", "page-rank-links")
+    degrees = bucketed_table(links.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree")), "vertex", "page-rank-degrees", dealt=True)
+    # An edge with one end missing names a vertex, as a self-loop does.
+    named = edges.select(F.greatest("src", "dst").alias("vertex"), F.least("src", "dst").alias("other"))
+    alone = written_table(named.where("vertex = other").select("vertex").distinct().join(degrees, "vertex", "left_anti"),
+                          "page-rank-alone")
+    n_alone = alone.count()
+    n_linked, n_links = degrees.agg(F.count(F.lit(1)), F.sum("degree")).first()
+    n = n_linked + n_alone
     # What vertices without neighbours pass on reaches all vertices alike, so
     # it only raises the base, which is also the rank of those vertices.
     base = (1 - damping) / (n - damping * n_alone) if n else 0.0
-    alone = degrees.where("degree = 0").select("vertex", F.lit(base).alias("page_rank"))
-    if n == n_alone:
+    alone = alone.select("vertex", F.lit(base).alias("page_rank"))
+    if not n_linked:
         return alone
 
-    # ``share`` is rank / degree, ``before`` the share a round earlier.
-    state = degrees.where("degree > 0").select("vertex", "degree", F.lit(1 / n).alias("share"), F.lit(0.0).alias("before"))
+    # ``share`` is rank / degree, ``before`` the share a round earlier. The
+    # first shares are what follows from equal ones that add up to all rank.
+    equal = (1 - base * n_alone) / n_links
+    state = degrees.select("vertex", "degree", (F.lit(base) / F.col("degree") + F.lit(damping * equal)).alias("share"),
+                           F.lit(0.0).alias("before"))
     weight = 1.0
     for done in range(max_rounds):
-        passed = (both.join(state, both["b"] == state["vertex"])
-                  .select(F.col("a").alias("vertex"), F.col("share").alias("passed"),
-                          *[F.lit(None).cast(t).alias(c) for c, t in (("degree", "long"), ("share", "double"), ("before", "double"))]))
-        own = state.select("vertex", F.lit(0.0).alias("passed"), "degree", "share", "before")
-        around = passed.union(own).groupBy("vertex").agg(
-            F.sum("passed").alias("passed"), *[F.max(c).alias(c) for c in ("degree", "share", "before")])
+        # Merge joins keep the buckets; a broadcast would deal the rows anew.
+        passed = (links.join(state.select("vertex", "share").hint("merge"), "vertex")
+                  .groupBy(F.col("other").alias("vertex")).agg(F.sum("share").alias("passed")))
         step = (F.lit(base) + F.lit(damping) * F.col("passed")) / F.col("degree")
-        state = written_table(around.select(
+        state = state.join(passed.hint("merge"), "vertex").select(
             "vertex", "degree", (F.lit(weight) * (step - F.col("before")) + F.col("before")).alias("share"),
-            F.col("share").alias("before"), F.abs(step - F.col("share")).alias("gap")), "page-rank-round")
+            F.col("share").alias("before"), F.abs(step - F.col("share")).cast("float").alias("gap"))
+        weight = 1 / (1 - damping ** 2 * weight / (4 if done else 2))
+        if (done + 1) % ROUNDS_PER_TABLE and done + 1 < max_rounds:
+            continue
+        state = bucketed_table(state, "vertex", "page-rank-round", dealt=True)
         # No share is further from the solution than the largest gap / (1 - damping).
         gap, least = state.agg(F.max("gap"), F.min("before")).first()
         if gap <= tolerance * (1 - damping) * least:
             return state.select("vertex", (F.col("before") * F.col("degree")).alias("page_rank")).union(alone)
-        weight = 1 / (1 - damping ** 2 * weight / (4 if done else 2))
     raise ConvergenceError(f"page ranks did not settle in {max_rounds} rounds")

@@ -9,6 +9,7 @@ import pytest
 
 from linewise.operators.graph import ConvergenceError
 from linewise.operators.page_rank import page_rank
+from linewise.sources.tables import bucketed_table
 
 
 def solved(pairs, damping=0.85):
@@ -43,3 +44,12 @@ def test_no_edges_only_loops_and_round_limit(spark):
     assert ranks_of(spark, [(1, 1), (2, 2)]) == pytest.approx({1: 0.5, 2: 0.5})
     with pytest.raises(ConvergenceError):
         ranks_of(spark, [(1, 2), (2, 3)], max_rounds=1)
+
+
+def test_tables_in_buckets_join_and_group_without_a_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id % 100 as vertex", "id as other")
+    first, second = (bucketed_table(rows, "vertex", "test-buckets") for _ in range(2))
+    counted = first.join(second.hint("merge"), "vertex").groupBy("vertex").count()
+    assert {r["count"] for r in counted.collect()} == {100}
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("bucketed")]
