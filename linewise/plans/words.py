@@ -9,6 +9,12 @@ generated per line with ``explode`` inside the scan stage; every count is a
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,8 @@ from linewise.sources.tables import TEXT_LINES, read_documents, read_line_table,
 TOP_WORDS = 100
 HEAVY_HITTER_SUPPORT = 0.001
 DOCUMENT_KEYWORDS = 10
+# So many of the most widespread words are known to every task that looks for keywords.
+COMMON_WORDS = 200_000
 
 
 def _text(lines: DataFrame):
@@ -154,21 +162,63 @@ def document_keywords(documents: DataFrame, k: int = DOCUMENT_KEYWORDS) -> DataF
     Words are lower-cased and without punctuation around them. One that occurs
     ``n`` times here and in ``d`` of all ``N`` documents with words scores
     ``n * ln(N / d)``; ties go to the bytewise smaller word. Documents without
-    words have no row.
+    words have no row. Rows with the same ``doc_id`` are one document.
     """
-    found = documents.select("doc_id", F.explode(tokens(F.col("text"))).alias("word"))
-    # Written, because the counts are read three times, and so that a join
-    # partition with a very frequent word can be split.
-    counts = written_table(count_by(found.select("doc_id", normalize_word(F.col("word")).alias("word"))
-                                    .where(F.col("word") != ""), ["doc_id", "word"]), "word-counts")
-    n_documents = counts.select("doc_id").distinct().count()
-    spread = written_table(count_by(counts, "word", "n_documents"), "word-spread")
+    words = F.filter(F.transform(tokens(F.col("text")), normalize_word), lambda word: word != "")
+    repeated = written_table(documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                             .select(F.col("doc_id").alias("repeated_id")), "repeated-documents")
+    same = documents["doc_id"].eqNullSafe(repeated["repeated_id"])
+    whole = documents.join(repeated, same, "left_anti").select("doc_id", words.alias("words")).where(F.size("words") > 0)
+    in_parts = count_by(documents.join(repeated, same, "left_semi").select("doc_id", F.explode(words).alias("word")),
+                        ["doc_id", "word"])
+
+    # A document with words also counts once under no word, which gives N.
+    no_word = F.lit(None).cast("string")
+    seen = (whole.select(F.explode(F.concat(F.array_distinct("words"), F.array(no_word))).alias("word"))
+            .union(in_parts.select("word")).union(in_parts.select("doc_id").distinct().select(no_word)))
+    spread = written_table(count_by(seen, "word", "n_documents"), "word-spread")
+    n_documents = (spread.where("word is null").agg(F.max("n_documents")).first()[0]) or 0
+    common = {r.word: r.n_documents for r in
+              spread.where("word is not null").orderBy(F.col("n_documents").desc()).limit(COMMON_WORDS).toLocalIterator()}
+
+    counts = (whole.mapInArrow(_possible_keywords(k, n_documents, common), "doc_id long, word string, n long")
+              .union(in_parts))
     score = F.round(F.col("n") * F.log(F.lit(n_documents) / F.col("n_documents")), 6)
     scored = counts.join(spread, "word").select("doc_id", "word", "n", score.alias("score"))
     return top_k_per_key(scored, "doc_id", k, [F.col("score").desc(), F.col("word").asc()]).select(
         "doc_id", "rank", "word", "n", "score")
 
 
+def _possible_keywords(k: int, n_documents: int, common: dict[str, int]):
+    """Counts each document's words, without those that ``k`` others surely outscore.
+
+    ``common`` has the most widespread words with their numbers of documents.
+    Any other word is in one document at least and in no more than the rarest
+    of these, which bounds its score from both sides.
+    """
+    exact = {word: math.log(n_documents / d) for word, d in common.items()}
+    highest = math.log(n_documents) if n_documents else 0.0
+    lowest = max(exact.values(), default=0.0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found, times = [], [], []
+            for doc_id, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counted = Counter(words.as_py())
+                least = heapq.nlargest(k, (n * exact.get(word, lowest) for word, n in counted.items()))
+                # Scores are ranked as rounded to 6 decimals.
+                bar = least[-1] - 0.00001 if len(least) == k else -1.0
+                for word, n in counted.items():
+                    if n * exact.get(word, highest) >= bar:
+                        ids.append(doc_id)
+                        found.append(word)
+                        times.append(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(found, pa.string()), pa.array(times, pa.int64())], ["doc_id", "word", "n"])
+
+    return count
+
+
 # --- readers over a folder of tables ----------------------------------------
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from conftest import assert_same_rows, duck_rows, spark_rows
 
@@ -114,3 +115,18 @@ def test_document_keywords(spark, sf_small):
     assert got == [(1, 1, "fox", 2, fox), (1, 2, "hen", 1, two), (2, 1, "hen", 1, two), (2, 2, "the", 1, 0.0),
                    (5, 1, "owl", 1, two), (5, 2, "the", 1, 0.0), (6, 1, "owl", 1, two), (6, 2, "the", 1, 0.0)]
     assert_same_rows(spark_rows(words.document_keywords_from_tables(spark, sf_small)), duck_rows(sf_small, words.DOCUMENT_KEYWORDS_SQL))
+
+
+def test_keywords_when_few_words_are_known_beforehand(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(words, "COMMON_WORDS", 50)
+    assert_same_rows(spark_rows(words.document_keywords_from_tables(spark, sf_small)), duck_rows(sf_small, words.DOCUMENT_KEYWORDS_SQL))
+    parts = spark.createDataFrame([(1, "fox the"), (1, "fox hen"), (2, "the hen"), (None, "owl"), (None, "owl the")], "doc_id bigint, text string")
+    got = {(r.doc_id, r.word): (r["rank"], r.n, r.score) for r in words.document_keywords(parts, k=1).collect()}
+    assert got == {(1, "fox"): (1, 2, round(2 * math.log(3), 6)), (2, "hen"): (1, 1, round(math.log(1.5), 6)),
+                   (None, "owl"): (1, 2, round(2 * math.log(3), 6))}
+
+
+def test_outscored_words_are_left_out_before_the_shuffle():
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([["the", "fox", "the", "rare", "hen"]])], ["doc_id", "words"])
+    found = words._possible_keywords(1, 100, {"the": 100, "fox": 20, "hen": 10})(iter([batch]))
+    assert [row["word"] for part in found for row in part.to_pylist()] == ["rare", "hen"]
