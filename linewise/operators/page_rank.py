@@ -58,12 +58,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERA
     state = degrees.select("vertex", "degree", (F.lit(base) / F.col("degree") + F.lit(damping * equal)).alias("share"),
                            F.lit(0.0).alias("before"))
     weight = 1.0
+    # Seven digits of what is passed on are ample, except for very small tolerances.
+    digits = "float" if tolerance >= 0.00001 else "double"
     for done in range(max_rounds):
         # Merge joins keep the buckets; a broadcast would deal the rows anew.
         passed = (links.join(state.select("vertex", "share").hint("merge"), "vertex")
-                  .groupBy(F.col("other").alias("vertex")).agg(F.sum("share").alias("passed")))
+                  .groupBy(F.col("other").alias("vertex")).agg(F.sum(F.col("share").cast(digits)).alias("passed")))
         step = (F.lit(base) + F.lit(damping) * F.col("passed")) / F.col("degree")
-        state = state.join(passed.hint("merge"), "vertex").select(
+        # All vertices here have neighbours. A left join lets Spark leave out sums that a later round does not need.
+        state = state.join(passed.hint("merge"), "vertex", "left").select(
             "vertex", "degree", (F.lit(weight) * (step - F.col("before")) + F.col("before")).alias("share"),
             F.col("share").alias("before"), F.abs(step - F.col("share")).cast("float").alias("gap"))
         weight = 1 / (1 - damping ** 2 * weight / (4 if done else 2))
