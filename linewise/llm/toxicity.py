@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.tables import read_table, remainder
-from linewise.llm.tokens import by_slices, mix, words
+from linewise.llm.tokens import by_slices, mix, slices, words
 
 BITS = 21
 # At most this many labelled documents are learned from, those whose ids hash lowest.
@@ -71,8 +72,9 @@ def train_ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 1.0, beta:
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             z[at] += error - (np.sqrt(n[at] + error ** 2) - np.sqrt(n[at])) / alpha * w
             n[at] += error ** 2
-    w = weights(np.arange(len(z)))
-    return np.flatnonzero(w), w[w != 0]
+    # All others have no weight.
+    at = np.flatnonzero(np.abs(z) > l1)
+    return at, weights(at)
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> Model:
@@ -88,17 +90,18 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most_examples: int =
               .orderBy("turn", "doc_id").limit(most_examples))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, features = hashed_features(batch.column("text"))
-            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+        for part in slices(batches, "text"):
+            rows, features = hashed_features(part.column("text"))
+            cuts = np.searchsorted(rows, np.arange(part.num_rows + 1))
             packed = [features[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("turn"), batch.column("toxic"), pa.array(packed, pa.binary())],
+            yield pa.RecordBatch.from_arrays([part.column("turn"), part.column("toxic"), pa.array(packed, pa.binary())],
                                              ["turn", "toxic", "features"])
 
     def learn(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by([("turn", "ascending"), ("features", "ascending")])
-        at, weight = train_ftrl([(np.frombuffer(x, np.int32), y) for x, y in zip(
-            examples["features"].to_pylist(), examples["toxic"].to_pylist())])
+        order = pa.compute.sort_indices(examples, [("turn", "ascending"), ("features", "ascending")]).to_pylist()
+        features, toxic = examples["features"], examples["toxic"].to_pylist()
+        # The feature numbers stay where they are; only their order is new.
+        at, weight = train_ftrl([(np.frombuffer(features[i].as_buffer(), np.int32), toxic[i]) for i in order])
         return pa.table({"at": at, "weight": weight})
 
     # The sample is bounded by most_examples, so its ids can go to every task.

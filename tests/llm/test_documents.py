@@ -200,6 +200,20 @@ def test_classifiers_on_unseen_documents(spark):
     assert sum((r.score >= 0.5) == truth[r.doc_id].quality for r in scores if r.doc_id < 900) > 890
 
 
+def test_toxicity_is_learned_from_few_texts_at_a_time(spark, monkeypatch):
+    features_of = toxicity.hashed_features
+
+    def of_few(texts, known=None):
+        assert texts.nbytes < 2 << 20
+        return features_of(texts, known)
+
+    monkeypatch.setattr(toxicity, "hashed_features", of_few)
+    # 6 MB of text in one partition.
+    documents = spark.range(60, numPartitions=1).selectExpr("id AS doc_id", "repeat(concat('w', id % 2, ' '), 33000) AS text")
+    features, weights = toxicity.learn_toxicity(documents, documents.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    assert len(features) == len(weights) > 0
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
